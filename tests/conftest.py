@@ -68,6 +68,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 6) if abs(v) < 1e12 else float(f"{v:.12e}")
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
