@@ -319,8 +319,8 @@ def top_keys_by_sum_job(
     they arrive; malformed lines go to a quarantine table (file sink,
     exactly once) and valid ones into running exact totals, from which the
     top ``k`` is rewritten after every batch."""
-    parsed = parse_key_value(lines, "value")
-    bad = parsed.where(F.col("reason").isNotNull()).select(*extra_cols, F.col("value").alias("line"), "reason")
+    parsed = parse_key_value(lines.withColumnRenamed("value", "line"), "line")
+    bad = parsed.where(F.col("reason").isNotNull()).select(*extra_cols, "line", "reason")
     quarantine = (
         bad.writeStream.format("parquet")
         .option("path", quarantine_dir)
