@@ -28,12 +28,15 @@ def line_stream(
     recursive: bool = False,
     max_file_age: str = "3650d",
     whole_files: bool = True,
+    name_col: str | None = None,
 ) -> DataFrame:
     """A streaming DataFrame of ``value`` (one row per line, exactly as
     stored), the folder's partition columns, ``file_path`` and, when files
     are read whole, the zero-based ``line_no``.
 
     ``recursive`` reads plain nested folders instead of partition folders.
+    ``name_col`` adds each file's path relative to ``folder`` (files are
+    then looked up recursively), so files keep their own names as keys.
     ``max_file_age`` is how far a file's modification time may lie before
     the newest one and still be read; it is long by default so a folder
     filled over weeks (or replayed) is read whole.
@@ -42,18 +45,29 @@ def line_stream(
     reader = spark.readStream.schema(schema).format("text").option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if recursive:
+    if recursive or name_col:
         reader = reader.option("recursiveFileLookup", "true")
+    names = [relative_path(F.col("file_path"), folder).alias(name_col)] if name_col else []
     if not whole_files:
-        return reader.load(folder).select(
+        rows = reader.load(folder).select(
             "value", *partition_cols, F.col("_metadata.file_path").alias("file_path")
         )
+        return rows.select("*", *names)
     files = reader.option("wholetext", "true").load(folder)
-    return files.select(
+    rows = files.select(
         *partition_cols,
         F.col("_metadata.file_path").alias("file_path"),
         F.posexplode(split_lines(F.col("value"))).alias("line_no", "value"),
     ).select("value", *partition_cols, "file_path", F.col("line_no").cast("bigint"))
+    return rows.select("*", *names)
+
+
+def relative_path(file_path: Column, folder: str) -> Column:
+    """The part of a file's path after ``folder`` (scheme and leading
+    slashes of ``folder`` do not matter)."""
+    anchor = folder.split(":", 1)[1] if folder.startswith("file:") else folder
+    anchor = "/" + anchor.strip("/") + "/"
+    return F.substring(file_path, F.instr(file_path, anchor) + F.lit(len(anchor)), F.lit(1 << 30))
 
 
 def split_lines(content: Column) -> Column:
