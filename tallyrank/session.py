@@ -65,3 +65,21 @@ def is_local_path(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_DEFAULT = "10000"
+
+
+def bound_listing_parallelism(spark: SparkSession) -> None:
+    """Cap the task count of Spark's parallel file listing at the cluster's
+    default parallelism, when the setting is still at Spark's default.
+
+    A file stream lists the new files of every micro-batch; with the default
+    a batch of a few thousand small files becomes a listing job of as many
+    tiny tasks, which costs more than reading the files.  An explicit
+    setting is left alone.
+    """
+    if spark.conf.get(LISTING_PARALLELISM, LISTING_DEFAULT) == LISTING_DEFAULT:
+        cores = max(spark.sparkContext.defaultParallelism, 1)
+        spark.conf.set(LISTING_PARALLELISM, str(cores))

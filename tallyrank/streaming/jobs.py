@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyrank.functions.text import strip_ws
+from tallyrank.session import bound_listing_parallelism
 from tallyrank.operators.aggregates import exact_total
 from tallyrank.operators.parse import parse_key_value
 from tallyrank.operators.ranking import top_k
@@ -45,6 +46,7 @@ def run(
     starts and stops by itself.  Otherwise it triggers every
     ``trigger_seconds`` and is stopped after ``timeout_seconds`` (it keeps
     running when that is None)."""
+    bound_listing_parallelism(SparkSession.active())
     if available_now:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -68,6 +70,7 @@ def run_until_drained(
     """Start ``writer`` on a processing-time trigger and stop it once
     ``idle_triggers`` consecutive triggers found no new input, or after
     ``timeout_seconds``."""
+    bound_listing_parallelism(SparkSession.active())
     query = writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
     deadline = time.monotonic() + timeout_seconds
     idle = 0
