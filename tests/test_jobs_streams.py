@@ -166,3 +166,32 @@ def test_stream_keeps_lines_exactly(spark, scratch_dir):
     assert [(r.key, r["count"], r.variants) for r in spark.read.parquet(norm).collect()] == [
         ("广东省", 4, 4)
     ]
+
+
+def test_interval_folders_merge_across_micro_batches(spark, scratch_dir):
+    import datetime as dt
+
+    watch = os.path.join(scratch_dir, "watch")
+    base = dt.datetime(2026, 3, 1, 0, 0, 0)
+    files = [
+        ("a.log", ["x", "y"], base + dt.timedelta(seconds=1)),
+        ("b.log", ["x"], base + dt.timedelta(seconds=5)),
+        ("c.log", ["y", "y"], base + dt.timedelta(seconds=12)),
+    ]
+    for i, (name, lines, _) in enumerate(files):
+        path = write_file(watch, name, lines)
+        os.utime(path, (1_000 + i, 1_000 + i))
+    meta = spark.createDataFrame([(n, t) for n, _, t in files], "file_name string, arrived_at timestamp")
+    stream = line_stream(spark, watch, max_files_per_trigger=1, name_col="file_name").join(
+        meta, on="file_name"
+    )
+    out = os.path.join(scratch_dir, "out")
+    query = stream_jobs.interval_count_job(stream, "arrived_at", "10 seconds", out, os.path.join(scratch_dir, "ck"))
+    assert len(query.recentProgress) >= 3
+    got = sorted(
+        (r.batch_start, r.key, r["count"]) for r in spark.read.parquet(out).collect()
+    )
+    first, second = base, base + dt.timedelta(seconds=10)
+    assert got == [(first, "x", 2), (first, "y", 1), (second, "y", 2)]
+    folders = sorted(d for d in os.listdir(out) if d.startswith("batch_epoch="))
+    assert len(folders) == 2
