@@ -136,15 +136,19 @@ def top_k_by_column(
     k_col: str,
     order: Sequence[Column | str],
     rank_col: str = "rank",
+    k_max: int | None = None,
 ) -> DataFrame:
     """For each group, its first ``k_col`` rows by ``order`` (K differs per
     group and is carried on every row).
 
     When the largest K is small, a per-group limit of that K runs before the
     shuffle and the per-row K is applied afterwards; otherwise every row is
-    ranked with ``rank_rows``, which is safe for groups of any size.
+    ranked with ``rank_rows``, which is safe for groups of any size.  Pass
+    ``k_max`` when it is known from a smaller table; otherwise it is read
+    from ``df``.
     """
-    k_max = df.agg(F.max(k_col)).first()[0]
+    if k_max is None:
+        k_max = df.agg(F.max(k_col)).first()[0]
     if k_max is None or k_max <= 0:
         return df.limit(0).withColumn(rank_col, F.lit(None).cast("bigint"))
     if k_max <= GROUP_LIMIT_MAX_K:

@@ -222,7 +222,8 @@ def duplicate_score_files(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     copies = candidates.where(F.col("file_name") != F.col("original"))
     mine = lines.join(copies.select("file_name", "original"), on="file_name")
-    theirs = lines.select(
+    originals = copies.select(F.col("original").alias("file_name")).distinct()
+    theirs = lines.join(originals, on="file_name", how="left_semi").select(
         F.col("file_name").alias("original"), "line_no", F.col("line").alias("_other")
     )
     diffs = (
