@@ -85,10 +85,11 @@ def extract_provinces_job(
     spark: SparkSession, docs: DataFrame, accepted_dir: str, rejects_dir: str
 ) -> DataFrame:
     """Extraction job: write accepted rows (``_id``, ``province``) as a
-    Parquet table and rejected rows with their reason as a side table;
-    returns the accepted table as written."""
-    X.accepted_provinces(docs).write.mode("overwrite").parquet(accepted_dir)
-    X.rejected_rows(docs).write.mode("overwrite").parquet(rejects_dir)
+    Parquet table and rejected rows with their reason as a side table
+    (both folders must not exist yet); returns the accepted table as
+    written."""
+    X.accepted_provinces(docs).write.parquet(accepted_dir)
+    X.rejected_rows(docs).write.parquet(rejects_dir)
     return spark.read.parquet(accepted_dir)
 
 

@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL kept beside each query.
+"""Shared pieces of the DuckDB statements of the expected results kept beside each query.
 
-The reference SQL states, independently of the Spark plans, what a query
+The expected-result SQL states, independently of the Spark plans, what a query
 returns; the tests run it on DuckDB over the same tables and compare.
 """
 

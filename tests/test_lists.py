@@ -1,4 +1,4 @@
-"""List queries against their DuckDB reference SQL, and the ranking
+"""List queries against their DuckDB statements of the expected results, and the ranking
 operators on small hand-made lists (including K past the list length)."""
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, query, sql):
+def test_matches_expected_sql(spark, folder, name, query, sql):
     base = data_dir(folder)
     assert_same_rows(query(spark, base), duck_for(base), sql)
 

@@ -1,4 +1,4 @@
-"""News-document queries against their DuckDB reference SQL, the extraction
+"""News-document queries against their DuckDB statements of the expected results, the extraction
 golden cases, the export round trip and the keyed delivery table."""
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, query, sql):
+def test_matches_expected_sql(spark, folder, name, query, sql):
     base = data_dir(folder)
     assert_same_rows(query(spark, base), duck_for(base), sql)
 

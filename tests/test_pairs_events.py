@@ -1,4 +1,4 @@
-"""Tuple concatenation and the event-value ranking against reference SQL."""
+"""Tuple concatenation and the event-value ranking against expected-result SQL."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, query, sql):
+def test_matches_expected_sql(spark, folder, name, query, sql):
     base = data_dir(folder)
     assert_same_rows(query(spark, base), duck_for(base), sql)
 

@@ -1,4 +1,4 @@
-"""Score-line queries against their DuckDB reference SQL, plus laws and
+"""Score-line queries against their DuckDB statements of the expected results, plus laws and
 bounds for the approximate ones."""
 
 from __future__ import annotations
@@ -27,6 +27,6 @@ EXACT = [
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name,query,sql", EXACT, ids=[e[0] for e in EXACT])
-def test_matches_reference_sql(spark, folder, name, query, sql):
+def test_matches_expected_sql(spark, folder, name, query, sql):
     base = data_dir(folder)
     assert_same_rows(query(spark, base), duck_for(base), sql)
