@@ -121,8 +121,8 @@ def rank_rows(
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
     )
-    n_stats = offsets.count()
-    if n_stats <= BROADCAST_MAX_ROWS:
+    offsets = offsets.persist()
+    if offsets.count() <= BROADCAST_MAX_ROWS:
         offsets = F.broadcast(offsets)
     joined = placed.join(offsets, on=[*group, "_part"], how="inner")
     return joined.withColumn(

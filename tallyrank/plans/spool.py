@@ -47,6 +47,7 @@ def writer_of(path: str = "file_name") -> Column:
 def files_for_join(files: DataFrame) -> DataFrame:
     """File metadata for a join with lines: broadcast when a count shows it
     small, otherwise left to a shuffle join."""
+    files = files.persist()
     if files.count() <= BROADCAST_MAX_ROWS:
         return F.broadcast(files)
     return files

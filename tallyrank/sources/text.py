@@ -48,6 +48,7 @@ def read_numbered_lines(spark: SparkSession, path: str, recursive: bool = True)
         "file_path", "_block", "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
     )
+    offsets = offsets.persist()
     if offsets.count() <= BROADCAST_MAX_ROWS:
         offsets = F.broadcast(offsets)
     numbered = raw.join(offsets, on=["file_path", "_block"])

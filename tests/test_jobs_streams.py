@@ -195,3 +195,41 @@ def test_interval_folders_merge_across_micro_batches(spark, scratch_dir):
     assert got == [(first, "x", 2), (first, "y", 1), (second, "y", 2)]
     folders = sorted(d for d in os.listdir(out) if d.startswith("batch_epoch="))
     assert len(folders) == 2
+
+
+def test_per_file_watermark_matches_brute_force(spark, scratch_dir):
+    import datetime as dt
+    import random
+
+    from tallyrank.streaming.event_time import event_time_count_job, read_window_counts
+
+    rnd = random.Random(3)
+    watch = os.path.join(scratch_dir, "watch")
+    t0 = dt.datetime(2026, 3, 1)
+    files = []
+    for i in range(40):
+        arrived = t0 + dt.timedelta(minutes=20 * i)
+        late = rnd.random() < 0.25
+        written = arrived - dt.timedelta(hours=rnd.choice([3, 5, 9]) if late else 0, seconds=2)
+        lines = [rnd.choice(["a", "b", "c"]) for _ in range(rnd.randint(0, 4))]
+        files.append((f"f{i:03d}.log", lines, written, arrived))
+        path = write_file(watch, f"f{i:03d}.log", lines)
+        os.utime(path, (1_000 + i, 1_000 + i))
+    meta = spark.createDataFrame(
+        [(n, w, a) for n, _, w, a in files], "file_name string, written_at timestamp, arrived_at timestamp"
+    )
+    stream = line_stream(spark, watch, max_files_per_trigger=7, name_col="file_name").join(meta, "file_name")
+    out, state = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "state")
+    event_time_count_job(stream, out, state, os.path.join(scratch_dir, "ck"))
+    got = sorted((r.window_start, r.key, r["count"]) for r in read_window_counts(spark, out, state).collect())
+
+    want: dict = {}
+    seen = None
+    for _, lines, written, _ in sorted(files, key=lambda f: (f[3], f[0])):
+        start = written.replace(minute=0, second=0, microsecond=0)
+        end = start + dt.timedelta(hours=1)
+        if seen is None or end > seen - dt.timedelta(hours=1):
+            for key in lines:
+                want[(start, key)] = want.get((start, key), 0) + 1
+        seen = written if seen is None else max(seen, written)
+    assert got == sorted((s, k, c) for (s, k), c in want.items())
