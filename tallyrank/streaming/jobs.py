@@ -144,7 +144,15 @@ def preview_writer(lines: DataFrame, checkpoint_dir: str, rows: int = 5) -> Data
     return lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(show)
 
 
-def stream_preview_job(lines: DataFrame, out_dir: str, checkpoint_dir: str, rows: int = 5) -> StreamingQuery:
+def stream_preview_job(
+    lines: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    rows: int = 5,
+    trigger_seconds: float | None = None,
+    timeout_seconds: float | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
     """Console preview of each micro-batch's counts; the counts shown are
     also kept per batch under ``out_dir/batch_id=<n>``."""
 
@@ -163,7 +171,7 @@ def stream_preview_job(lines: DataFrame, out_dir: str, checkpoint_dir: str, rows
             batch.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(show_and_keep)
-    return run(writer)
+    return run(writer, trigger_seconds, timeout_seconds, available_now)
 
 
 # ---------------------------------------------------- arrival-interval counts
@@ -194,6 +202,9 @@ def interval_count_job(
     out_dir: str,
     checkpoint_dir: str,
     lateness: str = "1 minute",
+    trigger_seconds: float | None = None,
+    timeout_seconds: float | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Per-interval line counts, one output folder per interval
     (``batch_epoch=<seconds>``), each rewritten whole when it changes or a
@@ -205,7 +216,7 @@ def interval_count_job(
         .option("checkpointLocation", f"{checkpoint_dir}/query")
         .foreachBatch(sink)
     )
-    return run(writer)
+    return run(writer, trigger_seconds, timeout_seconds, available_now)
 
 
 def interval_count_log_job(
@@ -215,6 +226,9 @@ def interval_count_log_job(
     out_dir: str,
     checkpoint_dir: str,
     lateness: str = "1 minute",
+    trigger_seconds: float | None = None,
+    timeout_seconds: float | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Per-interval line counts as an append-only log: every micro-batch
     writes the running counts it updated into its own folder, never touching
@@ -226,7 +240,7 @@ def interval_count_log_job(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(BatchDirSink(out_dir))
     )
-    return run(writer)
+    return run(writer, trigger_seconds, timeout_seconds, available_now)
 
 
 def read_interval_log(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -235,7 +249,15 @@ def read_interval_log(spark: SparkSession, out_dir: str) -> DataFrame:
     return log.groupBy("batch_start", "key").agg(F.max("count").alias("count"))
 
 
-def per_file_count_job(lines: DataFrame, file_col: str, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def per_file_count_job(
+    lines: DataFrame,
+    file_col: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    trigger_seconds: float | None = None,
+    timeout_seconds: float | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
     """Line counts per (file, key).  The file source never splits a file
     across micro-batches, so each batch's per-file counts are final and need
     no state; each batch is written to its own folder."""
@@ -246,13 +268,16 @@ def per_file_count_job(lines: DataFrame, file_col: str, out_dir: str, checkpoint
         ),
     )
     writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
-    return run(writer)
+    return run(writer, trigger_seconds, timeout_seconds, available_now)
 
 
 # ------------------------------------------------------------- derived totals
 
 def top_keys_job(
-    lines: DataFrame, k: int, out_dir: str, checkpoint_dir: str
+    lines: DataFrame, k: int, out_dir: str, checkpoint_dir: str,
+    trigger_seconds: float | None = None,
+    timeout_seconds: float | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """The ``k`` keys with the highest running counts, rewritten after
     every batch."""
@@ -265,7 +290,7 @@ def top_keys_job(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(sink)
     )
-    return run(writer)
+    return run(writer, trigger_seconds, timeout_seconds, available_now)
 
 
 def clean_line(value: str = "value") -> F.Column:
@@ -273,7 +298,14 @@ def clean_line(value: str = "value") -> F.Column:
     return strip_ws(F.translate(F.col(value), BOM, ""))
 
 
-def normalized_count_job(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def normalized_count_job(
+    lines: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    trigger_seconds: float | None = None,
+    timeout_seconds: float | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
     """Counts of cleaned lines (byte-order marks and padding removed, blank
     lines dropped) with the number of distinct raw lines behind each.
 
@@ -292,10 +324,18 @@ def normalized_count_job(lines: DataFrame, out_dir: str, checkpoint_dir: str) ->
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(sink)
     )
-    return run(writer)
+    return run(writer, trigger_seconds, timeout_seconds, available_now)
 
 
-def totals_table_job(lines: DataFrame, out_dir: str, checkpoint_dir: str, count_col: str = "count") -> StreamingQuery:
+def totals_table_job(
+    lines: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    count_col: str = "count",
+    trigger_seconds: float | None = None,
+    timeout_seconds: float | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
     """Running counts of every key kept as a Parquet table, rewritten after
     every batch."""
     sink = TableSink(out_dir, lambda b: b.withColumnRenamed("count", count_col))
@@ -304,7 +344,7 @@ def totals_table_job(lines: DataFrame, out_dir: str, checkpoint_dir: str, count_
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(sink)
     )
-    return run(writer)
+    return run(writer, trigger_seconds, timeout_seconds, available_now)
 
 
 def top_keys_by_sum_job(
