@@ -1,10 +1,8 @@
-"""Results derived from stream outputs and file metadata.
+"""Distributed scans over ordered file metadata.
 
-* ``totals_log``: after every arrival interval, the running total of every
-  key seen so far, from per-interval counts.
-* ``watermark_drops``: which files an event-time watermark would drop when
-  files arrive one by one, computed as a distributed prefix maximum over
-  arrival order.
+``running_max_before`` gives every row the greatest value among rows before
+it in a global order (for example, the latest write time seen before a file
+arrived), as a distributed prefix maximum.
 """
 
 from __future__ import annotations
@@ -12,36 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrank.functions.text import key_count_line
 from tallyrank.operators.ranking import rank_rows
 
 
-def totals_log(counts: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Rows ``(batch_start, key, total, line)`` for every interval of
-    ``intervals`` and every key counted in it or before it.
-
-    ``counts`` holds ``(batch_start, key, count)`` per interval; ``intervals``
-    the ``batch_start`` of every interval that received a file (empty files
-    included).  Intervals are numbered in time order; each key is expanded
-    over the intervals from its first one to the last (the output itself has
-    that size), and its running total is a window over that key's own rows,
-    whose number is bounded by the interval count, not by the data.
-    """
-    numbered = rank_rows(intervals.select("batch_start").distinct(), [], [F.asc("batch_start")], "idx")
-    last_idx = numbered.select(F.max("idx")).scalar()
-    deltas = counts.join(numbered, on="batch_start").select("key", "idx", "count")
-    first = deltas.groupBy("key").agg(F.min("idx").alias("_first"))
-    expanded = first.select("key", F.explode(F.sequence("_first", last_idx)).alias("idx"))
-    filled = expanded.join(deltas, on=["key", "idx"], how="left")
-    running = Window.partitionBy("key").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
-    totals = filled.select(
-        "key", "idx", F.sum(F.coalesce("count", F.lit(0))).over(running).cast("bigint").alias("total")
-    )
-    return totals.join(numbered, on="idx").select(
-        "batch_start", "key", "total", key_count_line("key", "total").alias("line")
-    )
-
-
 def running_max_before(
     df: DataFrame, order: list, value: str, out: str, block_rows: int = 4096
 ) -> DataFrame:

@@ -1,11 +1,12 @@
 """Watched folders as line streams.
 
 New files of a folder become micro-batches of lines.  By default each file is
-read whole and split at newlines, which keeps every line exactly as stored:
-Hadoop's line reader drops a byte-order mark at the start of a file, so a
-leading U+FEFF would otherwise vanish from the first line's key.  Reading
-whole files suits folders of many small files (such as 50-line chunks);
-``whole_files=False`` streams large files line by line instead.  The file source takes
+read whole (as bytes, decoded as UTF-8) and split at newlines, which keeps
+every line exactly as stored.  (Hadoop's line
+reader drops a byte-order mark at the start of a file, so a leading U+FEFF
+would otherwise vanish from the first line's key.)  Reading whole files suits
+folders of many small files (such as 50-line chunks); ``whole_files=False``
+streams large files line by line instead.  The file source takes
 files in modification-time order and never splits one file across two
 micro-batches.  Folders laid out Hive-style (``<col>=<value>/``) give their
 partition values as columns, decoded, so a file's identity (or any other
@@ -35,14 +36,23 @@ def line_stream(
     are read whole, the zero-based ``line_no``.
 
     ``recursive`` reads plain nested folders instead of partition folders.
+    Spark's file sources skip zero-byte files, so an empty file yields no
+    rows; jobs that must see such arrivals take them from a folder listing.
     ``name_col`` adds each file's path relative to ``folder`` (files are
     then looked up recursively), so files keep their own names as keys.
     ``max_file_age`` is how far a file's modification time may lie before
     the newest one and still be read; it is long by default so a folder
     filled over weeks (or replayed) is read whole.
     """
-    schema = ", ".join(["value string", *[f"`{c}` string" for c in partition_cols]])
-    reader = spark.readStream.schema(schema).format("text").option("maxFileAge", max_file_age)
+    pcols = [f"`{c}` string" for c in partition_cols]
+    if whole_files:
+        schema = ", ".join(
+            ["path string", "modificationTime timestamp", "length bigint", "content binary", *pcols]
+        )
+        reader = spark.readStream.schema(schema).format("binaryFile")
+    else:
+        reader = spark.readStream.schema(", ".join(["value string", *pcols])).format("text")
+    reader = reader.option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if recursive or name_col:
@@ -53,23 +63,15 @@ def line_stream(
             "value", *partition_cols, F.col("_metadata.file_path").alias("file_path")
         )
         return rows.select("*", *names)
-    files = reader.option("wholetext", "true").load(folder)
+    files = reader.load(folder)
     rows = files.select(
         *partition_cols,
-        F.col("_metadata.file_path").alias("file_path"),
-        F.posexplode(split_lines(F.col("value"))).alias("line_no", "value"),
+        F.col("path").alias("file_path"),
+        F.posexplode(split_lines(F.decode("content", "UTF-8"))).alias("line_no", "value"),
     ).select("value", *partition_cols, "file_path", F.col("line_no").cast("bigint"))
     return rows.select("*", *names)
 
 
-def relative_path(file_path: Column, folder: str) -> Column:
-    """The part of a file's path after ``folder`` (scheme and leading
-    slashes of ``folder`` do not matter)."""
-    anchor = folder.split(":", 1)[1] if folder.startswith("file:") else folder
-    anchor = "/" + anchor.strip("/") + "/"
-    return F.substring(file_path, F.instr(file_path, anchor) + F.lit(len(anchor)), F.lit(1 << 30))
-
-
 def split_lines(content: Column) -> Column:
     """The lines of a file's content: split at ``\n``; a final newline ends
     the last line rather than starting an empty one; an empty file has no
@@ -78,3 +80,11 @@ def split_lines(content: Column) -> Column:
     return F.when(content == "", F.array().cast("array<string>")).otherwise(
         F.split(body, "\n", -1)
     )
+
+
+def relative_path(file_path: Column, folder: str) -> Column:
+    """The part of a file's path after ``folder`` (scheme and leading
+    slashes of ``folder`` do not matter)."""
+    anchor = folder.split(":", 1)[1] if folder.startswith("file:") else folder
+    anchor = "/" + anchor.strip("/") + "/"
+    return F.substring(file_path, F.instr(file_path, anchor) + F.lit(len(anchor)), F.lit(1 << 30))

@@ -233,3 +233,40 @@ def test_per_file_watermark_matches_brute_force(spark, scratch_dir):
                 want[(start, key)] = want.get((start, key), 0) + 1
         seen = written if seen is None else max(seen, written)
     assert got == sorted((s, k, c) for (s, k), c in want.items())
+
+
+def test_totals_log_across_micro_batches_and_empty_intervals(spark, scratch_dir):
+    import datetime as dt
+
+    from tallyrank.streaming.totals_log import read_totals_log, totals_log_job
+
+    watch = os.path.join(scratch_dir, "watch")
+    t0 = dt.datetime(2026, 3, 1)
+    # (name, lines, seconds after t0); e.log and g.log are empty files.
+    spec = [
+        ("a.log", ["x"], 1), ("b.log", ["y", "x"], 3), ("c.log", ["x"], 8),
+        ("d.log", ["z"], 15), ("e.log", [], 27), ("f.log", ["y"], 41), ("g.log", [], 55),
+    ]
+    for i, (name, lines, _) in enumerate(spec):
+        path = write_file(watch, name, lines)
+        os.utime(path, (1_000 + i, 1_000 + i))
+    arrivals = spark.createDataFrame(
+        [(n, t0 + dt.timedelta(seconds=s)) for n, _, s in spec], "file_name string, arrived_at timestamp"
+    )
+    stream = line_stream(spark, watch, max_files_per_trigger=2, name_col="file_name").join(
+        arrivals, "file_name"
+    )
+    out, state = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "state")
+    totals_log_job(stream, out, state, os.path.join(scratch_dir, "ck"), arrivals=arrivals)
+    got = sorted(
+        (r.batch_start, r.key, r.total)
+        for r in read_totals_log(spark, out, state, arrivals=arrivals).collect()
+    )
+    want, totals = [], {}
+    for start in sorted({s // 10 * 10 for _, _, s in spec}):
+        for name, lines, s in spec:
+            if s // 10 * 10 == start:
+                for key in lines:
+                    totals[key] = totals.get(key, 0) + 1
+        want.extend((t0 + dt.timedelta(seconds=start), k, v) for k, v in totals.items())
+    assert got == sorted(want)
