@@ -32,6 +32,10 @@ GROUP_LIMIT_MAX_K = 1000
 # Groups/partitions statistics smaller than this many rows are broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Above this K a global top-K is no longer gathered in one task: every row is
+# ranked by the distributed numbering instead.
+TOP_K_GATHER_MAX = 100_000
+
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -48,11 +52,17 @@ def top_k(
     df: DataFrame, k: int, order: Sequence[Column | str], rank_col: str = "rank"
 ) -> DataFrame:
     """The first ``k`` rows by ``order`` with a 1-based ``rank``; ties at the
-    cut are not extended.  ``order`` should end in a unique tie-break."""
+    cut are not extended.  ``order`` should end in a unique tie-break.
+
+    For a report-sized K each task keeps its best K rows and one task merges
+    them; a larger K ranks every row with ``rank_rows`` instead, so no task
+    ever holds more than its share."""
     k = check_k(k)
     order_cols = _cols(order)
     if k == 0:
         return df.limit(0).withColumn(rank_col, F.lit(None).cast("bigint"))
+    if k > TOP_K_GATHER_MAX:
+        return rank_rows(df, [], order_cols, rank_col).where(F.col(rank_col) <= F.lit(k))
     head = df.orderBy(*order_cols).limit(k)
     ranked = head.withColumn(
         rank_col, F.row_number().over(Window.orderBy(*order_cols)).cast("bigint")
@@ -67,8 +77,14 @@ def top_k_per_group(
     order: Sequence[Column | str],
     rank_col: str = "rank",
 ) -> DataFrame:
-    """For each group, the first ``k`` rows by ``order`` ranked from 1."""
+    """For each group, the first ``k`` rows by ``order`` ranked from 1.
+
+    Up to ``GROUP_LIMIT_MAX_K`` a partial per-group limit runs before the
+    shuffle; a larger K ranks with ``rank_rows``, which splits large groups."""
     k = check_k(k)
+    if k > GROUP_LIMIT_MAX_K:
+        ranked = rank_rows(df, group, order, rank_col)
+        return ranked.where(F.col(rank_col) <= F.lit(k))
     w = Window.partitionBy(*group).orderBy(*_cols(order))
     return (
         df.withColumn(rank_col, F.row_number().over(w))

@@ -114,3 +114,20 @@ def test_suffix_max_blocks_agree_with_brute_force(spark):
         for p in range(min(k, len(vals))):
             want.append((list_id, p, max(v[2] for v in vals[p:])))
     assert mine == sorted(want)
+
+
+def test_large_k_uses_the_distributed_ranking(spark, monkeypatch):
+    rows = [(i % 3, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g long, v long")
+    monkeypatch.setattr(ranking, "TOP_K_GATHER_MAX", 10)
+    monkeypatch.setattr(ranking, "GROUP_LIMIT_MAX_K", 10)
+    top = ranking.top_k(df, 25, [F.desc("v")]).orderBy("rank").collect()
+    assert [r.v for r in top] == list(range(2999, 2974, -1))
+    per = ranking.top_k_per_group(df, ["g"], 20, [F.desc("v")])
+    got = sorted((r.g, r.rank, r.v) for r in per.collect())
+    want = sorted(
+        (g, i + 1, v)
+        for g in range(3)
+        for i, v in enumerate(sorted((v for gg, v in rows if gg == g), reverse=True)[:20])
+    )
+    assert got == want
