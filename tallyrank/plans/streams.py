@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.plans.news import export_provinces_job, news_docs
-from tallyrank.plans.spool import floor_time, spool_files, spool_lines
+from tallyrank.plans.spool import spool_files, spool_lines
 from tallyrank.session import work_dir
 from tallyrank.streaming import jobs
 from tallyrank.streaming.derived import running_max_before
@@ -112,12 +112,3 @@ def stream_event_time_counts(
     )
     return jobs.run(writer)
 
-
-__all__ = [
-    "EVENT_TIME_WINDOW_COUNTS_SQL",
-    "event_time_window_counts",
-    "floor_time",
-    "province_count_end_to_end",
-    "province_count_end_to_end_job",
-    "stream_event_time_counts",
-]

@@ -13,7 +13,6 @@ words; a blank line is the key ``''`` and a leading U+FEFF stays in its key.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -382,5 +381,3 @@ def top_keys_by_sum_job(
     q2 = run(ranking, trigger_seconds, timeout_seconds, available_now)
     return q1, q2
 
-
-StreamingJob = Callable[..., StreamingQuery]

@@ -30,3 +30,52 @@ EXACT = [
 def test_matches_expected_sql(spark, folder, name, query, sql):
     base = data_dir(folder)
     assert_same_rows(query(spark, base), duck_for(base), sql)
+
+
+def test_totals_do_not_depend_on_partitioning(spark):
+    from tallyrank.operators.aggregates import sum_by_key
+    from tallyrank.operators.parse import valid_key_values
+
+    lines = scores.score_lines(spark, data_dir("sf0.01")).select("line")
+    one = {r.key: r.total for r in sum_by_key(valid_key_values(lines.coalesce(1))).collect()}
+    many = {r.key: r.total for r in sum_by_key(valid_key_values(lines.repartition(13))).collect()}
+    assert one == many
+
+
+def test_parsed_valid_lines_are_the_summed_lines(spark):
+    base = data_dir("odd")
+    parsed = scores.parse_score_lines(spark, base)
+    n_valid = parsed.where(F.col("reason").isNull()).count()
+    counts = scores.key_total_and_count(spark, base)
+    assert counts.agg(F.sum("n_lines")).first()[0] == n_valid
+    reasons = {r.reason for r in parsed.select("reason").distinct().collect()}
+    assert reasons <= {None, "no_comma", "empty_value", "bad_value"}
+    assert parsed.count() == scores.score_lines(spark, base).count()
+
+
+def test_parse_edge_cases(spark):
+    from tallyrank.operators.parse import parse_key_value
+
+    # Made-up lines covering each rule.
+    rows = [
+        ("a,1.5",), ("A,2",), (" a,3",), ("a\t,4",), ("b, 5 ",), ("c,1e2",), ("d,-3.10",),
+        ("e,",), ("f,n/a",), ("g,１２",), ("h,nan",), ("i,inf",), ("",), ("noval",),
+        ("j,1,2",), (",7",), ("k,.5",), ("l,5.",), ("m,\u30008",),
+    ]
+    df = spark.createDataFrame(rows, "line string")
+    got = {r.line: (r.key, r.value, r.reason) for r in parse_key_value(df).collect()}
+    assert got["a,1.5"] == ("a", 1.5, None)
+    assert got["A,2"] == ("A", 2.0, None)
+    assert got[" a,3"] == (" a", 3.0, None)
+    assert got["a\t,4"] == ("a\t", 4.0, None)
+    assert got["b, 5 "] == ("b", 5.0, None)
+    assert got["c,1e2"] == ("c", 100.0, None)
+    assert got["d,-3.10"] == ("d", -3.1, None)
+    assert got["e,"] == ("e", None, "empty_value")
+    for bad in ("f,n/a", "g,１２", "h,nan", "i,inf", "k,.5", "l,5."):
+        assert got[bad][2] == "bad_value", bad
+    assert got[""] == (None, None, "no_comma")
+    assert got["noval"] == (None, None, "no_comma")
+    assert got["j,1,2"] == ("j", 1.0, None)
+    assert got[",7"] == ("", 7.0, None)
+    assert got["m,\u30008"] == ("m", 8.0, None)
