@@ -8,9 +8,10 @@ moves only between micro-batches; this operator applies the rule file by
 file, inside and across micro-batches:
 
 * per micro-batch, files are ordered by (arrival, name) and each file's
-  watermark is the prefix maximum of earlier write times (a window over the
-  batch's files, bounded by the files per trigger) combined with the
-  greatest write time of earlier batches;
+  watermark is the prefix maximum of earlier write times (one window over
+  the batch's files when they are few, a distributed prefix maximum when a
+  batch holds many) combined with the greatest write time of earlier
+  batches;
 * counts of windows still open are kept as state in ``state_dir`` (one
   folder per batch id, so a replayed batch recomputes the same state);
 * a window is emitted to ``out_dir/batch_id=<n>`` in the batch that closes
@@ -25,10 +26,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyrank.streaming.derived import running_max_before
 from tallyrank.streaming.sinks import read_parquet_or_none
 
 HOUR_MICROS = 3_600_000_000
 
+# Up to this many files per micro-batch the prefix maximum is one window;
+# larger batches use the distributed prefix maximum.
+WINDOW_FILES_MAX = 100_000
+
 
 class PerFileWatermarkSink:
     """``foreachBatch`` operator for the per-file watermark (see module)."""
@@ -63,13 +69,16 @@ class PerFileWatermarkSink:
             F.unix_micros("written_at").alias("_w"), "arrived_at",
         ).persist()
         try:
-            files = batch.groupBy("file_name").agg(
+            file_rows = batch.groupBy("file_name").agg(
                 F.first("_w").alias("_w"), F.first("arrived_at").alias("arrived_at")
-            )
-            earlier = Window.orderBy("arrived_at", "file_name").rowsBetween(
-                Window.unboundedPreceding, -1
-            )
-            prior = F.max("_w").over(earlier)
+            ).persist()
+            order = [F.asc("arrived_at"), F.asc("file_name")]
+            if file_rows.count() <= WINDOW_FILES_MAX:
+                earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+                files = file_rows.withColumn("_before", F.max("_w").over(earlier))
+            else:
+                files = running_max_before(file_rows, order, "_w", "_before")
+            prior = F.col("_before")
             if seen is not None:
                 prior = F.greatest(prior, F.lit(seen))
             start = F.floor(F.col("_w") / self.window) * self.window
@@ -114,6 +123,7 @@ class PerFileWatermarkSink:
             )
             counts.unpersist()
             files.unpersist()
+            file_rows.unpersist()
         finally:
             batch.unpersist()
 
@@ -124,15 +134,17 @@ def event_time_count_job(
     state_dir: str,
     checkpoint_dir: str,
     lateness_micros: int = HOUR_MICROS,
+    trigger_seconds: float | None = None,
+    timeout_seconds: float | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Run the per-file watermark counts over ``lines`` (a stream with
-    ``file_name``, ``value``, ``written_at``, ``arrived_at``) until the
-    folder is drained."""
+    ``file_name``, ``value``, ``written_at``, ``arrived_at``)."""
     from tallyrank.streaming.jobs import run
 
     sink = PerFileWatermarkSink(out_dir, state_dir, lateness_micros)
     writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
-    return run(writer)
+    return run(writer, trigger_seconds, timeout_seconds, available_now)
 
 
 def read_window_counts(spark: SparkSession, out_dir: str, state_dir: str) -> DataFrame:

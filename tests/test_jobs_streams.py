@@ -270,3 +270,18 @@ def test_totals_log_across_micro_batches_and_empty_intervals(spark, scratch_dir)
                     totals[key] = totals.get(key, 0) + 1
         want.extend((t0 + dt.timedelta(seconds=start), k, v) for k, v in totals.items())
     assert got == sorted(want)
+
+
+def test_distributed_prefix_max_matches_window(spark):
+    import random
+
+    from tallyrank.streaming.derived import running_max_before
+
+    rnd = random.Random(11)
+    rows = [(i, rnd.randint(0, 10_000)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "pos long, w long")
+    got = {r.pos: r.before for r in running_max_before(df, [F.asc("pos")], "w", "before", block_rows=64).collect()}
+    best = None
+    for pos, w in rows:
+        assert got[pos] == best
+        best = w if best is None else max(best, w)
