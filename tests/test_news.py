@@ -103,3 +103,22 @@ def test_keyed_table_merge_replay_and_update(spark, scratch_dir):
     merge_delivery(second, target, "_id")
     after = sorted(tuple(r) for r in read_keyed_table(spark, target, "_id").collect())
     assert after == before
+
+
+def test_keyed_table_ignores_an_uncommitted_delivery(spark, scratch_dir):
+    import shutil
+
+    target = os.path.join(scratch_dir, "table")
+    schema = "_id string, province string"
+    merge_delivery(spark.createDataFrame([("a", "x")], schema), target, "_id")
+    # A second delivery stopped before its commit: its data files still sit
+    # under the writer's _temporary folder, as a crashed run leaves them.
+    staged = os.path.join(scratch_dir, "staged")
+    spark.createDataFrame([("a", "changed"), ("b", "y")], schema).write.parquet(staged)
+    pending = os.path.join(target, "_delivery=d99999999999999999999", "_temporary", "0")
+    os.makedirs(pending)
+    for name in os.listdir(staged):
+        if name.endswith(".parquet"):
+            shutil.copy(os.path.join(staged, name), pending)
+    rows = sorted(tuple(r) for r in read_keyed_table(spark, target, "_id").collect())
+    assert rows == [("a", "x")]
