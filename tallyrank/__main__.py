@@ -47,7 +47,11 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
 
 def main(argv: list[str] | None = None) -> None:
     args = parse_args(argv)
-    spark = SparkSession.builder.appName(f"tallyrank-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"tallyrank-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     if args.job == "top-keys":
         from tallyrank.plans.jobs import top_keys_job
 

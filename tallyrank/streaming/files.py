@@ -27,7 +27,7 @@ def line_stream(
     partition_cols: Sequence[str] = (),
     max_files_per_trigger: int | None = None,
     recursive: bool = False,
-    max_file_age: str = "3650d",
+    max_file_age: str | None = None,
     whole_files: bool = True,
     name_col: str | None = None,
 ) -> DataFrame:
@@ -41,8 +41,10 @@ def line_stream(
     ``name_col`` adds each file's path relative to ``folder`` (files are
     then looked up recursively), so files keep their own names as keys.
     ``max_file_age`` is how far a file's modification time may lie before
-    the newest one and still be read; it is long by default so a folder
-    filled over weeks (or replayed) is read whole.
+    the newest one and still be read (Spark's default, seven days, unless
+    given).  It also bounds the source's memory of files already seen, so a
+    long value suits replaying a historical folder, not an endless stream;
+    there, archive processed files (``cleanSource``) instead.
     """
     pcols = [f"`{c}` string" for c in partition_cols]
     if whole_files:
@@ -52,7 +54,8 @@ def line_stream(
         reader = spark.readStream.schema(schema).format("binaryFile")
     else:
         reader = spark.readStream.schema(", ".join(["value string", *pcols])).format("text")
-    reader = reader.option("maxFileAge", max_file_age)
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if recursive or name_col:
