@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyrank.functions.text import strip_ws
 from tallyrank.session import bound_listing_parallelism
-from tallyrank.operators.aggregates import exact_total
+from tallyrank.operators.aggregates import count_by_key, exact_total
 from tallyrank.operators.parse import parse_key_value
 from tallyrank.operators.ranking import top_k
 from tallyrank.streaming.sinks import (
@@ -95,7 +95,18 @@ def run_until_drained(
 def running_counts(lines: DataFrame, key: str = "key") -> DataFrame:
     """Streaming counts of every line since the query started (state kept
     in the checkpoint; keys never expire)."""
-    return lines.groupBy(F.col("value").alias(key)).agg(F.count(F.lit(1)).alias("count"))
+    return count_by_key(lines.select(F.col("value").alias(key)), key)
+
+
+def batch_counts(batch: DataFrame) -> DataFrame:
+    """Counts of the lines of one micro-batch, starting from zero."""
+    return count_by_key(batch.select(F.col("value").alias("key")))
+
+
+def show_counts(batch: DataFrame, batch_id: int, rows: int) -> None:
+    """Print the first ``rows`` counts of a micro-batch (in no set order)."""
+    print(f"-- batch {batch_id}")
+    batch_counts(batch).show(rows, truncate=False)
 
 
 def count_snapshot_writer(
@@ -136,9 +147,7 @@ def preview_writer(lines: DataFrame, checkpoint_dir: str, rows: int = 5) -> Data
     rows of each batch, in no defined order)."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.col("value").alias("key")).count()
-        print(f"-- batch {batch_id}")
-        counts.show(rows, truncate=False)
+        show_counts(batch, batch_id, rows)
 
     return lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(show)
 
@@ -155,16 +164,12 @@ def stream_preview_job(
     """Console preview of each micro-batch's counts; the counts shown are
     also kept per batch under ``out_dir/batch_id=<n>``."""
 
-    keep = BatchDirSink(
-        out_dir,
-        lambda b: b.groupBy(F.col("value").alias("key")).agg(F.count(F.lit(1)).alias("count")),
-    )
+    keep = BatchDirSink(out_dir, batch_counts)
 
     def show_and_keep(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            print(f"-- batch {batch_id}")
-            batch.groupBy(F.col("value").alias("key")).count().show(rows, truncate=False)
+            show_counts(batch, batch_id, rows)
             keep(batch, batch_id)
         finally:
             batch.unpersist()
