@@ -233,17 +233,22 @@ def interval_count_log_job(
     trigger_seconds: float | None = None,
     timeout_seconds: float | None = None,
     available_now: bool = True,
+    stop_when_drained: bool = False,
 ) -> StreamingQuery:
     """Per-interval line counts as an append-only log: every micro-batch
     writes the running counts it updated into its own folder, never touching
     earlier output.  A (interval, key) count only grows, so the largest
-    logged value is the final one (``read_interval_log``)."""
+    logged value is the final one (``read_interval_log``).  With
+    ``stop_when_drained`` the query triggers every ``trigger_seconds`` and
+    stops once triggers find nothing new (or at ``timeout_seconds``)."""
     counts = interval_counts(lines, time_col, interval, lateness)
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(BatchDirSink(out_dir))
     )
+    if stop_when_drained:
+        return run_until_drained(writer, trigger_seconds or 1.0, timeout_seconds or 3600.0)
     return run(writer, trigger_seconds, timeout_seconds, available_now)
 
 
