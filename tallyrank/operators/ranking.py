@@ -114,11 +114,14 @@ def rank_rows(
     """
     spark = df.sparkSession
     order_cols = _cols(order)
-    n = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     sort_cols = [F.col(g).asc_nulls_first() for g in group] + order_cols
     path = work_dir(spark, "ranked")
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # small ranges; merged partitions are still contiguous ranges, which is
+    # all the offsets below rely on.
+    placed = df.repartitionByRange(buckets, *sort_cols) if buckets else df.repartitionByRange(*sort_cols)
     (
-        df.repartitionByRange(n, *sort_cols)
+        placed
         .sortWithinPartitions(*sort_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
