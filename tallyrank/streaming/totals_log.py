@@ -81,47 +81,58 @@ class TotalsLogSink:
                 counts = counts.unionByName(pending).groupBy("iv", "key").agg(
                     F.sum("count").cast("bigint").alias("count")
                 )
-            ivs = [r[0] for r in rows.select("iv").distinct().collect()]
+            seen = rows.select("iv")
             if pending_iv is not None:
-                ivs.append(pending_iv)
-            if not ivs:
+                seen = seen.unionByName(spark.createDataFrame([(pending_iv,)], "iv bigint"))
+            seen = seen.distinct().persist()
+            newest = seen.agg(F.max("iv")).first()[0]
+            if newest is None:
+                seen.unpersist()
                 return
+            ivs = seen
             if self.listed is not None:
-                upper = max(ivs)
-                between = F.col("iv") < F.lit(upper)
+                between = F.col("iv") < F.lit(newest)
                 if pending_iv is not None:
                     between = between & (F.col("iv") > F.lit(pending_iv))
-                ivs.extend(r[0] for r in self.listed.where(between).collect())
-            ivs = sorted(set(ivs))
-            newest = ivs[-1]
-            done = ivs[:-1]
+                ivs = ivs.unionByName(self.listed.where(between)).distinct()
+            done = ivs.where(F.col("iv") < F.lit(newest))
             counts = counts.persist()
-            emitted_counts = counts.where(F.col("iv") < newest)
-            if done:
-                self._emit(spark, totals, emitted_counts, done, batch_id)
-            else:
-                spark.createDataFrame([], "batch_start timestamp, key string, total bigint, line string") \
-                    .write.mode("overwrite").parquet(f"{self.out_dir}/batch_id={batch_id}")
+            emitted_counts = counts.where(F.col("iv") < F.lit(newest))
+            self._emit(totals, emitted_counts, done, batch_id)
             new_totals = emitted_counts.select("key", F.col("count").alias("total"))
             if totals is not None:
                 new_totals = new_totals.unionByName(totals)
             new_totals = new_totals.groupBy("key").agg(F.sum("total").cast("bigint").alias("total"))
             new_totals.write.mode("overwrite").parquet(self._path(TOTALS, batch_id))
-            counts.where(F.col("iv") == newest).write.mode("overwrite").parquet(
+            counts.where(F.col("iv") == F.lit(newest)).write.mode("overwrite").parquet(
                 self._path(PENDING, batch_id)
             )
             spark.createDataFrame([(newest,)], "pending bigint").write.mode("overwrite").parquet(
                 self._path(META, batch_id)
             )
             counts.unpersist()
+            seen.unpersist()
         finally:
             rows.unpersist()
 
-    def _emit(self, spark, totals, counts, done, batch_id):
-        """Rows for every completed interval of this batch and every key."""
-        index = spark.createDataFrame([(i, v) for i, v in enumerate(done)], "idx int, iv bigint")
-        last = len(done) - 1
-        counts = counts.join(F.broadcast(index), on="iv")
+    def _emit(self, totals, counts, done, batch_id):
+        """Rows for every completed interval of this batch and every key.
+
+        Completed intervals are numbered in time order; each key is expanded
+        over the intervals from its first one (or all of them, for keys
+        already in the totals) and summed up by a window over its own rows,
+        at most the number of intervals in the batch."""
+        index = done.select(
+            "iv", (F.row_number().over(Window.orderBy("iv")) - 1).cast("int").alias("idx")
+        ).persist()
+        last = index.agg(F.max("idx")).first()[0]
+        out_path = f"{self.out_dir}/batch_id={batch_id}"
+        schema = "batch_start timestamp, key string, total bigint, line string"
+        if last is None:
+            counts.sparkSession.createDataFrame([], schema).write.mode("overwrite").parquet(out_path)
+            index.unpersist()
+            return
+        counts = counts.join(index, on="iv")
         first = counts.groupBy("key").agg(F.min("idx").alias("_first"))
         if totals is not None:
             first = (
@@ -140,13 +151,14 @@ class TotalsLogSink:
             F.coalesce(F.col("total"), F.lit(0))
             + F.sum(F.coalesce(F.col("count"), F.lit(0))).over(running)
         ).cast("bigint")
-        out = filled.select("key", "idx", total.alias("total")).join(F.broadcast(index), on="idx")
+        out = filled.select("key", "idx", total.alias("total")).join(index, on="idx")
         out.select(
             F.timestamp_micros("iv").alias("batch_start"),
             "key",
             "total",
             key_count_line("key", "total").alias("line"),
-        ).write.mode("overwrite").parquet(f"{self.out_dir}/batch_id={batch_id}")
+        ).write.mode("overwrite").parquet(out_path)
+        index.unpersist()
 
 
 def totals_log_job(
@@ -191,13 +203,14 @@ def read_totals_log(
         .unionByName(pending.select("key", F.col("count").alias("total")))
         .groupBy("key").agg(F.sum("total").cast("bigint").alias("total"))
     )
-    tail_ivs = [pending_iv]
+    tail_ivs = spark.createDataFrame([(pending_iv,)], "iv bigint")
     if arrivals is not None:
         later = interval_starts(arrivals, int(interval_micros)).where(F.col("iv") > F.lit(pending_iv))
-        tail_ivs.extend(r[0] for r in later.collect())
-    tail = merged.select(
-        "key", "total", F.explode(F.array(*[F.lit(v) for v in sorted(tail_ivs)])).alias("iv")
-    ).select(
+        tail_ivs = tail_ivs.unionByName(later)
+    # Every key appears in every trailing interval: the (short) list of
+    # trailing intervals is a scalar subquery, exploded per key.
+    tail_list = tail_ivs.select(F.sort_array(F.collect_set("iv"))).scalar()
+    tail = merged.select("key", "total", F.explode(tail_list).alias("iv")).select(
         F.timestamp_micros("iv").alias("batch_start"),
         "key",
         "total",
