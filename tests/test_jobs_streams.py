@@ -285,3 +285,14 @@ def test_distributed_prefix_max_matches_window(spark):
     for pos, w in rows:
         assert got[pos] == best
         best = w if best is None else max(best, w)
+
+
+def test_command_line_top_keys(spark, scratch_dir):
+    from tallyrank.__main__ import main
+
+    src = os.path.join(scratch_dir, "in")
+    write_file(src, "p.txt", KV_LINES)
+    out = os.path.join(scratch_dir, "out")
+    main(["top-keys", "--k", "2", "--input", src, "--output", out,
+          "--quarantine", os.path.join(scratch_dir, "bad")])
+    assert [r.value for r in spark.read.text(out).collect()] == ["d", "a"]
