@@ -119,7 +119,10 @@ def rank_rows(
     # Without an explicit count, adaptive execution may merge neighbouring
     # small ranges; merged partitions are still contiguous ranges, which is
     # all the offsets below rely on.
-    placed = df.repartitionByRange(buckets, *sort_cols) if buckets else df.repartitionByRange(*sort_cols)
+    if buckets:
+        placed = df.repartitionByRange(buckets, *sort_cols)
+    else:
+        placed = df.repartitionByRange(*sort_cols)
     (
         placed
         .sortWithinPartitions(*sort_cols)

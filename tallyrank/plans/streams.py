@@ -68,7 +68,10 @@ def event_time_window_counts(
     window_end = (F.floor(F.col("_w") / HOUR_MICROS) + 1) * HOUR_MICROS
     kept = marked.where(
         F.col("_seen").isNull() | (window_end > F.col("_seen") - F.lit(lateness))
-    ).select("file_name", F.timestamp_micros(F.floor(F.col("_w") / HOUR_MICROS) * HOUR_MICROS).alias("window_start"))
+    ).select(
+        "file_name",
+        F.timestamp_micros(F.floor(F.col("_w") / HOUR_MICROS) * HOUR_MICROS).alias("window_start"),
+    )
     lines = spool_lines(spark, base_dir).select("file_name", "value")
     return (
         lines.join(kept, on="file_name")

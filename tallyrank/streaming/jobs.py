@@ -174,7 +174,9 @@ def stream_preview_job(
         finally:
             batch.unpersist()
 
-    writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(show_and_keep)
+    writer = (
+        lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(show_and_keep)
+    )
     return run(writer, trigger_seconds, timeout_seconds, available_now)
 
 
@@ -380,7 +382,8 @@ def top_keys_by_sum_job(
     )
     totals = parsed.where(F.col("reason").isNull()).groupBy("key").agg(exact_total().alias("total"))
     sink = TableSink(
-        out_dir, lambda b: top_k(b, k, [F.desc("total"), F.asc("key")]).select("rank", "key", "total")
+        out_dir,
+        lambda b: top_k(b, k, [F.desc("total"), F.asc("key")]).select("rank", "key", "total"),
     )
     ranking = (
         totals.writeStream.outputMode("complete")

@@ -129,7 +129,8 @@ class TotalsLogSink:
         out_path = f"{self.out_dir}/batch_id={batch_id}"
         schema = "batch_start timestamp, key string, total bigint, line string"
         if last is None:
-            counts.sparkSession.createDataFrame([], schema).write.mode("overwrite").parquet(out_path)
+            empty = counts.sparkSession.createDataFrame([], schema)
+            empty.write.mode("overwrite").parquet(out_path)
             index.unpersist()
             return
         counts = counts.join(index, on="iv")
@@ -205,7 +206,8 @@ def read_totals_log(
     )
     tail_ivs = spark.createDataFrame([(pending_iv,)], "iv bigint")
     if arrivals is not None:
-        later = interval_starts(arrivals, int(interval_micros)).where(F.col("iv") > F.lit(pending_iv))
+        later = interval_starts(arrivals, int(interval_micros))
+        later = later.where(F.col("iv") > F.lit(pending_iv))
         tail_ivs = tail_ivs.unionByName(later)
     # Every key appears in every trailing interval: the (short) list of
     # trailing intervals is a scalar subquery, exploded per key.
