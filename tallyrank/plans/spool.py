@@ -264,3 +264,90 @@ WITH l AS (
 SELECT ws AS window_start, ws + INTERVAL 10 SECOND AS window_end, key, count(*) AS count
 FROM l GROUP BY ws, key
 """
+
+
+def late_lines_by_key(
+    spark: SparkSession, base_dir: str, threshold: float = LATE_SECONDS
+) -> DataFrame:
+    """Per key (line as stored): its lines, how many arrived in files later
+    than ``threshold`` seconds after writing, and that late share.  Shows
+    which keys late deliveries hold back.  Lines are counted per (file, key)
+    first, so the file metadata meets one row per file and key."""
+    per_file = spool_lines(spark, base_dir).groupBy("file_name", F.col("value").alias("key")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    files = files_for_join(
+        spool_files(spark, base_dir).select(
+            "file_name", (lag_seconds() > F.lit(threshold)).alias("_late")
+        )
+    )
+    joined = per_file.join(files, on="file_name", how="left")
+    summary = joined.groupBy("key").agg(
+        F.sum("_n").cast("bigint").alias("n_lines"),
+        F.sum(F.when(F.col("_late"), F.col("_n")).otherwise(0)).cast("bigint").alias("n_late"),
+    )
+    return summary.select("key", "n_lines", "n_late", (F.col("n_late") / F.col("n_lines")).alias("late_share"))
+
+
+LATE_LINES_BY_KEY_SQL = """
+WITH j AS (
+  SELECT l.value AS key,
+         (epoch_us(f.arrived_at) - epoch_us(f.written_at)) / 1e6 > 60 AS late
+  FROM spool_lines l LEFT JOIN spool_files f USING (file_name)
+)
+SELECT key, count(*) AS n_lines, count(*) FILTER (WHERE late) AS n_late,
+       count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM j GROUP BY key
+"""
+
+
+def writer_daily_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per writer folder and UTC arrival day: files, lines and distinct
+    keys received, to compare producers over time.  Lines are reduced to
+    (file, key) counts before they meet file metadata; distinct keys are
+    counted by a second aggregation over (writer, day, key)."""
+    files = files_for_join(
+        spool_files(spark, base_dir).select(
+            "file_name",
+            writer_of().alias("writer"),
+            F.date_from_unix_date(
+                F.floor(F.unix_micros("arrived_at") / F.lit(86_400_000_000)).cast("int")
+            ).alias("day"),
+        )
+    )
+    per_file = spool_lines(spark, base_dir).groupBy("file_name", F.col("value").alias("key")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    keyed = per_file.join(files, on="file_name").groupBy("writer", "day", "key").agg(
+        F.sum("_n").alias("_n")
+    )
+    lines = keyed.groupBy("writer", "day").agg(
+        F.sum("_n").cast("bigint").alias("n_lines"), F.count(F.lit(1)).alias("n_keys")
+    )
+    n_files = files.groupBy("writer", "day").agg(F.count(F.lit(1)).alias("n_files"))
+    both = n_files.join(lines, on=["writer", "day"], how="left")
+    return both.select(
+        "writer",
+        "day",
+        "n_files",
+        F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
+        F.coalesce("n_keys", F.lit(0)).cast("bigint").alias("n_keys"),
+    )
+
+
+WRITER_DAILY_VOLUME_SQL = """
+WITH f AS (
+  SELECT file_name, split_part(file_name, '/', 2) AS writer,
+         CAST(timezone('UTC', arrived_at) AS DATE) AS day
+  FROM spool_files
+),
+l AS (
+  SELECT f.writer, f.day, count(*) AS n_lines, count(DISTINCT value) AS n_keys
+  FROM spool_lines JOIN f USING (file_name) GROUP BY 1, 2
+)
+SELECT f.writer, f.day, count(*) AS n_files,
+       CAST(coalesce(max(l.n_lines), 0) AS BIGINT) AS n_lines,
+       CAST(coalesce(max(l.n_keys), 0) AS BIGINT) AS n_keys
+FROM f LEFT JOIN l ON f.writer = l.writer AND f.day = l.day
+GROUP BY f.writer, f.day
+"""

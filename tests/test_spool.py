@@ -15,6 +15,8 @@ CASES = [
     ("writer_province_counts", spool.writer_province_counts, spool.WRITER_PROVINCE_COUNTS_SQL),
     ("merge_counts", spool.merge_counts, spool.MERGE_COUNTS_SQL),
     ("tumbling_written_counts", spool.tumbling_written_counts, spool.TUMBLING_WRITTEN_COUNTS_SQL),
+    ("late_lines_by_key", spool.late_lines_by_key, spool.LATE_LINES_BY_KEY_SQL),
+    ("writer_daily_volume", spool.writer_daily_volume, spool.WRITER_DAILY_VOLUME_SQL),
 ]
 
 
