@@ -23,15 +23,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyrank.operators.joins import broadcast_if_small
 from tallyrank.session import work_dir
 
 # Above this K a per-group limit no longer pays off as a partial limit before
 # the shuffle (it is Spark's own threshold for inserting WindowGroupLimit).
 GROUP_LIMIT_MAX_K = 1000
 
-# Groups/partitions statistics smaller than this many rows are broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
 # Above this K a global top-K is no longer gathered in one task: every row is
 # ranked by the distributed numbering instead.
 TOP_K_GATHER_MAX = 100_000
@@ -110,7 +108,8 @@ def rank_rows(
     and cuts the lineage; a small table of
     (group, partition) counts gives each partition's starting offset per
     group.  That table has at most (groups + partitions) rows and is
-    broadcast when it is small, joined by a shuffle otherwise.
+    broadcast when a size check shows it small, joined by a shuffle
+    otherwise.
     """
     spark = df.sparkSession
     order_cols = _cols(order)
@@ -143,10 +142,7 @@ def rank_rows(
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
     )
-    offsets = offsets.persist()
-    if offsets.count() <= BROADCAST_MAX_ROWS:
-        offsets = F.broadcast(offsets)
-    joined = placed.join(offsets, on=[*group, "_part"], how="inner")
+    joined = placed.join(broadcast_if_small(offsets), on=[*group, "_part"], how="inner")
     return joined.withColumn(
         rank_col, (F.col("_mid") - F.col("_first") + F.col("_before") + 1).cast("bigint")
     ).drop("_part", "_mid", "_first", "_before")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions.text import path_segment
 from tallyrank.operators.aggregates import merge_counts as merge_count_tables
-from tallyrank.operators.ranking import BROADCAST_MAX_ROWS, rank_rows
+from tallyrank.operators.joins import broadcast_if_small
+from tallyrank.operators.ranking import rank_rows
 from tallyrank.sources.tables import read_table
 
 LATE_SECONDS = 60.0
@@ -45,12 +46,9 @@ def writer_of(path: str = "file_name") -> Column:
 
 
 def files_for_join(files: DataFrame) -> DataFrame:
-    """File metadata for a join with lines: broadcast when a count shows it
-    small, otherwise left to a shuffle join."""
-    files = files.persist()
-    if files.count() <= BROADCAST_MAX_ROWS:
-        return F.broadcast(files)
-    return files
+    """File metadata for a join with lines: broadcast when a size check
+    shows it small, otherwise left to a shuffle join."""
+    return broadcast_if_small(files)
 
 
 # ----------------------------------------------------------------- files

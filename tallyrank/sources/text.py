@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyrank.operators.ranking import BROADCAST_MAX_ROWS
+from tallyrank.operators.joins import broadcast_if_small
 
 
 def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
@@ -48,10 +48,7 @@ def read_numbered_lines(spark: SparkSession, path: str, recursive: bool = True)
         "file_path", "_block", "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
     )
-    offsets = offsets.persist()
-    if offsets.count() <= BROADCAST_MAX_ROWS:
-        offsets = F.broadcast(offsets)
-    numbered = raw.join(offsets, on=["file_path", "_block"])
+    numbered = raw.join(broadcast_if_small(offsets), on=["file_path", "_block"])
     return numbered.select(
         "file_path",
         (F.col("_mid") - F.col("_first") + F.col("_before")).cast("bigint").alias("line_no"),
