@@ -25,7 +25,8 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     top.add_argument("--k", type=int, default=10)
     top.add_argument("--input", required=True)
     top.add_argument("--output", required=True)
-    top.add_argument("--quarantine", required=True)
+    top.add_argument("--quarantine")
+    top.add_argument("--on-malformed", choices=("quarantine", "fail"), default="quarantine")
 
     for name, text in (("top-values", "K greatest values per list file"),
                        ("suffix-max", "first K suffix maxima per list file")):
@@ -55,7 +56,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "top-keys":
         from tallyrank.plans.jobs import top_keys_job
 
-        top_keys_job(spark, args.input, args.k, args.output, args.quarantine).show(truncate=False)
+        top_keys_job(
+            spark, args.input, args.k, args.output, args.quarantine, args.on_malformed
+        ).show(truncate=False)
     elif args.job in ("top-values", "suffix-max"):
         from tallyrank.plans.jobs import suffix_max_job, top_values_job
 

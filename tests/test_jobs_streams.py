@@ -296,3 +296,14 @@ def test_command_line_top_keys(spark, scratch_dir):
     main(["top-keys", "--k", "2", "--input", src, "--output", out,
           "--quarantine", os.path.join(scratch_dir, "bad")])
     assert [r.value for r in spark.read.text(out).collect()] == ["d", "a"]
+
+
+def test_top_keys_job_can_fail_on_malformed_lines(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "in")
+    write_file(src, "p.txt", ["a,1", "b,x"])
+    with pytest.raises(Exception, match="malformed line 1"):
+        jobs.top_keys_job(spark, src, 1, os.path.join(scratch_dir, "out"), on_malformed="fail")
+    assert not os.path.exists(os.path.join(scratch_dir, "out"))
+    write_file(src, "p.txt", ["a,1", "b,2"])
+    ranked = jobs.top_keys_job(spark, src, 1, os.path.join(scratch_dir, "out"), on_malformed="fail")
+    assert [(r.key, r.total) for r in ranked.collect()] == [("b", 2.0)]
