@@ -101,5 +101,6 @@ def epoch_label(ts: Column | str, prefix: str = "head", suffix: str = ".log") ->
 
 
 def path_segment(path: Column | str, index: int, sep: str = "/") -> Column:
-    """Zero-based ``index``-th segment of a ``sep``-separated path."""
-    return F.element_at(F.split(_col(path), sep, -1), index + 1)
+    """Zero-based ``index``-th segment of a ``sep``-separated path; null when
+    the path has fewer segments."""
+    return F.try_element_at(F.split(_col(path), F.lit(sep), -1), F.lit(index + 1))

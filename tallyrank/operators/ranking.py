@@ -142,10 +142,20 @@ def rank_rows(
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
     )
-    joined = placed.join(broadcast_if_small(offsets), on=[*group, "_part"], how="inner")
+    # Group values may be null; they are matched null-safely.
+    keyed = offsets.select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
+        F.col("_part").alias("_opart"),
+        "_first",
+        "_before",
+    )
+    condition = F.col("_part") == F.col("_opart")
+    for i, g in enumerate(group):
+        condition = condition & F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    joined = placed.join(broadcast_if_small(keyed), on=condition, how="inner")
     return joined.withColumn(
         rank_col, (F.col("_mid") - F.col("_first") + F.col("_before") + 1).cast("bigint")
-    ).drop("_part", "_mid", "_first", "_before")
+    ).drop("_part", "_opart", "_mid", "_first", "_before", *[f"_g{i}" for i in range(len(group))])
 
 
 def top_k_by_column(

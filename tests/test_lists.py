@@ -131,3 +131,19 @@ def test_large_k_uses_the_distributed_ranking(spark, monkeypatch):
         for i, v in enumerate(sorted((v for gg, v in rows if gg == g), reverse=True)[:20])
     )
     assert got == want
+
+
+def test_rank_rows_keeps_null_groups(spark):
+    rows = [(None, 3), (None, 1), ("a", 2), ("a", 5), (None, 2)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = sorted(
+        ((r.g or ""), r.rank, r.v) for r in ranking.rank_rows(df, ["g"], [F.asc("v")]).collect()
+    )
+    assert got == [("", 1, 1), ("", 2, 2), ("", 3, 3), ("a", 1, 2), ("a", 2, 5)]
+
+
+def test_path_segment_is_null_past_the_end(spark):
+    from tallyrank.functions.text import path_segment
+
+    df = spark.createDataFrame([("spool/w1/x.log",), ("flat.log",)], "p string")
+    assert [r.s for r in df.select(path_segment("p", 1).alias("s")).collect()] == ["w1", None]
