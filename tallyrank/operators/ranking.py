@@ -218,8 +218,15 @@ def suffix_max(
     later = Window.partitionBy(*group).orderBy(F.desc("_blk")).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    tails = blocks.select(*group, "_blk", F.max("_bm").over(later).alias("_after"))
-    joined = local.join(tails, on=[*group, "_blk"], how="inner")
+    tails = blocks.select(
+        *[F.col(g).alias(f"_t{i}") for i, g in enumerate(group)],
+        F.col("_blk").alias("_tblk"),
+        F.max("_bm").over(later).alias("_after"),
+    )
+    condition = F.col("_blk") == F.col("_tblk")
+    for i, g in enumerate(group):
+        condition = condition & F.col(g).eqNullSafe(F.col(f"_t{i}"))
+    joined = local.join(tails, on=condition, how="inner")
     best = F.when(
         F.col("_after").isNull() | (F.col("_local") >= F.col("_after")), F.col("_local")
     ).otherwise(F.col("_after"))
