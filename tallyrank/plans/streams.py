@@ -94,24 +94,3 @@ kept AS (
 SELECT window_start, value AS key, count(*) AS count
 FROM spool_lines JOIN kept USING (file_name) GROUP BY 1, 2
 """
-
-
-def stream_event_time_counts(
-    lines: DataFrame, out_dir: str, checkpoint_dir: str, lateness: str = "1 hour"
-):
-    """The same counts as a native streaming aggregation: a watermark on
-    ``written_at`` bounds the state, and each hourly window is appended once
-    the watermark passes its end.  Spark moves the watermark between
-    micro-batches, so within one batch it is coarser than per file."""
-    counts = (
-        lines.withWatermark("written_at", lateness)
-        .groupBy(F.window("written_at", "1 hour").alias("w"), F.col("value").alias("key"))
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.col("w.start").alias("window_start"), "key", "count")
-    )
-    writer = (
-        counts.writeStream.outputMode("append").format("parquet")
-        .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
-    )
-    return jobs.run(writer)
-

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.operators import extraction as X
 from tallyrank.operators.keyed_table import merge_delivery, read_keyed_table
-from tallyrank.plans import news
+from tallyrank.plans import news, streams
 from tallyrank.sources.text import read_numbered_lines
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
@@ -32,6 +32,8 @@ CASES = [
     ("province_export_job", news.province_export_job, news.PROVINCE_EXPORT_JOB_SQL),
     ("chunk_file_labels", news.chunk_file_labels, news.CHUNK_FILE_LABELS_SQL),
     ("append_documents", news.append_documents, news.APPEND_DOCUMENTS_SQL),
+    ("province_count_end_to_end", streams.province_count_end_to_end,
+     news.PROVINCE_COUNTS_FROM_DOCS_SQL),
 ]
 
 

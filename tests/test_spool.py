@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyrank.plans import spool
+from tallyrank.plans import spool, streams
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
 CASES = [
@@ -17,6 +17,8 @@ CASES = [
     ("tumbling_written_counts", spool.tumbling_written_counts, spool.TUMBLING_WRITTEN_COUNTS_SQL),
     ("late_lines_by_key", spool.late_lines_by_key, spool.LATE_LINES_BY_KEY_SQL),
     ("writer_daily_volume", spool.writer_daily_volume, spool.WRITER_DAILY_VOLUME_SQL),
+    ("event_time_window_counts", streams.event_time_window_counts,
+     streams.EVENT_TIME_WINDOW_COUNTS_SQL),
 ]
 
 
