@@ -307,3 +307,15 @@ def test_top_keys_job_can_fail_on_malformed_lines(spark, scratch_dir):
     write_file(src, "p.txt", ["a,1", "b,2"])
     ranked = jobs.top_keys_job(spark, src, 1, os.path.join(scratch_dir, "out"), on_malformed="fail")
     assert [(r.key, r.total) for r in ranked.collect()] == [("b", 2.0)]
+
+
+def test_stream_on_a_trigger_stops_at_the_time_limit(spark, scratch_dir):
+    watch = os.path.join(scratch_dir, "watch")
+    write_file(watch, "a.log", ["湖北省", "江苏省", "湖北省"])
+    snap, ckpt = os.path.join(scratch_dir, "snap"), os.path.join(scratch_dir, "ckpt")
+    lines = line_stream(spark, watch, name_col="file_name")
+    query = stream_jobs.province_stream_count_job(
+        lines, snap, ckpt, trigger_seconds=1, timeout_seconds=8, available_now=False, preview_rows=0
+    )
+    assert not query.isActive
+    assert {r.key: r["count"] for r in read_snapshot(spark, snap).collect()} == {"湖北省": 2, "江苏省": 1}
