@@ -5,7 +5,10 @@ recovers each line's zero-based number within its file from the file split it
 was read from: lines of one split are read in order, so a row id that grows
 within a task orders them, and the line counts of earlier splits of the same
 file give the offset.  The split statistics table has one row per split, so
-it is small next to the lines.
+it is small next to the lines.  Large files stay splittable this way; note
+that Hadoop's line reader drops a UTF-8 byte-order mark at the very start of
+a file (folders of small files where that mark matters are read whole by
+``tallyrank.streaming.files.line_stream``).
 """
 
 from __future__ import annotations
