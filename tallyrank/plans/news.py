@@ -186,6 +186,40 @@ SELECT day, province, count, count / sum(count) OVER (PARTITION BY day) AS share
 """
 
 
+def province_share_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC crawl day and province: its share of the day's accepted
+    headlines, its share over the whole collection, and the difference, to
+    spot days where a province is over- or under-reported.
+
+    Both shares come from one per-(day, province) aggregate; the overall
+    side is reduced to one row per province before the join."""
+    acc = X.accepted_provinces(news_docs(spark, base_dir), keep=("crawled_at",))
+    per_day = acc.groupBy(utc_day("crawled_at").alias("day"), "province").agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    day_total = F.sum("count").over(Window.partitionBy("day"))
+    daily = per_day.select("day", "province", "count", (F.col("count") / day_total).alias("day_share"))
+    overall = per_day.groupBy("province").agg(F.sum("count").alias("_all"))
+    grand = overall.select(F.sum("_all")).scalar()
+    overall = overall.select("province", (F.col("_all") / grand).alias("overall_share"))
+    joined = daily.join(overall, on="province")
+    return joined.select(
+        "day", "province", "count", "day_share", "overall_share",
+        (F.col("day_share") - F.col("overall_share")).alias("drift"),
+    )
+
+
+PROVINCE_SHARE_DRIFT_SQL = f"""
+WITH {HEADLINES},
+c AS (SELECT CAST(timezone('UTC', crawled_at) AS DATE) AS day, province, count(*) AS count
+      FROM outcomes WHERE outcome = 'accepted' GROUP BY 1, 2),
+d AS (SELECT day, province, count, count / sum(count) OVER (PARTITION BY day) AS day_share FROM c),
+o AS (SELECT province, sum(count) / (SELECT sum(count) FROM c) AS overall_share FROM c GROUP BY province)
+SELECT d.day, d.province, d.count, d.day_share, o.overall_share, d.day_share - o.overall_share AS drift
+FROM d JOIN o USING (province)
+"""
+
+
 # --------------------------------------------------------- deduplication
 
 def distinct_documents_df(docs: DataFrame) -> DataFrame:

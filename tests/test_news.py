@@ -34,6 +34,7 @@ CASES = [
     ("append_documents", news.append_documents, news.APPEND_DOCUMENTS_SQL),
     ("province_count_end_to_end", streams.province_count_end_to_end,
      news.PROVINCE_COUNTS_FROM_DOCS_SQL),
+    ("province_share_drift", news.province_share_drift, news.PROVINCE_SHARE_DRIFT_SQL),
 ]
 
 
