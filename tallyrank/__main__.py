@@ -43,6 +43,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     stream.add_argument("--timeout-seconds", type=float, default=1000.0)
     stream.add_argument("--available-now", action="store_true")
     stream.add_argument("--files-per-trigger", type=int, default=None)
+    stream.add_argument("--state-partitions", type=int, default=None)
     return parser.parse_args(argv)
 
 
@@ -76,6 +77,7 @@ def main(argv: list[str] | None = None) -> None:
             trigger_seconds=args.trigger_seconds,
             timeout_seconds=args.timeout_seconds,
             available_now=args.available_now,
+            state_partitions=args.state_partitions,
         )
 
 

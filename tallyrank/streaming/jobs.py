@@ -33,11 +33,30 @@ from tallyrank.streaming.sinks import (
 BOM = "\ufeff"  # byte-order mark
 
 
+def start(writer: DataStreamWriter, state_partitions: int | None = None) -> StreamingQuery:
+    """Start ``writer``.  ``state_partitions`` sets the number of partitions
+    of a stateful query's state for its first run (a query keeps that number
+    for its whole life, in its checkpoint); the session's own setting is
+    restored once the query has started."""
+    spark = SparkSession.active()
+    bound_listing_parallelism(spark)
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def run(
     writer: DataStreamWriter,
     trigger_seconds: float | None = None,
     timeout_seconds: float | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``writer`` and wait.
 
@@ -45,14 +64,13 @@ def run(
     starts and stops by itself.  Otherwise it triggers every
     ``trigger_seconds`` and is stopped after ``timeout_seconds`` (it keeps
     running when that is None)."""
-    bound_listing_parallelism(SparkSession.active())
     if available_now:
-        query = writer.trigger(availableNow=True).start()
+        query = start(writer.trigger(availableNow=True), state_partitions)
         query.awaitTermination()
     else:
         if trigger_seconds:
             writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-        query = writer.start()
+        query = start(writer, state_partitions)
         if timeout_seconds is not None:
             query.awaitTermination(timeout_seconds)
             query.stop()
@@ -69,8 +87,7 @@ def run_until_drained(
     """Start ``writer`` on a processing-time trigger and stop it once
     ``idle_triggers`` consecutive triggers found no new input, or after
     ``timeout_seconds``."""
-    bound_listing_parallelism(SparkSession.active())
-    query = writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
+    query = start(writer.trigger(processingTime=f"{trigger_seconds} seconds"))
     deadline = time.monotonic() + timeout_seconds
     idle = 0
     last_batch = -1
@@ -135,11 +152,12 @@ def province_stream_count_job(
     timeout_seconds: float | None = 1000.0,
     available_now: bool = True,
     preview_rows: int = 5,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Count lines arriving in a watched folder and keep the ``key:count``
     snapshot of all totals.  Resumes from ``checkpoint_dir``."""
     writer = count_snapshot_writer(lines, snapshot_dir, checkpoint_dir, preview_rows)
-    return run(writer, trigger_seconds, timeout_seconds, available_now)
+    return run(writer, trigger_seconds, timeout_seconds, available_now, state_partitions)
 
 
 def preview_writer(lines: DataFrame, checkpoint_dir: str, rows: int = 5) -> DataStreamWriter:

@@ -319,3 +319,18 @@ def test_stream_on_a_trigger_stops_at_the_time_limit(spark, scratch_dir):
     )
     assert not query.isActive
     assert {r.key: r["count"] for r in read_snapshot(spark, snap).collect()} == {"湖北省": 2, "江苏省": 1}
+
+
+def test_state_partitions_apply_to_the_query_only(spark, scratch_dir):
+    watch = os.path.join(scratch_dir, "watch")
+    write_file(watch, "a.log", ["x", "y", "x"])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    lines = line_stream(spark, watch, name_col="file_name")
+    query = stream_jobs.province_stream_count_job(
+        lines, os.path.join(scratch_dir, "snap"), os.path.join(scratch_dir, "ck"),
+        preview_rows=0, state_partitions=3,
+    )
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
+    got = {r.key: r["count"] for r in read_snapshot(spark, os.path.join(scratch_dir, "snap")).collect()}
+    assert got == {"x": 2, "y": 1}
