@@ -81,13 +81,16 @@ def run(
 
 
 def run_until_drained(
-    writer: DataStreamWriter, trigger_seconds: float = 1.0, timeout_seconds: float = 600.0,
+    writer: DataStreamWriter,
+    trigger_seconds: float = 1.0,
+    timeout_seconds: float = 600.0,
     idle_triggers: int = 2,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``writer`` on a processing-time trigger and stop it once
     ``idle_triggers`` consecutive triggers found no new input, or after
     ``timeout_seconds``."""
-    query = start(writer.trigger(processingTime=f"{trigger_seconds} seconds"))
+    query = start(writer.trigger(processingTime=f"{trigger_seconds} seconds"), state_partitions)
     deadline = time.monotonic() + timeout_seconds
     idle = 0
     last_batch = -1
@@ -229,6 +232,7 @@ def interval_count_job(
     trigger_seconds: float | None = None,
     timeout_seconds: float | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Per-interval line counts, one output folder per interval
     (``batch_epoch=<seconds>``), each rewritten whole when it changes or a
@@ -240,7 +244,7 @@ def interval_count_job(
         .option("checkpointLocation", f"{checkpoint_dir}/query")
         .foreachBatch(sink)
     )
-    return run(writer, trigger_seconds, timeout_seconds, available_now)
+    return run(writer, trigger_seconds, timeout_seconds, available_now, state_partitions)
 
 
 def interval_count_log_job(
@@ -254,6 +258,7 @@ def interval_count_log_job(
     timeout_seconds: float | None = None,
     available_now: bool = True,
     stop_when_drained: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Per-interval line counts as an append-only log: every micro-batch
     writes the running counts it updated into its own folder, never touching
@@ -268,8 +273,11 @@ def interval_count_log_job(
         .foreachBatch(BatchDirSink(out_dir))
     )
     if stop_when_drained:
-        return run_until_drained(writer, trigger_seconds or 1.0, timeout_seconds or 3600.0)
-    return run(writer, trigger_seconds, timeout_seconds, available_now)
+        return run_until_drained(
+            writer, trigger_seconds or 1.0, timeout_seconds or 3600.0,
+            state_partitions=state_partitions,
+        )
+    return run(writer, trigger_seconds, timeout_seconds, available_now, state_partitions)
 
 
 def read_interval_log(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -307,6 +315,7 @@ def top_keys_job(
     trigger_seconds: float | None = None,
     timeout_seconds: float | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """The ``k`` keys with the highest running counts, rewritten after
     every batch."""
@@ -319,7 +328,7 @@ def top_keys_job(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(sink)
     )
-    return run(writer, trigger_seconds, timeout_seconds, available_now)
+    return run(writer, trigger_seconds, timeout_seconds, available_now, state_partitions)
 
 
 def clean_line(value: str = "value") -> F.Column:
@@ -334,6 +343,7 @@ def normalized_count_job(
     trigger_seconds: float | None = None,
     timeout_seconds: float | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Counts of cleaned lines (byte-order marks and padding removed, blank
     lines dropped) with the number of distinct raw lines behind each.
@@ -353,7 +363,7 @@ def normalized_count_job(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(sink)
     )
-    return run(writer, trigger_seconds, timeout_seconds, available_now)
+    return run(writer, trigger_seconds, timeout_seconds, available_now, state_partitions)
 
 
 def totals_table_job(
@@ -364,6 +374,7 @@ def totals_table_job(
     trigger_seconds: float | None = None,
     timeout_seconds: float | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running counts of every key kept as a Parquet table, rewritten after
     every batch."""
@@ -373,7 +384,7 @@ def totals_table_job(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(sink)
     )
-    return run(writer, trigger_seconds, timeout_seconds, available_now)
+    return run(writer, trigger_seconds, timeout_seconds, available_now, state_partitions)
 
 
 def top_keys_by_sum_job(
@@ -386,6 +397,7 @@ def top_keys_by_sum_job(
     available_now: bool = True,
     trigger_seconds: float | None = None,
     timeout_seconds: float | None = None,
+    state_partitions: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """The top-K-by-sum job run continuously: key,value lines are parsed as
     they arrive; malformed lines go to a quarantine table (file sink,
@@ -409,6 +421,6 @@ def top_keys_by_sum_job(
         .foreachBatch(sink)
     )
     q1 = run(quarantine, trigger_seconds, timeout_seconds, available_now)
-    q2 = run(ranking, trigger_seconds, timeout_seconds, available_now)
+    q2 = run(ranking, trigger_seconds, timeout_seconds, available_now, state_partitions)
     return q1, q2
 
