@@ -58,7 +58,7 @@ def top_k(
     k = check_k(k)
     order_cols = _cols(order)
     if k == 0:
-        return df.limit(0).withColumn(rank_col, F.lit(None).cast("bigint"))
+        return df.where(F.lit(False)).withColumn(rank_col, F.lit(None).cast("bigint"))
     if k > TOP_K_GATHER_MAX:
         return rank_rows(df, [], order_cols, rank_col).where(F.col(rank_col) <= F.lit(k))
     head = df.orderBy(*order_cols).limit(k)
@@ -178,7 +178,7 @@ def top_k_by_column(
     if k_max is None:
         k_max = df.agg(F.max(k_col)).first()[0]
     if k_max is None or k_max <= 0:
-        return df.limit(0).withColumn(rank_col, F.lit(None).cast("bigint"))
+        return df.where(F.lit(False)).withColumn(rank_col, F.lit(None).cast("bigint"))
     if k_max <= GROUP_LIMIT_MAX_K:
         ranked = top_k_per_group(df, group, int(k_max), order, rank_col)
     else:

@@ -110,7 +110,7 @@ class PerFileWatermarkSink:
                 emitted = counts.where(closed)
                 still_open = counts.where(~closed)
             else:
-                emitted = counts.limit(0)
+                emitted = counts.where(F.lit(False))
                 still_open = counts
             (
                 emitted.select(F.timestamp_micros("_start").alias("window_start"), "key", "count")
