@@ -25,7 +25,7 @@ from tallyrank.sources.tables import read_table
 
 #: Sub-groups of the rows of one text.
 SALTS = 256
-#: Digests a shard of the index is sized for (about 4 MB).
+#: Most digests in a shard of the index, on average (about 4 MB).
 SHARD_DIGESTS = 65_536
 #: Bits per digest still to be placed, at each level of the hash.
 LOAD = 1.5
@@ -150,7 +150,8 @@ def text_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
     ).write.parquet(path)
     rows = spark.read.parquet(path).withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(SALTS)))
-    n_shards = rows.count() // SHARD_DIGESTS + 1
+    # At least one shard per shuffle partition, so that small inputs spread too.
+    n_shards = max(rows.count() // SHARD_DIGESTS + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     # The smallest long stands for a null doc_id inside the index.
     none = F.lit(-(2**63)).cast("long")
