@@ -8,9 +8,11 @@ share of matches, corrected for chance collisions, drops the candidates that
 are far below the threshold; the rest are decided on their full sets.
 
 Documents with equal sets are one node.  A bucket never compares all its
-members with each other: first every member meets the bucket's centre, and
-only members that are still in different components afterwards meet each
-other.  So a large group of near copies costs a few comparisons per member,
+members with each other: every member meets the bucket's centre, and what then
+still lies in different components is compared only where a link is possible.
+Two such nodes either share a rare shingle, which few nodes have, or all that
+they share is frequent; then both must consist almost wholly of frequent
+shingles.  So a large group of near copies costs a few comparisons per member,
 and no link that could join two components is left out.
 """
 
@@ -39,11 +41,11 @@ BAND = 4
 BITS = 4
 #: Candidates this far (in hundredths) below the threshold by their packed
 #: minima are dropped; the estimate's standard deviation is under 4.
-MARGIN = 28
-#: Rounds against bucket centres before the remaining pairs are compared, and
-#: how many remaining pairs per bucket row are few enough to stop earlier.
-CENTRE_ROUNDS = 6
-PAIRS_PER_ROW = 4
+MARGIN = 20
+#: Rounds in which members meet the centre of their bucket.
+CENTRE_ROUNDS = 2
+#: Most nodes that have a rare shingle.
+RARE = 16
 
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, MINIMA, dtype=np.uint64) | np.uint64(1)
 _BAND_FACTORS = np.random.default_rng(12).integers(1, 2**63, BAND, dtype=np.uint64) | np.uint64(1)
@@ -110,63 +112,87 @@ def _sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"id": frame["doc_id"], "shingles": sets})
 
 
-def _confirmed(spark: SparkSession, pairs: DataFrame, signed: DataFrame, sets: DataFrame) -> DataFrame:
+def _reaches(common: Column, both: Column) -> Column:
+    """Whether sets with ``common`` shared shingles and ``both`` in their two
+    sizes together are similar enough."""
+    return 100 * common >= THRESHOLD * (both - common)
+
+
+def _confirmed(spark: SparkSession, pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b, la, lb) whose full sets reach the threshold, as links
     between their labels."""
-    bits_a = signed.select(F.col("id").alias("a"), F.col("bits").alias("bits_a"))
-    bits_b = signed.select(F.col("id").alias("b"), F.col("bits").alias("bits_b"))
-    near = pairs.join(bits_a, "a").join(bits_b, "b")
-    near = near.filter(estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= (THRESHOLD - MARGIN) / 100)
-    near = stored(spark, near.select("a", "b", "la", "lb"), "near-pairs")
+    bits_a = nodes.select(F.col("id").alias("a"), F.col("bits").alias("bits_a"))
+    bits_b = nodes.select(F.col("id").alias("b"), F.col("bits").alias("bits_b"))
+    similar = estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= (THRESHOLD - MARGIN) / 100
+    near = pairs.join(bits_a, "a").join(bits_b, "b").filter(similar).select("a", "b", "la", "lb")
+    near = stored(spark, near, "near-pairs")
     set_a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     set_b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     counted = near.join(set_a, "a").join(set_b, "b").select(
         "la", "lb", common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("both")
     )
-    linked = counted.filter(100 * F.col("common") >= THRESHOLD * (F.col("both") - F.col("common")))
+    linked = counted.filter(_reaches(F.col("common"), F.col("both")))
     return linked.select(F.col("la").alias("a"), F.col("lb").alias("b")).distinct()
 
 
-def _link_buckets(spark: SparkSession, members: DataFrame, signed: DataFrame, sets: DataFrame) -> DataFrame:
+def _divided(spark: SparkSession, rows: DataFrame, turn: int) -> DataFrame:
+    """The rows (bucket, id, label) of buckets with several labels, with the
+    bucket's centre of this turn as ``b, lb``."""
+    order = F.struct(F.xxhash64(F.lit(turn), "id").alias("h"), "id", "label")
+    buckets = rows.groupBy("bucket").agg(
+        F.min(order).alias("centre"), F.min("label").alias("lo"), F.max("label").alias("hi")
+    )
+    buckets = buckets.filter("lo < hi").select(
+        "bucket", F.col("centre.id").alias("b"), F.col("centre.label").alias("lb")
+    )
+    return stored(spark, rows.select("bucket", "id", "label").join(buckets, "bucket"), "divided")
+
+
+def _other_pairs(spark: SparkSession, rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of nodes in different components that may be linked."""
+    left = rows.select("id", "label").distinct()
+    owned = sets.join(left, "id").select("id", "label", F.explode("shingles").alias("s"))
+    few = owned.groupBy("s").agg(F.count("*").alias("owners")).filter(F.col("owners") <= RARE)
+    rare = stored(spark, owned.join(few, "s"), "rare")
+    a = rare.filter("owners > 1").select("s", F.col("id").alias("a"), F.col("label").alias("la"))
+    b = rare.filter("owners > 1").select("s", F.col("id").alias("b"), F.col("label").alias("lb"))
+    sharing = a.join(b, "s").filter("la < lb").select("a", "b", "la", "lb")
+
+    # Without a rare shingle in common, a pair shares at most the frequent
+    # shingles of the poorer node.
+    n_rare = rare.groupBy("id").agg(F.count("*").alias("rare"))
+    sized = sets.select("id", F.size("shingles").alias("n")).join(n_rare, "id", "left")
+    sized = sized.select("id", "n", (F.col("n") - F.coalesce("rare", F.lit(0))).alias("frequent"))
+    sized = sized.filter(_reaches(F.col("frequent"), F.col("n") + F.col("frequent")))
+    placed = rows.select("bucket", "id", "label").join(sized, "id")
+    a = placed.select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("id", "label", "n", "frequent")))
+    b = placed.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("id", "label", "n", "frequent")))
+    frequent = a.join(b, "bucket").filter(
+        (F.col("label_a") < F.col("label_b"))
+        & _reaches(F.least("frequent_a", "frequent_b"), F.col("n_a") + F.col("n_b"))
+    )
+    return sharing.union(frequent.select("id_a", "id_b", "label_a", "label_b"))
+
+
+def _link_buckets(spark: SparkSession, members: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """``id, label`` of all members of buckets (bucket, id), label being the
     least id of the component."""
-    rows = members.select("bucket", "id", F.col("id").alias("label"))
+    rows = members.withColumn("label", F.col("id"))
     labels = members.select("id", F.col("id").alias("label")).distinct()
     for turn in range(CENTRE_ROUNDS + 1):
-        # Buckets whose members are not yet in one component.
-        parts = rows.groupBy("bucket", "label").agg(
-            F.count("*").alias("n"), F.min(F.struct(F.xxhash64(F.lit(turn), "id").alias("h"), "id")).alias("first")
-        )
-        parts = parts.groupBy("bucket").agg(
-            F.min(F.struct("first", "label")).alias("centre"), F.count("*").alias("labels"),
-            F.sum("n").alias("size"), F.sum(F.col("n") * F.col("n")).alias("squares"),
-        )
-        divided = parts.filter("labels > 1").select(
-            "bucket", F.col("centre.first.id").alias("b"), F.col("centre.label").alias("lb"),
-            ((F.col("size") * F.col("size") - F.col("squares")) / 2).alias("pairs"),
-        )
-        rows = stored(spark, rows.join(divided, "bucket"), "divided")
-        size = rows.agg(F.count("*").alias("n")).first()["n"]
-        if not size:
+        rows = _divided(spark, rows, turn)
+        if rows.isEmpty():
             break
-        left = rows.select("bucket", "pairs").distinct().agg(F.sum("pairs")).first()[0]
-        last = turn == CENTRE_ROUNDS or (turn > 0 and left <= PAIRS_PER_ROW * size)
-        if last:
-            others = rows.select("bucket", F.col("id").alias("b"), F.col("label").alias("lb"))
-            pairs = rows.select("bucket", F.col("id").alias("a"), F.col("label").alias("la")).join(others, "bucket")
-            pairs = pairs.filter("la < lb")
+        if turn < CENTRE_ROUNDS:
+            pairs = rows.select(F.col("id").alias("a"), "b", F.col("label").alias("la"), "lb").filter("la != lb")
         else:
-            pairs = rows.select(F.col("id").alias("a"), F.col("label").alias("la"), "b", "lb").filter("la != lb")
-        links = _confirmed(spark, pairs.select("a", "b", "la", "lb").distinct(), signed, sets)
+            pairs = _other_pairs(spark, rows, sets)
+        links = _confirmed(spark, pairs.distinct(), nodes, sets)
         roots = component_roots(spark, links).select(F.col("node").alias("label"), "root")
-        rows, labels = (
-            df.join(roots, "label", "left").select(*kept, F.coalesce("root", "label").alias("label"))
-            for df, kept in ((rows, ("bucket", "id")), (labels, ("id",)))
-        )
-        labels = stored(spark, labels, "labels")
-        if last:
-            break
+        label = F.coalesce("root", "label").alias("label")
+        rows = rows.join(roots, "label", "left").select("bucket", "id", label)
+        labels = stored(spark, labels.join(roots, "label", "left").select("id", label), "labels")
     return labels
 
 
