@@ -155,24 +155,30 @@ def _other_pairs(spark: SparkSession, rows: DataFrame, sets: DataFrame) -> DataF
     owned = sets.join(left, "id").select("id", "label", F.explode("shingles").alias("s"))
     few = owned.groupBy("s").agg(F.count("*").alias("owners")).filter(F.col("owners") <= RARE)
     rare = stored(spark, owned.join(few, "s"), "rare")
-    a = rare.filter("owners > 1").select("s", F.col("id").alias("a"), F.col("label").alias("la"))
-    b = rare.filter("owners > 1").select("s", F.col("id").alias("b"), F.col("label").alias("lb"))
-    sharing = a.join(b, "s").filter("la < lb").select("a", "b", "la", "lb")
-
-    # Without a rare shingle in common, a pair shares at most the frequent
-    # shingles of the poorer node.
     n_rare = rare.groupBy("id").agg(F.count("*").alias("rare"))
     sized = sets.select("id", F.size("shingles").alias("n")).join(n_rare, "id", "left")
     sized = sized.select("id", "n", (F.col("n") - F.coalesce("rare", F.lit(0))).alias("frequent"))
-    sized = sized.filter(_reaches(F.col("frequent"), F.col("n") + F.col("frequent")))
-    placed = rows.select("bucket", "id", "label").join(sized, "id")
-    a = placed.select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("id", "label", "n", "frequent")))
-    b = placed.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("id", "label", "n", "frequent")))
-    frequent = a.join(b, "bucket").filter(
-        (F.col("label_a") < F.col("label_b"))
-        & _reaches(F.least("frequent_a", "frequent_b"), F.col("n_a") + F.col("n_b"))
+    sized = stored(spark, sized, "set-sizes")
+
+    def sides(df: DataFrame, key: str) -> list[DataFrame]:
+        columns = ("id", "label", "n", "frequent")
+        return [df.select(key, *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in "ab"]
+
+    # A pair shares its common rare shingles and at most the frequent ones of
+    # the poorer node.
+    frequent = F.least("frequent_a", "frequent_b")
+    both = F.col("n_a") + F.col("n_b")
+    a, b = sides(rare.filter("owners > 1").select("s", "id", "label").join(sized, "id"), "s")
+    sharing = a.join(b, "s").filter("label_a < label_b").groupBy(*a.columns[1:], *b.columns[1:]).agg(
+        F.count("*").alias("rare")
     )
-    return sharing.union(frequent.select("id_a", "id_b", "label_a", "label_b"))
+    sharing = sharing.filter(_reaches(F.col("rare") + frequent, both))
+    rich = sized.filter(_reaches(F.col("frequent"), F.col("n") + F.col("frequent")))
+    a, b = sides(rows.select("bucket", "id", "label").join(rich, "id"), "bucket")
+    others = a.join(b, "bucket").filter((F.col("label_a") < F.col("label_b")) & _reaches(frequent, both))
+    return sharing.select("id_a", "id_b", "label_a", "label_b").union(
+        others.select("id_a", "id_b", "label_a", "label_b")
+    ).toDF("a", "b", "la", "lb")
 
 
 def _link_buckets(spark: SparkSession, members: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
