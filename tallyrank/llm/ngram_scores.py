@@ -10,6 +10,7 @@ itself.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,7 +50,7 @@ def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(
                 {
                     "ids": [part["doc_id"].tolist()], "n_words": [n_words.tolist()], "known": [known.tobytes()],
-                    "codes": [codes.astype(small).tobytes()], "width": [np.dtype(small).itemsize],
+                    "codes": [zlib.compress(codes.astype(small), 1)], "width": [np.dtype(small).itemsize],
                 }
             )
 
@@ -57,7 +58,7 @@ def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _ngrams(row) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order, the hash of the n-gram that starts at each word, and
     which words start one within their document."""
-    codes = np.frombuffer(row.codes, np.uint16 if row.width == 2 else np.uint32)
+    codes = np.frombuffer(zlib.decompress(row.codes), np.uint16 if row.width == 2 else np.uint32)
     words = np.frombuffer(row.known, np.uint64)[codes]
     n_words = np.asarray(row.n_words, np.int64)
     left = np.repeat(np.cumsum(n_words), n_words) - np.arange(len(words))
@@ -79,12 +80,12 @@ def _asked(row, n_parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _add_up(group: pd.DataFrame) -> pd.DataFrame:
     keys = np.concatenate([np.frombuffer(k, np.uint64) for k in group["keys"]])
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in group["counts"]])
+    counts = np.concatenate([np.frombuffer(zlib.decompress(c), np.uint32) for c in group["counts"]])
     _, where = np.unique(keys, return_inverse=True)
     totals = np.bincount(where, weights=counts)[where].astype(np.int64)
     ends = np.cumsum([len(k) // 8 for k in group["keys"]])[:-1]
     return pd.DataFrame(
-        {"block": group["block"], "part": group["part"], "totals": [t.tobytes() for t in np.split(totals, ends)]}
+        {"block": group["block"], "part": group["part"], "totals": [zlib.compress(t, 1) for t in np.split(totals, ends)]}
     )
 
 
@@ -135,14 +136,14 @@ def ngram_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
                     {
                         "block": row.block, "part": np.arange(n_parts),
                         "keys": [k.tobytes() for k in np.split(keys, ends[:-1])],
-                        "counts": [c.astype(np.uint32).tobytes() for c in np.split(counts, ends[:-1])],
+                        "counts": [zlib.compress(c.astype(np.uint32), 1) for c in np.split(counts, ends[:-1])],
                     }
                 )
 
     def score(asked: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = next(asked.itertuples(index=False))
         keys, _, _ = _asked(row, n_parts)
-        totals = b"".join(answers.sort_values("part")["totals"])
+        totals = b"".join(map(zlib.decompress, answers.sort_values("part")["totals"]))
         scores = score_block(row, keys, np.frombuffer(totals, np.int64), n_corpus)
         return pd.DataFrame({"doc_id": row.ids, "n_words": row.n_words, "log_score": scores})
 

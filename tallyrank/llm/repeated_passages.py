@@ -33,7 +33,7 @@ from tallyrank.sources.tables import read_table
 #: Bytes in a repeated string.
 LENGTH = 400
 #: Positions among which the anchor of a string is chosen (a power of two).
-ANCHORS = 256
+ANCHORS = 128
 #: Bytes after an anchor that every string with this anchor holds.
 TAIL = LENGTH - ANCHORS + 1
 #: Bytes of text hashed together.
