@@ -43,6 +43,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     stream.add_argument("--timeout-seconds", type=float, default=1000.0)
     stream.add_argument("--available-now", action="store_true")
     stream.add_argument("--files-per-trigger", type=int, default=None)
+    stream.add_argument("--max-file-age", default=None, help="skip files this much older than the newest, e.g. 7d")
     stream.add_argument("--state-partitions", type=int, default=None)
     return parser.parse_args(argv)
 
@@ -70,7 +71,8 @@ def main(argv: list[str] | None = None) -> None:
         from tallyrank.streaming.jobs import province_stream_count_job
 
         lines = line_stream(
-            spark, args.watch, max_files_per_trigger=args.files_per_trigger, name_col="file_name"
+            spark, args.watch, max_files_per_trigger=args.files_per_trigger, name_col="file_name",
+            max_file_age=args.max_file_age,
         )
         province_stream_count_job(
             lines, args.snapshot, args.checkpoint,

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyrank.operators.joins import broadcast_if_small
+from tallyrank.session import work_dir
 
 
 def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
@@ -31,7 +32,8 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFr
 
 def read_numbered_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """Every line under ``path`` with ``file_path``, zero-based ``line_no``
-    within its file, and ``value``."""
+    within its file, and ``value``.  The text is read once, when this is
+    called."""
     reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
@@ -41,6 +43,9 @@ def read_numbered_lines(spark: SparkSession, path: str, recursive: bool = True)
         F.monotonically_increasing_id().alias("_mid"),
         "value",
     )
+    copy = work_dir(spark, "numbered-lines")
+    raw.write.parquet(copy)
+    raw = spark.read.parquet(copy)
     stats = raw.groupBy("file_path", "_block").agg(
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
     )

@@ -21,15 +21,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Age up to which files are read: a hundred years, so that none is skipped.
+MAX_FILE_AGE = "36500d"
+
+
 def line_stream(
     spark: SparkSession,
     folder: str,
     partition_cols: Sequence[str] = (),
     max_files_per_trigger: int | None = None,
     recursive: bool = False,
-    max_file_age: str | None = None,
+    max_file_age: str = MAX_FILE_AGE,
     whole_files: bool = True,
     name_col: str | None = None,
+    time_col: str | None = None,
 ) -> DataFrame:
     """A streaming DataFrame of ``value`` (one row per line, exactly as
     stored), the folder's partition columns, ``file_path`` and, when files
@@ -41,10 +46,11 @@ def line_stream(
     ``name_col`` adds each file's path relative to ``folder`` (files are
     then looked up recursively), so files keep their own names as keys.
     ``max_file_age`` is how far a file's modification time may lie before
-    the newest one and still be read (Spark's default, seven days, unless
-    given).  It also bounds the source's memory of files already seen, so a
-    long value suits replaying a historical folder, not an endless stream;
-    there, archive processed files (``cleanSource``) instead.
+    the newest one and still be read; by default no file is too old.  It also
+    bounds the source's memory of files already seen, so an endless stream
+    should archive processed files (``cleanSource``) or set a shorter age.
+    ``time_col`` adds each file's modification time, which is its arrival time
+    where files are moved into the folder as they are finished.
     """
     pcols = [f"`{c}` string" for c in partition_cols]
     if whole_files:
@@ -54,24 +60,26 @@ def line_stream(
         reader = spark.readStream.schema(schema).format("binaryFile")
     else:
         reader = spark.readStream.schema(", ".join(["value string", *pcols])).format("text")
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
+    reader = reader.option("maxFileAge", max_file_age or MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if recursive or name_col:
         reader = reader.option("recursiveFileLookup", "true")
     names = [relative_path(F.col("file_path"), folder).alias(name_col)] if name_col else []
     if not whole_files:
+        times = [F.col("_metadata.file_modification_time").alias(time_col)] if time_col else []
         rows = reader.load(folder).select(
-            "value", *partition_cols, F.col("_metadata.file_path").alias("file_path")
+            "value", *partition_cols, F.col("_metadata.file_path").alias("file_path"), *times
         )
         return rows.select("*", *names)
     files = reader.load(folder)
+    times = [F.col("modificationTime").alias(time_col)] if time_col else []
     rows = files.select(
         *partition_cols,
+        *times,
         F.col("path").alias("file_path"),
         F.posexplode(split_lines(F.decode("content", "UTF-8"))).alias("line_no", "value"),
-    ).select("value", *partition_cols, "file_path", F.col("line_no").cast("bigint"))
+    ).select("value", *partition_cols, "file_path", F.col("line_no").cast("bigint"), *([time_col] if time_col else []))
     return rows.select("*", *names)
 
 

@@ -334,3 +334,41 @@ def test_state_partitions_apply_to_the_query_only(spark, scratch_dir):
     assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
     got = {r.key: r["count"] for r in read_snapshot(spark, os.path.join(scratch_dir, "snap")).collect()}
     assert got == {"x": 2, "y": 1}
+
+
+def test_numbered_lines_do_not_depend_on_later_split_sizes(spark, scratch_dir):
+    from tallyrank.sources.text import read_numbered_lines
+
+    folder = os.path.join(scratch_dir, "text")
+    spark.range(20_000).selectExpr("cast(id as string) AS value").coalesce(1).write.text(folder)
+    settings = {"spark.sql.files.openCostInBytes": "1k", "spark.sql.files.minPartitionNum": "3"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        lines = read_numbered_lines(spark, folder)
+        spark.conf.set("spark.sql.files.minPartitionNum", "7")
+        assert lines.count() == 20_000
+        assert lines.filter("line_no != cast(value as bigint)").count() == 0
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_old_files_are_counted(spark, scratch_dir):
+    import time
+
+    from tallyrank.streaming.files import line_stream
+
+    folder = os.path.join(scratch_dir, "watched")
+    os.makedirs(folder)
+    for name, age_days in (("new.log", 0), ("old.log", 30)):
+        path = os.path.join(folder, name)
+        with open(path, "w") as f:
+            f.write("x\n")
+        then = time.time() - age_days * 86_400
+        os.utime(path, (then, then))
+    lines = line_stream(spark, folder, time_col="arrived_at")
+    query = lines.writeStream.format("memory").queryName("old_files").trigger(availableNow=True).start()
+    query.awaitTermination(60)
+    assert spark.table("old_files").where("arrived_at IS NOT NULL").count() == 2
