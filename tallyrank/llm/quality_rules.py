@@ -8,6 +8,7 @@ shuffle, whatever its size.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -156,5 +157,10 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def passing_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that pass every rule, with their own columns."""
-    verdict = quality_columns(docs.select(F.struct("*").alias("doc_id"), "text"))
-    return verdict.filter("kept").select("doc_id.*")
+
+    # One expression: as a column, the measures would be worked out anew for
+    # every rule once the filter is pushed down.
+    def passes_all(m: Column) -> Column:
+        return reduce(Column.__and__, (_passes(rule, m) for rule in RULES))
+
+    return docs.filter(let(measures(whole_text()), passes_all))
