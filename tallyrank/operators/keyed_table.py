@@ -3,8 +3,8 @@
 Each merge appends the delivery, deduplicated by key, as its own immutable
 folder ``<target>/_delivery=<id>``; delivery ids sort in merge order.  The
 table's content is, per key, the row of the latest delivery holding it: a
-matching key is updated, a new key inserted, and replaying a delivery leaves
-the content unchanged.  A merge writes only its own delivery (no rewrite of
+matching key is updated and a new key inserted.  A delivery replayed under its
+own id is already there and changes nothing, however many came after it.  A merge writes only its own delivery (no rewrite of
 earlier data), and Spark's commit protocol makes a delivery's files visible
 only when its write completes, so a run stopped midway leaves the table as it
 was before that merge.
@@ -17,6 +17,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrank.sources.tables import read_parquet_or_none
+
 DELIVERY_COL = "_delivery"
 
 
@@ -28,10 +30,12 @@ def new_delivery_id() -> str:
 def merge_delivery(
     df: DataFrame, target: str, key: str, delivery_id: str | None = None
 ) -> str:
-    """Merge ``df`` into the keyed table at ``target``; returns the id."""
+    """Merge ``df`` into the keyed table at ``target``; returns the id.  To
+    make a replay safe, name the delivery by ``delivery_id``."""
     delivery_id = delivery_id or new_delivery_id()
     path = f"{target.rstrip('/')}/{DELIVERY_COL}={delivery_id}"
-    df.dropDuplicates([key]).write.mode("errorifexists").parquet(path)
+    if read_parquet_or_none(df.sparkSession, path) is None:
+        df.dropDuplicates([key]).write.mode("append").parquet(path)
     return delivery_id
 
 

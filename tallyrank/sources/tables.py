@@ -7,6 +7,7 @@ columns a plan uses and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,3 +18,18 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Lazily read table ``name`` from ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is at its path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``; None where nothing has been written."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return None

@@ -17,6 +17,9 @@ file, inside and across micro-batches:
 * a window is emitted to ``out_dir/batch_id=<n>`` in the batch that closes
   it, and dropped from the state.
 
+A stream has no rows of empty files, yet these move the watermark too; they are
+taken from a listing of the folder (``arrivals``).
+
 ``read_window_counts`` gives the emitted windows plus those still open.
 """
 
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrank.streaming.derived import running_max_before
-from tallyrank.streaming.sinks import read_parquet_or_none
+from tallyrank.sources.tables import read_parquet_or_none
 
 HOUR_MICROS = 3_600_000_000
 
@@ -45,33 +48,50 @@ class PerFileWatermarkSink:
         state_dir: str,
         lateness_micros: int = HOUR_MICROS,
         window_micros: int = HOUR_MICROS,
+        arrivals: DataFrame | None = None,
     ):
         self.out_dir = out_dir
         self.state_dir = state_dir
         self.lateness = int(lateness_micros)
         self.window = int(window_micros)
+        self.arrivals = arrivals
 
     def _state(self, spark: SparkSession, batch_id: int):
         if batch_id < 0:
-            return None, None
+            return None, None, None
         meta = read_parquet_or_none(spark, f"{self.state_dir}/meta/batch_id={batch_id}")
         if meta is None:
             return self._state(spark, batch_id - 1)
-        seen = meta.first()["seen"]
+        last = meta.first()
         open_ = read_parquet_or_none(spark, f"{self.state_dir}/open/batch_id={batch_id}")
-        return seen, open_
+        return last["seen"], last["arrived"], open_
+
+    def _with_empty_files(self, files: DataFrame, since: int | None) -> DataFrame:
+        """``files`` and the listed ones without lines that arrived between the
+        last file of the batch before (``since``) and the last of this one."""
+        place = F.struct("arrived_at", "file_name")
+        newest = files.agg(F.max(place).alias("newest"))
+        listed = self.arrivals.select("file_name", F.unix_micros("written_at").alias("_w"), F.unix_micros("arrived_at").alias("arrived_at"))
+        if since is not None:
+            listed = listed.where(F.col("arrived_at") >= since)
+        listed = listed.join(F.broadcast(newest), place <= F.col("newest")).drop("newest")
+        return files.unionByName(listed.join(files.select("file_name"), "file_name", "left_anti"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen, open_prev = self._state(spark, batch_id - 1)
+        seen, arrived, open_prev = self._state(spark, batch_id - 1)
         batch = batch.select(
             "file_name", "value",
-            F.unix_micros("written_at").alias("_w"), "arrived_at",
+            F.unix_micros("written_at").alias("_w"),
+            F.unix_micros("arrived_at").alias("arrived_at"),
         ).persist()
         try:
             file_rows = batch.groupBy("file_name").agg(
                 F.first("_w").alias("_w"), F.first("arrived_at").alias("arrived_at")
-            ).persist()
+            )
+            if self.arrivals is not None:
+                file_rows = self._with_empty_files(file_rows, arrived)
+            file_rows = file_rows.persist()
             order = [F.asc("arrived_at"), F.asc("file_name")]
             if file_rows.count() <= WINDOW_FILES_MAX:
                 earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -100,7 +120,8 @@ class PerFileWatermarkSink:
                     .groupBy("_start", "key")
                     .agg(F.sum("count").cast("bigint").alias("count"))
                 )
-            batch_max = files.agg(F.max("_w")).first()[0]
+            batch_max, newest = file_rows.agg(F.max("_w"), F.max("arrived_at")).first()
+            arrived = max((v for v in (arrived, newest) if v is not None), default=None)
             new_seen = max(v for v in (seen, batch_max) if v is not None) if (
                 seen is not None or batch_max is not None
             ) else None
@@ -118,7 +139,7 @@ class PerFileWatermarkSink:
                 .parquet(f"{self.out_dir}/batch_id={batch_id}")
             )
             still_open.write.mode("overwrite").parquet(f"{self.state_dir}/open/batch_id={batch_id}")
-            spark.createDataFrame([(new_seen,)], "seen bigint").write.mode("overwrite").parquet(
+            spark.createDataFrame([(new_seen, arrived)], "seen bigint, arrived bigint").write.mode("overwrite").parquet(
                 f"{self.state_dir}/meta/batch_id={batch_id}"
             )
             counts.unpersist()
@@ -137,12 +158,14 @@ def event_time_count_job(
     trigger_seconds: float | None = None,
     timeout_seconds: float | None = None,
     available_now: bool = True,
+    arrivals: DataFrame | None = None,
 ) -> StreamingQuery:
     """Run the per-file watermark counts over ``lines`` (a stream with
-    ``file_name``, ``value``, ``written_at``, ``arrived_at``)."""
+    ``file_name``, ``value``, ``written_at``, ``arrived_at``).  ``arrivals``
+    lists all files with their times, those without lines included."""
     from tallyrank.streaming.jobs import run
 
-    sink = PerFileWatermarkSink(out_dir, state_dir, lateness_micros)
+    sink = PerFileWatermarkSink(out_dir, state_dir, lateness_micros, arrivals=arrivals)
     writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
     return run(writer, trigger_seconds, timeout_seconds, available_now)
 
@@ -153,7 +176,8 @@ def read_window_counts(spark: SparkSession, out_dir: str, state_dir: str) -> Dat
     opened = read_parquet_or_none(spark, f"{state_dir}/open")
     if opened is None:
         return emitted
-    last = opened.agg(F.max("batch_id")).first()[0]
+    # The latest state may hold no open window, so its number is in the metadata.
+    last = spark.read.parquet(f"{state_dir}/meta").agg(F.max("batch_id")).first()[0]
     current = opened.where(F.col("batch_id") == last).select(
         F.timestamp_micros("_start").alias("window_start"), "key", "count"
     )

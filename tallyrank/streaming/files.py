@@ -59,7 +59,7 @@ def line_stream(
         )
         reader = spark.readStream.schema(schema).format("binaryFile")
     else:
-        reader = spark.readStream.schema(", ".join(["value string", *pcols])).format("text")
+        reader = spark.readStream.schema(", ".join(["value string", *pcols])).format("text").option("lineSep", "\n")
     reader = reader.option("maxFileAge", max_file_age or MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

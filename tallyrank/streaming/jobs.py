@@ -25,7 +25,7 @@ from tallyrank.operators.parse import parse_key_value
 from tallyrank.operators.ranking import top_k
 from tallyrank.streaming.sinks import (
     BatchDirSink,
-    PartitionUpsertSink,
+    PartitionedBatchSink,
     SnapshotSink,
     TableSink,
 )
@@ -203,15 +203,11 @@ def stream_preview_job(
 
 # ---------------------------------------------------- arrival-interval counts
 
-def interval_counts(
-    lines: DataFrame, time_col: str, interval: str, lateness: str = "1 minute"
-) -> DataFrame:
-    """Streaming counts per (interval of ``time_col``, key).  Intervals are
-    aligned to the epoch.  The watermark lets state of an interval go once
-    later files have moved time past it by ``lateness``."""
+def interval_counts(batch: DataFrame, time_col: str, interval: str) -> DataFrame:
+    """The lines of one micro-batch counted per (interval of ``time_col``,
+    key).  Intervals are aligned to the epoch."""
     return (
-        lines.withWatermark(time_col, lateness)
-        .groupBy(F.window(time_col, interval).alias("w"), F.col("value").alias("key"))
+        batch.groupBy(F.window(time_col, interval).alias("w"), F.col("value").alias("key"))
         .agg(F.count(F.lit(1)).alias("count"))
         .select(
             F.col("w.start").alias("batch_start"),
@@ -228,23 +224,18 @@ def interval_count_job(
     interval: str,
     out_dir: str,
     checkpoint_dir: str,
-    lateness: str = "1 minute",
     trigger_seconds: float | None = None,
     timeout_seconds: float | None = None,
     available_now: bool = True,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Per-interval line counts, one output folder per interval
-    (``batch_epoch=<seconds>``), each rewritten whole when it changes or a
-    batch is replayed.  Intervals of empty files only get no folder."""
-    counts = interval_counts(lines, time_col, interval, lateness)
-    sink = PartitionUpsertSink(out_dir, "batch_epoch", ["key"], f"{checkpoint_dir}/staging")
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint_dir}/query")
-        .foreachBatch(sink)
-    )
-    return run(writer, trigger_seconds, timeout_seconds, available_now, state_partitions)
+    (``batch_epoch=<seconds>``), read back by ``read_interval_counts``.
+
+    Each micro-batch adds its own counts, so files may arrive in any order
+    and however late.  Intervals of empty files only get no folder."""
+    sink = PartitionedBatchSink(out_dir, "batch_epoch", lambda b: interval_counts(b, time_col, interval))
+    writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
+    return run(writer, trigger_seconds, timeout_seconds, available_now)
 
 
 def interval_count_log_job(
@@ -253,37 +244,27 @@ def interval_count_log_job(
     interval: str,
     out_dir: str,
     checkpoint_dir: str,
-    lateness: str = "1 minute",
     trigger_seconds: float | None = None,
     timeout_seconds: float | None = None,
     available_now: bool = True,
     stop_when_drained: bool = False,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Per-interval line counts as an append-only log: every micro-batch
-    writes the running counts it updated into its own folder, never touching
-    earlier output.  A (interval, key) count only grows, so the largest
-    logged value is the final one (``read_interval_log``).  With
-    ``stop_when_drained`` the query triggers every ``trigger_seconds`` and
-    stops once triggers find nothing new (or at ``timeout_seconds``)."""
-    counts = interval_counts(lines, time_col, interval, lateness)
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(BatchDirSink(out_dir))
-    )
+    """The same counts as a log with one folder per micro-batch, for intervals
+    too short to have a folder each.  With ``stop_when_drained`` the query
+    triggers every ``trigger_seconds`` and stops once triggers find nothing
+    new (or at ``timeout_seconds``)."""
+    sink = BatchDirSink(out_dir, lambda b: interval_counts(b, time_col, interval))
+    writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
     if stop_when_drained:
-        return run_until_drained(
-            writer, trigger_seconds or 1.0, timeout_seconds or 3600.0,
-            state_partitions=state_partitions,
-        )
-    return run(writer, trigger_seconds, timeout_seconds, available_now, state_partitions)
+        return run_until_drained(writer, trigger_seconds or 1.0, timeout_seconds or 3600.0)
+    return run(writer, trigger_seconds, timeout_seconds, available_now)
 
 
-def read_interval_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final per-interval counts from an interval count log."""
-    log = spark.read.parquet(out_dir)
-    return log.groupBy("batch_start", "key").agg(F.max("count").alias("count"))
+def read_interval_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Counts per interval and key, summed over the micro-batches that wrote
+    them: batch_start, key, count."""
+    written = spark.read.parquet(out_dir)
+    return written.groupBy("batch_start", "key").agg(F.sum("count").alias("count"))
 
 
 def per_file_count_job(
@@ -402,7 +383,7 @@ def top_keys_by_sum_job(
     """The top-K-by-sum job run continuously: key,value lines are parsed as
     they arrive; malformed lines go to a quarantine table (file sink,
     exactly once) and valid ones into running exact totals, from which the
-    top ``k`` is rewritten after every batch."""
+    top ``k`` is rewritten after every batch.  Both streams run side by side."""
     parsed = parse_key_value(lines.withColumnRenamed("value", "line"), "line")
     bad = parsed.where(F.col("reason").isNotNull()).select(*extra_cols, "line", "reason")
     quarantine = (
@@ -420,7 +401,17 @@ def top_keys_by_sum_job(
         .option("checkpointLocation", f"{checkpoint_dir}/totals")
         .foreachBatch(sink)
     )
-    q1 = run(quarantine, trigger_seconds, timeout_seconds, available_now)
+    if available_now:
+        quarantine = quarantine.trigger(availableNow=True)
+    elif trigger_seconds:
+        quarantine = quarantine.trigger(processingTime=f"{trigger_seconds} seconds")
+    q1 = start(quarantine)
     q2 = run(ranking, trigger_seconds, timeout_seconds, available_now, state_partitions)
+    if available_now:
+        q1.awaitTermination()
+    elif timeout_seconds is not None:
+        q1.stop()
+    if q1.exception() is not None:
+        raise q1.exception()
     return q1, q2
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrank.functions.text import key_count_line
-from tallyrank.streaming.sinks import read_parquet_or_none
+from tallyrank.sources.tables import read_parquet_or_none
 
 TOTALS = "totals"
 PENDING = "pending"

@@ -142,7 +142,9 @@ def test_stream_snapshot_batches_empty_file_and_restart(spark, scratch_dir):
     touch("f1.log", [], 1_001)
     touch("f2.log", ["江苏省", "广东省"], 1_002)
     assert run_once() == {"湖北省": 2, "江苏省": 2, "广东省": 1}
-    snapshot_lines = [r.value for r in spark.read.text(snap).collect()]
+    parts = spark.read.text(snap).select("_metadata.file_name", "value").collect()
+    snapshot_lines = [r.value for r in sorted(parts, key=lambda r: r.file_name)]
+    assert len(snapshot_lines) == 3
     assert snapshot_lines == sorted(snapshot_lines)
     touch("f3.log", ["湖北省"], 1_003)
     assert run_once() == {"湖北省": 3, "江苏省": 2, "广东省": 1}
@@ -189,7 +191,7 @@ def test_interval_folders_merge_across_micro_batches(spark, scratch_dir):
     query = stream_jobs.interval_count_job(stream, "arrived_at", "10 seconds", out, os.path.join(scratch_dir, "ck"))
     assert len(query.recentProgress) >= 3
     got = sorted(
-        (r.batch_start, r.key, r["count"]) for r in spark.read.parquet(out).collect()
+        (r.batch_start, r.key, r["count"]) for r in stream_jobs.read_interval_counts(spark, out).collect()
     )
     first, second = base, base + dt.timedelta(seconds=10)
     assert got == [(first, "x", 2), (first, "y", 1), (second, "y", 2)]
@@ -220,7 +222,7 @@ def test_per_file_watermark_matches_brute_force(spark, scratch_dir):
     )
     stream = line_stream(spark, watch, max_files_per_trigger=7, name_col="file_name").join(meta, "file_name")
     out, state = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "state")
-    event_time_count_job(stream, out, state, os.path.join(scratch_dir, "ck"))
+    event_time_count_job(stream, out, state, os.path.join(scratch_dir, "ck"), arrivals=meta)
     got = sorted((r.window_start, r.key, r["count"]) for r in read_window_counts(spark, out, state).collect())
 
     want: dict = {}
@@ -372,3 +374,60 @@ def test_old_files_are_counted(spark, scratch_dir):
     query = lines.writeStream.format("memory").queryName("old_files").trigger(availableNow=True).start()
     query.awaitTermination(60)
     assert spark.table("old_files").where("arrived_at IS NOT NULL").count() == 2
+
+
+def test_interval_counts_keep_files_read_out_of_order(spark, scratch_dir):
+    import datetime as dt
+
+    watch = os.path.join(scratch_dir, "watch")
+    t0 = dt.datetime(2026, 3, 1)
+    # The file read last arrived a day before the others.
+    times = {"a.log": t0 + dt.timedelta(days=1), "b.log": t0 + dt.timedelta(days=1, hours=1), "c.log": t0}
+    for i, name in enumerate(times):
+        os.utime(write_file(watch, name, ["x"]), (1_000 + i, 1_000 + i))
+    meta = spark.createDataFrame(list(times.items()), "file_name string, arrived_at timestamp")
+    lines = line_stream(spark, watch, max_files_per_trigger=1, name_col="file_name").join(meta, "file_name")
+    for job, out in ((stream_jobs.interval_count_job, "dirs"), (stream_jobs.interval_count_log_job, "log")):
+        path = os.path.join(scratch_dir, out)
+        job(lines, "arrived_at", "10 seconds", path, os.path.join(scratch_dir, f"{out}-ck"))
+        got = {r.batch_start: r["count"] for r in stream_jobs.read_interval_counts(spark, path).collect()}
+        assert got == {t: 1 for t in times.values()}
+
+
+def test_an_empty_file_moves_the_watermark(spark, scratch_dir):
+    import datetime as dt
+
+    from tallyrank.streaming.event_time import event_time_count_job, read_window_counts
+
+    watch = os.path.join(scratch_dir, "watch")
+    t0 = dt.datetime(2026, 3, 1)
+    files = [("a.log", ["x"], 0), ("b.log", [], 9), ("c.log", ["late"], 1)]
+    for i, (name, lines, _) in enumerate(files):
+        os.utime(write_file(watch, name, lines), (1_000 + i, 1_000 + i))
+    meta = spark.createDataFrame(
+        [(n, t0 + dt.timedelta(hours=h), t0 + dt.timedelta(hours=10 + i)) for i, (n, _, h) in enumerate(files)],
+        "file_name string, written_at timestamp, arrived_at timestamp",
+    )
+    stream = line_stream(spark, watch, max_files_per_trigger=1, name_col="file_name").join(meta, "file_name")
+    out, state = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "state")
+    event_time_count_job(stream, out, state, os.path.join(scratch_dir, "ck"), arrivals=meta)
+    assert [(r.key, r["count"]) for r in read_window_counts(spark, out, state).collect()] == [("x", 1)]
+
+
+def test_snapshot_of_odd_keys_and_of_empty_files(spark, scratch_dir):
+    for name, lines in (("odd", ["x\r", "a:b"]), ("empty", [])):
+        watch, snap = os.path.join(scratch_dir, name), os.path.join(scratch_dir, f"{name}-snap")
+        write_file(watch, "a.log", lines)
+        stream = line_stream(spark, watch, name_col="file_name")
+        stream_jobs.province_stream_count_job(stream, snap, os.path.join(scratch_dir, f"{name}-ck"), preview_rows=0)
+        assert {r.key: r["count"] for r in read_snapshot(spark, snap).collect()} == dict.fromkeys(lines, 1)
+
+
+def test_replaying_an_older_delivery_changes_nothing(spark, scratch_dir):
+    from tallyrank.operators.keyed_table import merge_delivery, read_keyed_table
+
+    table = os.path.join(scratch_dir, "keyed")
+    old, new = (spark.createDataFrame([("k", v)], "id string, v string") for v in ("old", "new"))
+    for delivery, rows in (("d1", old), ("d2", new), ("d1", old)):
+        merge_delivery(rows, table, "id", delivery)
+    assert [tuple(r) for r in read_keyed_table(spark, table, "id").collect()] == [("k", "new")]
