@@ -36,21 +36,34 @@ PARTITION_WORDS = 4_000_000
 _PLACE = np.random.default_rng(5).integers(1, 2**63, 8, dtype=np.uint64) | np.uint64(1)
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """Whole numbers compressed byte place by byte place: the high bytes of
+    small ones are mostly zero."""
+    return zlib.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def restored(data: bytes, kind: type) -> np.ndarray:
+    places = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
+
+
 def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Blocks of documents: ids, words per document, the distinct words'
-    hashes and the text as numbers of these."""
+    hashes, frequent ones first, and the text as numbers of these."""
     for frame in frames:
         size = frame["text"].map(len).cumsum() // BLOCK_BYTES
         for _, part in frame.groupby(size.to_numpy(), sort=False):
             hashes, starts = word_hashes(b"\n".join(part["text"]))
             ends = np.cumsum(part["text"].map(len).to_numpy() + 1)
             n_words = np.diff(np.append(0, np.searchsorted(starts, ends)))
-            known, codes = np.unique(hashes, return_inverse=True)
-            small = np.uint16 if len(known) < 2**16 else np.uint32
+            known, codes, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+            frequent = np.argsort(-uses, kind="stable")
+            number = np.empty(len(known), np.uint32)
+            number[frequent] = np.arange(len(known))
             yield pd.DataFrame(
                 {
-                    "ids": [part["doc_id"].tolist()], "n_words": [n_words.tolist()], "known": [known.tobytes()],
-                    "codes": [zlib.compress(codes.astype(small), 1)], "width": [np.dtype(small).itemsize],
+                    "ids": [part["doc_id"].tolist()], "n_words": [n_words.tolist()], "known": [known[frequent].tobytes()],
+                    "codes": [squeezed(number[codes])],
                 }
             )
 
@@ -58,8 +71,7 @@ def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _ngrams(row) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order, the hash of the n-gram that starts at each word, and
     which words start one within their document."""
-    codes = np.frombuffer(zlib.decompress(row.codes), np.uint16 if row.width == 2 else np.uint32)
-    words = np.frombuffer(row.known, np.uint64)[codes]
+    words = np.frombuffer(row.known, np.uint64)[restored(row.codes, np.uint32)]
     n_words = np.asarray(row.n_words, np.int64)
     left = np.repeat(np.cumsum(n_words), n_words) - np.arange(len(words))
     sums = np.zeros(len(words), np.uint64)
@@ -69,8 +81,8 @@ def _ngrams(row) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _asked(row, n_parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct n-grams of a block in order of their partition, their counts
-    and where each partition ends."""
+    """Distinct n-grams of a block in order of their partition, ascending
+    within it, their counts and where each partition ends."""
     keys = np.concatenate([h[ok] for h, ok in _ngrams(row)])
     distinct, counts = np.unique(keys, return_counts=True)
     part = (distinct % np.uint64(n_parts)).astype(np.int64)
@@ -79,13 +91,14 @@ def _asked(row, n_parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _add_up(group: pd.DataFrame) -> pd.DataFrame:
-    keys = np.concatenate([np.frombuffer(k, np.uint64) for k in group["keys"]])
-    counts = np.concatenate([np.frombuffer(zlib.decompress(c), np.uint32) for c in group["counts"]])
+    asked = [np.cumsum(restored(k, np.uint64), dtype=np.uint64) for k in group["keys"]]
+    keys = np.concatenate(asked)
+    counts = np.concatenate([restored(c, np.uint32) for c in group["counts"]])
     _, where = np.unique(keys, return_inverse=True)
     totals = np.bincount(where, weights=counts)[where].astype(np.int64)
-    ends = np.cumsum([len(k) // 8 for k in group["keys"]])[:-1]
+    ends = np.cumsum([len(k) for k in asked])[:-1]
     return pd.DataFrame(
-        {"block": group["block"], "part": group["part"], "totals": [zlib.compress(t, 1) for t in np.split(totals, ends)]}
+        {"block": group["block"], "part": group["part"], "totals": [squeezed(t) for t in np.split(totals, ends)]}
     )
 
 
@@ -121,7 +134,7 @@ def ngram_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
     text has no words, a score of 0 and a null mean.  A repeated row counts as
     another document.  Other columns are ignored.
     """
-    schema = "ids array<long>, n_words array<int>, known binary, codes binary, width int"
+    schema = "ids array<long>, n_words array<int>, known binary, codes binary"
     texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
     blocks = texts.mapInPandas(_blocks, schema).withColumn("block", F.monotonically_increasing_id())
     blocks = stored(spark, blocks, "token-blocks")
@@ -132,22 +145,26 @@ def ngram_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
         for frame in frames:
             for row in frame.itertuples(index=False):
                 keys, counts, ends = _asked(row, n_parts)
-                yield pd.DataFrame(
-                    {
-                        "block": row.block, "part": np.arange(n_parts),
-                        "keys": [k.tobytes() for k in np.split(keys, ends[:-1])],
-                        "counts": [zlib.compress(c.astype(np.uint32), 1) for c in np.split(counts, ends[:-1])],
-                    }
-                )
+                parts = np.flatnonzero(np.diff(ends, prepend=0))
+                cuts = ends[parts][:-1]
+                if len(parts):
+                    yield pd.DataFrame(
+                        {
+                            # Keys ascend, so the gaps between them are the smaller numbers.
+                            "block": row.block, "part": parts,
+                            "keys": [squeezed(np.diff(k, prepend=np.uint64(0))) for k in np.split(keys, cuts)],
+                            "counts": [squeezed(c.astype(np.uint32)) for c in np.split(counts, cuts)],
+                        }
+                    )
 
     def score(asked: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = next(asked.itertuples(index=False))
         keys, _, _ = _asked(row, n_parts)
-        totals = b"".join(map(zlib.decompress, answers.sort_values("part")["totals"]))
-        scores = score_block(row, keys, np.frombuffer(totals, np.int64), n_corpus)
+        totals = [restored(t, np.int64) for t in answers.sort_values("part")["totals"]]
+        scores = score_block(row, keys, np.concatenate([np.zeros(0, np.int64), *totals]), n_corpus)
         return pd.DataFrame({"doc_id": row.ids, "n_words": row.n_words, "log_score": scores})
 
-    counts = blocks.mapInPandas(ask, "block long, part int, keys binary, counts binary").filter("length(keys) > 0")
+    counts = blocks.mapInPandas(ask, "block long, part int, keys binary, counts binary")
     totals = counts.groupBy("part").applyInPandas(_add_up, "block long, part int, totals binary")
     scored = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(
         score, "doc_id long, n_words long, log_score double"
