@@ -151,8 +151,8 @@ def repeated_spans(spark: SparkSession, texts: DataFrame) -> DataFrame:
         F.count("*").alias("copies"), F.min(F.struct("key", "lo", "n")).alias("one")
     )
     kinds = stored(spark, kinds, "run-kinds")
-    # Runs that repeat in full.
-    repeated = runs.join(kinds.filter("copies > 1").select("tail", "whole"), ["tail", "whole"])
+    # Runs that repeat in full; equal runs have equal tails.
+    repeated = runs.select("key", "lo", "n", "whole").join(kinds.filter("copies > 1").select("whole"), "whole")
     full = repeated.select("key", F.col("lo").alias("start"), (F.col("lo") + F.col("n") - 1 + LENGTH).alias("end"))
     # Tails with several kinds of runs, one of them not yet known to repeat.
     mixed = kinds.groupBy("tail").agg(F.count("*").alias("kinds"), F.min("copies").alias("least"))
