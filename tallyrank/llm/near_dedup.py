@@ -8,8 +8,11 @@ share of matches, corrected for chance collisions, drops the candidates that
 are far below the threshold; the rest are decided on their full sets.
 
 Documents with equal sets are one node.  A bucket never compares all its
-members with each other: every member meets the bucket's centre, and what then
-still lies in different components is compared only where a link is possible.
+members with each other.  Every member meets one centre, then the plainest
+member, which has the fewest shingles of its own: among copies of one text with
+different edits, a copy that is linked with any other is mostly linked with that
+one.  What then still lies in different components is compared only where a link
+is possible.
 Two such nodes either share a rare shingle, which few nodes have, or all that
 they share is frequent; then both must consist almost wholly of frequent
 shingles.  So a large group of near copies costs a few comparisons per member,
@@ -42,8 +45,6 @@ BITS = 4
 #: Candidates this far (in hundredths) below the threshold by their packed
 #: minima are dropped; the estimate's standard deviation is under 4.
 MARGIN = 20
-#: Rounds in which members meet the centre of their bucket.
-CENTRE_ROUNDS = 2
 #: Most nodes that have a rare shingle.
 RARE = 16
 
@@ -136,29 +137,36 @@ def _confirmed(spark: SparkSession, pairs: DataFrame, nodes: DataFrame, sets: Da
     return linked.select(F.col("la").alias("a"), F.col("lb").alias("b")).distinct()
 
 
-def _divided(spark: SparkSession, rows: DataFrame, turn: int) -> DataFrame:
-    """The rows (bucket, id, label) of buckets with several labels, with the
-    bucket's centre of this turn as ``b, lb``."""
-    order = F.struct(F.xxhash64(F.lit(turn), "id").alias("h"), "id", "label")
-    buckets = rows.groupBy("bucket").agg(
-        F.min(order).alias("centre"), F.min("label").alias("lo"), F.max("label").alias("hi")
-    )
-    buckets = buckets.filter("lo < hi").select(
-        "bucket", F.col("centre.id").alias("b"), F.col("centre.label").alias("lb")
+def _divided(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The rows (bucket, id, label) of buckets with several labels."""
+    buckets = rows.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi"))
+    return stored(spark, rows.join(buckets.filter("lo < hi").select("bucket"), "bucket"), "divided")
+
+
+def _centre_pairs(rows: DataFrame, order: Column) -> DataFrame:
+    """Every member of a bucket with the bucket's first member by ``order``."""
+    centres = rows.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "id", "label")).alias("centre"))
+    pairs = rows.join(centres, "bucket").select(
+        F.col("id").alias("a"), F.col("centre.id").alias("b"), F.col("label").alias("la"), F.col("centre.label").alias("lb")
     )
-    return stored(spark, rows.select("bucket", "id", "label").join(buckets, "bucket"), "divided")
+    return pairs.filter("la != lb")
 
 
-def _other_pairs(spark: SparkSession, rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs of nodes in different components that may be linked."""
-    left = rows.select("id", "label").distinct()
-    owned = sets.join(left, "id").select("id", "label", F.explode("shingles").alias("s"))
+def _measured(spark: SparkSession, rows: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rare shingles (s, id, owners) of the nodes in ``rows``, and per node
+    its number of shingles ``n`` and of those that are ``frequent``."""
+    owned = sets.join(rows.select("id").distinct(), "id").select("id", F.explode("shingles").alias("s"))
     few = owned.groupBy("s").agg(F.count("*").alias("owners")).filter(F.col("owners") <= RARE)
     rare = stored(spark, owned.join(few, "s"), "rare")
     n_rare = rare.groupBy("id").agg(F.count("*").alias("rare"))
     sized = sets.select("id", F.size("shingles").alias("n")).join(n_rare, "id", "left")
     sized = sized.select("id", "n", (F.col("n") - F.coalesce("rare", F.lit(0))).alias("frequent"))
-    sized = stored(spark, sized, "set-sizes")
+    return rare.filter("owners > 1").select("s", "id"), stored(spark, sized, "set-sizes")
+
+
+def _other_pairs(rows: DataFrame, rare: DataFrame, sized: DataFrame) -> DataFrame:
+    """The pairs of nodes in different components that may be linked."""
+    labelled = rows.select("id", "label").distinct().join(sized, "id")
 
     def sides(df: DataFrame, key: str) -> list[DataFrame]:
         columns = ("id", "label", "n", "frequent")
@@ -168,13 +176,13 @@ def _other_pairs(spark: SparkSession, rows: DataFrame, sets: DataFrame) -> DataF
     # the poorer node.
     frequent = F.least("frequent_a", "frequent_b")
     both = F.col("n_a") + F.col("n_b")
-    a, b = sides(rare.filter("owners > 1").select("s", "id", "label").join(sized, "id"), "s")
+    a, b = sides(rare.join(labelled, "id"), "s")
     sharing = a.join(b, "s").filter("label_a < label_b").groupBy(*a.columns[1:], *b.columns[1:]).agg(
         F.count("*").alias("rare")
     )
     sharing = sharing.filter(_reaches(F.col("rare") + frequent, both))
     rich = sized.filter(_reaches(F.col("frequent"), F.col("n") + F.col("frequent")))
-    a, b = sides(rows.select("bucket", "id", "label").join(rich, "id"), "bucket")
+    a, b = sides(rows.join(rich, "id"), "bucket")
     others = a.join(b, "bucket").filter((F.col("label_a") < F.col("label_b")) & _reaches(frequent, both))
     return sharing.select("id_a", "id_b", "label_a", "label_b").union(
         others.select("id_a", "id_b", "label_a", "label_b")
@@ -184,16 +192,19 @@ def _other_pairs(spark: SparkSession, rows: DataFrame, sets: DataFrame) -> DataF
 def _link_buckets(spark: SparkSession, members: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """``id, label`` of all members of buckets (bucket, id), label being the
     least id of the component."""
-    rows = members.withColumn("label", F.col("id"))
+    rows = members.select("bucket", "id", F.col("id").alias("label"))
     labels = members.select("id", F.col("id").alias("label")).distinct()
-    for turn in range(CENTRE_ROUNDS + 1):
-        rows = _divided(spark, rows, turn)
+    for turn in ("any centre", "plainest centre", "others"):
+        rows = _divided(spark, rows)
         if rows.isEmpty():
             break
-        if turn < CENTRE_ROUNDS:
-            pairs = rows.select(F.col("id").alias("a"), "b", F.col("label").alias("la"), "lb").filter("la != lb")
+        if turn == "any centre":
+            pairs = _centre_pairs(rows, F.xxhash64("id"))
+        elif turn == "plainest centre":
+            rare, sized = _measured(spark, rows, sets)
+            pairs = _centre_pairs(rows.join(sized, "id"), 1 - F.col("frequent") / F.col("n"))
         else:
-            pairs = _other_pairs(spark, rows, sets)
+            pairs = _other_pairs(rows, rare, sized)
         links = _confirmed(spark, pairs.distinct(), nodes, sets)
         roots = component_roots(spark, links).select(F.col("node").alias("label"), "root")
         label = F.coalesce("root", "label").alias("label")
