@@ -19,8 +19,10 @@ from tallyrank.operators.aggregates import (
     sum_by_key,
     sum_count_by_key,
 )
+from tallyrank.operators.joins import broadcast_if_small
 from tallyrank.operators.parse import parse_key_value, valid_key_values
 from tallyrank.operators.ranking import rank_rows, top_k, top_k_per_group
+from tallyrank.plans.news import utc_day
 from tallyrank.plans.sqlparts import PARSED_SCORES, WS
 from tallyrank.sources.tables import read_table
 
@@ -254,6 +256,33 @@ SELECT file_name, original, n_lines FROM g WHERE n_files >= 2
 """
 
 
+# --------------------------------------------------------------- deliveries
+
+def key_totals_by_delivery_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day on which files were delivered, the sum and number of each
+    key's valid lines, to follow totals as files arrive.
+
+    Lines are summed per file before they meet the delivery times.  Lines of
+    files that ``score_files`` lacks have a null day.
+    """
+    n_lines = F.count(F.lit(1)).alias("n_lines")
+    per_file = valid_scores(spark, base_dir).groupBy("file_name", "key").agg(*exact_subtotal(), n_lines)
+    files = read_table(spark, base_dir, "score_files").select("file_name", utc_day("delivered_at").alias("delivery_day"))
+    return (
+        per_file.join(broadcast_if_small(files), on="file_name", how="left")
+        .groupBy("delivery_day", "key")
+        .agg(exact_total().alias("total"), F.sum("n_lines").alias("n_lines"))
+    )
+
+
+KEY_TOTALS_BY_DELIVERY_DAY_SQL = f"""
+WITH {PARSED_SCORES}
+SELECT CAST(delivered_at AT TIME ZONE 'UTC' AS DATE) AS delivery_day, key,
+       CAST(sum(amount) AS DOUBLE) AS total, count(*) AS n_lines
+FROM valid LEFT JOIN score_files USING (file_name) GROUP BY 1, 2
+"""
+
+
 # --------------------------------------------------------------- sketches
 
 def approx_distinct_keys(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = [
-    "score_lines", "list_lines", "news_docs", "spool_files", "spool_lines",
+    "score_lines", "score_files", "list_lines", "news_docs", "spool_files", "spool_lines",
     "pair_rows", "events",
 ]
 

@@ -22,6 +22,7 @@ EXACT = [
     ("malformed_line_report", scores.malformed_line_report, scores.MALFORMED_LINE_REPORT_SQL),
     ("key_variant_report", scores.key_variant_report, scores.KEY_VARIANT_REPORT_SQL),
     ("duplicate_score_files", scores.duplicate_score_files, scores.DUPLICATE_SCORE_FILES_SQL),
+    ("key_totals_by_delivery_day", scores.key_totals_by_delivery_day, scores.KEY_TOTALS_BY_DELIVERY_DAY_SQL),
 ]
 
 
