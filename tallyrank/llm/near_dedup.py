@@ -168,8 +168,8 @@ def _other_pairs(rows: DataFrame, rare: DataFrame, sized: DataFrame) -> DataFram
     """The pairs of nodes in different components that may be linked."""
     labelled = rows.select("id", "label").distinct().join(sized, "id")
 
-    def sides(df: DataFrame, key: str) -> list[DataFrame]:
-        columns = ("id", "label", "n", "frequent")
+    def sides(df: DataFrame, key: str, *more: str) -> list[DataFrame]:
+        columns = ("id", "label", "n", "frequent", *more)
         return [df.select(key, *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in "ab"]
 
     # A pair shares its common rare shingles and at most the frequent ones of
@@ -182,8 +182,11 @@ def _other_pairs(rows: DataFrame, rare: DataFrame, sized: DataFrame) -> DataFram
     )
     sharing = sharing.filter(_reaches(F.col("rare") + frequent, both))
     rich = sized.filter(_reaches(F.col("frequent"), F.col("n") + F.col("frequent")))
-    a, b = sides(rows.join(rich, "id"), "bucket")
-    others = a.join(b, "bucket").filter((F.col("label_a") < F.col("label_b")) & _reaches(frequent, both))
+    # Two nodes that meet in several buckets are a pair in the first one only.
+    places = rows.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
+    a, b = sides(rows.join(rich, "id").join(places, "id"), "bucket", "buckets")
+    first = F.col("bucket") == F.array_min(F.array_intersect("buckets_a", "buckets_b"))
+    others = a.join(b, "bucket").filter((F.col("label_a") < F.col("label_b")) & _reaches(frequent, both) & first)
     return sharing.select("id_a", "id_b", "label_a", "label_b").union(
         others.select("id_a", "id_b", "label_a", "label_b")
     ).toDF("a", "b", "la", "lb")
