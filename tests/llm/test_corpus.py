@@ -62,6 +62,27 @@ def test_near_copies(spark, docs, empty):
     assert near_dedup.near_duplicates(spark, empty).count() == 0
 
 
+def test_edited_copies_of_one_text(spark):
+    """Made-up copies with one to six edits: linked as comparing all pairs says."""
+    rng = random.Random(8)
+    base, texts = rng.choices(WORDS, k=120), []
+    for i in range(60):
+        copy = list(base)
+        for k in range(1 + i % 6):
+            copy[rng.randrange(120)] = f"new{i}x{k}"
+        texts.append(copy)
+    sets = [{tuple(t[i : i + 4]) for i in range(117)} for t in texts]
+    component = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(spark, docs).collect()}
+    assert got == dict(enumerate(component))
+
+
 def test_repeated_passages(spark, docs, empty):
     texts = [(t or "").encode() for t in _texts()]
     starts: dict[bytes, int] = {}
