@@ -19,7 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.llm.common import keep_documents, whole_text
+from tallyrank.llm.common import whole_text
+from tallyrank.llm.components import stored
+from tallyrank.operators.joins import broadcast_if_small
 from tallyrank.session import work_dir
 from tallyrank.sources.tables import read_table
 
@@ -140,15 +142,20 @@ def text_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     share the doc_id, exactly one.  A null doc_id is less than any other.  An
     empty table gives an empty result.
 
+    """
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    return _numbered_groups(spark, numbered).drop("row")
+
+
+def _numbered_groups(spark: SparkSession, numbered: DataFrame) -> DataFrame:
+    """``text_groups`` of rows (doc_id, text, row), with their ``row``.
+
     Digests are written once to the work folder, which fixes the row numbers
     that name winners and spares a second read of the texts.
     """
     path = work_dir(spark, "digests")
-    docs.select(
-        "doc_id",
-        F.unhex(F.sha2(whole_text().cast("binary"), 256)).alias("digest"),
-        F.monotonically_increasing_id().alias("row"),
-    ).write.parquet(path)
+    digest = F.unhex(F.sha2(whole_text().cast("binary"), 256)).alias("digest")
+    numbered.select("doc_id", digest, "row").write.parquet(path)
     rows = spark.read.parquet(path).withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(SALTS)))
     # At least one shard per shuffle partition, so that small inputs spread too.
     n_shards = max(rows.count() // SHARD_DIGESTS + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -176,6 +183,7 @@ def text_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.col("copies").alias("group_size"),
         (F.col("row") == F.col("winner")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        "row",
     )
 
 
@@ -185,6 +193,16 @@ def duplicate_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each text, with its own columns."""
-    groups = text_groups(spark, docs)
-    return keep_documents(docs, groups.filter("NOT kept"))
+    """One row of each text, with its own columns.
+
+    Rows are told apart by number, not by doc_id: a document delivered twice
+    stays once, and one that has several texts loses only those that are
+    copies.  The numbered rows are stored, so that a second read of ``docs``
+    cannot number them differently.
+    """
+    numbered = stored(
+        spark, docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents"
+    )
+    groups = _numbered_groups(spark, numbered.select("doc.doc_id", "doc.text", "row"))
+    copies = broadcast_if_small(groups.filter("NOT kept").select("row"))
+    return numbered.join(copies, "row", "left_anti").select("doc.*")

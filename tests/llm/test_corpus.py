@@ -7,6 +7,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyrank.llm import (
     exact_dedup, mixing, near_dedup, ngram_scores, personal_data, quality_rules, repeated_passages,
@@ -46,6 +47,17 @@ def test_exact_copies(spark, docs, empty):
     assert twice.filter("kept").count() == len(set(texts))
 
 
+def test_one_row_of_each_text_stays(spark, docs):
+    texts = [t or "" for t in _texts()]
+    # Document 4 also has the text of document 5, which stays there.
+    again = docs.filter("doc_id = 5").withColumn("doc_id", F.lit(4).cast("long"))
+    left = exact_dedup.without_copies(spark, docs.union(docs).union(again), "")
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id, r.text or "") for r in left.collect()) == sorted(
+        (max(i for i, t in enumerate(texts) if t == text), text) for text in set(texts)
+    )
+
+
 def test_perfect_hash_rejects_strangers():
     keys = exact_dedup._words([os.urandom(32) for _ in range(5000)])
     bits, sizes = exact_dedup.build_levels(keys)
