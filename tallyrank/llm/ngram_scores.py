@@ -24,7 +24,7 @@ from tallyrank.llm.shingles import mix64, word_hashes
 from tallyrank.sources.tables import read_table
 
 #: Longest n-grams.
-ORDER = 2
+ORDER = 3
 #: Factor for every step back to a shorter n-gram.
 BACKOFF = 0.4
 #: Count of a word that no other document has.

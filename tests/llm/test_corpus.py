@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -160,6 +161,17 @@ def test_scores_ignore_the_document_itself(spark, empty):
     assert ngram_scores.ngram_scores(spark, empty).count() == 0
 
 
+def test_scores_see_more_than_pairs_of_words(spark):
+    """A text of known pairs scores less when its triple is unknown."""
+    texts = ["a b x", "y b c", "a b c", "p q r", "p q r"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.log_score for r in ngram_scores.ngram_scores(spark, docs).collect()}
+    # "a b c": a is 1 of 12 other words, "a b" follows 1 of 1 a, and "c" after
+    # "a b" is unseen, so it steps back to "b c", 1 of 2 b.
+    assert got[2] == pytest.approx(math.log(1 / 12 * 1 * 0.4 * 1 / 2))
+    assert got[3] == pytest.approx(math.log(1 / 12))
+
+
 def test_page_text(spark):
     page = "<nav>menu</nav><article><h1>T &amp; U</h1><p>{}  x<br>y<div class='ad'>buy</div><p>Sign up today</article>"
     rows = [(i, f"http://h/{i}", page.format(f"story {i}")) for i in range(12)] + [(99, None, None)]
