@@ -2,8 +2,8 @@
 
 Every page is parsed into blocks of text, each with a hash of every element
 subtree around it.  Spark counts, per host, on how many distinct articles a
-subtree occurs; subtrees that recur across many of them are the site's
-template, and their blocks are deleted.  What is a menu, advert, form or
+subtree occurs; subtrees that recur on several of them are template, however
+large the host is, and their blocks are deleted.  What is a menu, advert, form or
 reader comment by its element, role or class goes already while parsing.
 """
 
@@ -23,9 +23,14 @@ from tallyrank.operators.joins import broadcast_if_small
 from tallyrank.sources.tables import read_table
 
 #: A subtree is template when at least this many distinct articles of a host
-#: have it, and at least this share of them.
-LEAST_ARTICLES = 10
-LEAST_SHARE = 0.5
+#: have it.  No share of the host is asked for: a section's menu is on few of
+#: its pages.
+LEAST_ARTICLES = 3
+#: Single items and cells, and single paragraphs of a marked article, recur in
+#: ordinary text too.  They are template only on this many articles and this
+#: share of the host's.
+LEAST_FOR_TEXT = 10
+LEAST_SHARE_FOR_TEXT = 0.5
 
 _TAG = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>|(/?)([A-Za-z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^>"'])*+)>)""", re.S
@@ -54,6 +59,9 @@ INLINE = {
     "img", "ins", "kbd", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub",
     "sup", "time", "tt", "u", "var", "wbr",
 }
+#: Elements that hold one item or cell, and one paragraph.
+ITEMS = {"li", "dt", "dd", "tr", "td", "th", "option"}
+PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figcaption"} | INLINE
 #: An element that ends an open one of the given names.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -81,11 +89,11 @@ def _is_dropped(name: str, attributes: str, in_article: bool) -> bool:
 
 def parse_blocks(page: str) -> list[tuple[str, list[int]]]:
     """The blocks of text in page order, each with the hashes of the element
-    subtrees around it.  If the page has an article (or else a main element),
-    only what is inside counts."""
+    subtrees around it, odd for single pieces of text.  If the page has an article
+    (or else a main element), only what is inside counts."""
     stack: list[list] = []  # name, start, dropped, root, number
     blocks: list[tuple[str, list[int], int]] = []
-    spans: list[list[int]] = []
+    spans: list[list] = []  # start, end, name
     text: list[str] = []
     dropped = root = at = 0
 
@@ -144,17 +152,19 @@ def parse_blocks(page: str) -> list[tuple[str, list[int]]]:
         is_dropped = int(_is_dropped(name, tag[3], root > 0))
         is_root = 0 if is_dropped or dropped else {"article": 2, "main": 1}.get(name, 0)
         stack.append([name, tag.start(), is_dropped, is_root, len(spans)])
-        spans.append([tag.start(), len(page)])
+        spans.append([tag.start(), len(page), name])
         dropped += is_dropped
         root = max(root, is_root)
     end_block()
     best = max((b[2] for b in blocks), default=0)
     wanted = [b for b in blocks if b[2] == best]
+    pieces = ITEMS | PARAGRAPHS if best else ITEMS
     known: dict[int, int] = {}
     for _, around, _ in wanted:
         for number in around:
             if number not in known:
-                known[number] = _hash(page[spans[number][0] : spans[number][1]])
+                start, end, name = spans[number]
+                known[number] = _hash(page[start:end]) & ~1 | (name in pieces)
     return [(words, [known[n] for n in around]) for words, around, _ in wanted]
 
 
@@ -170,17 +180,22 @@ def _parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
+def _subtrees(parsed: DataFrame, *kept: str) -> DataFrame:
+    """One row per distinct subtree of each page, with the columns ``kept``."""
+    around = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["subtrees"])))
+    return parsed.select(*kept, F.explode(around).alias("subtree"))
+
+
 def template_subtrees(parsed: DataFrame) -> DataFrame:
-    """``of, template``: per host, the subtrees that recur across its distinct
-    articles.  Copies of one article count once, so they never make it a
-    template; a host has few templates, as each is on a good part of its
-    articles."""
-    articles = parsed.select("host", "article", F.explode("blocks").alias("b"))
-    on = articles.select("host", "article", F.explode("b.subtrees").alias("subtree")).distinct()
-    n = parsed.select("host", "article").distinct().groupBy(F.col("host").alias("of")).agg(F.count("*").alias("n"))
-    seen = on.groupBy("host", "subtree").agg(F.count("*").alias("seen")).filter(F.col("seen") >= LEAST_ARTICLES)
-    many = seen.join(n, F.col("host") == F.col("of")).filter(F.col("seen") >= LEAST_SHARE * F.col("n"))
-    return many.groupBy("of").agg(F.collect_list("subtree").alias("template"))
+    """``host, subtree`` of the subtrees that recur across distinct articles of
+    a host.  Copies of one article count once, so they never make it a
+    template."""
+    seen = _subtrees(parsed, "host", "article").distinct().groupBy("host", "subtree").agg(F.count("*").alias("seen"))
+    n = parsed.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("n"))
+    is_text = F.col("subtree").bitwiseAND(F.lit(1)) == 1
+    common = (F.col("seen") >= LEAST_FOR_TEXT) & (F.col("seen") >= LEAST_SHARE_FOR_TEXT * F.col("n"))
+    several = seen.filter(F.col("seen") >= LEAST_ARTICLES).join(n, "host")
+    return several.filter(~is_text | common).select("host", "subtree")
 
 
 def main_texts(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -197,13 +212,16 @@ def main_texts(spark: SparkSession, pages: DataFrame) -> DataFrame:
         "page_id long, url string, host string, "
         "blocks array<struct<text: string, subtrees: array<long>>>, article long"
     )
-    parsed = stored(spark, raw.mapInPandas(_parse, schema), "page-blocks")
+    blocks = raw.mapInPandas(_parse, schema).withColumn("row", F.monotonically_increasing_id())
+    parsed = stored(spark, blocks, "page-blocks")
     templates = broadcast_if_small(template_subtrees(parsed))
+    on_page = _subtrees(parsed, "row", "host").join(templates, ["host", "subtree"])
+    on_page = broadcast_if_small(on_page.groupBy("row").agg(F.collect_list("subtree").alias("template")))
     kept = F.filter(
         "blocks", lambda b: F.col("template").isNull() | ~F.arrays_overlap(b["subtrees"], F.col("template"))
     )
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
-    return parsed.join(templates, F.col("host") == F.col("of"), "left").select(
+    return parsed.join(on_page, "row", "left").select(
         "page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars")
     )
 

@@ -178,3 +178,22 @@ def test_page_text(spark):
     got = {r.page_id: r.text for r in site_templates.main_texts(
         spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[3] == "story 3 x y" and got[99] == ""
+
+
+def test_templates_of_plain_pages(spark):
+    """Made-up pages without an article element or telling names: a small
+    host, and a large one with a menu in one section only."""
+    page = "<body><div class='x1'><p>Home</p><p>World</p></div>{}<div class='x2'><p>Text of {}</p></div></body>"
+    menu = "<div class='x3'><p>Results</p><p>Tables</p></div>"
+    rows = [(i, f"http://small/{i}", page.format("", f"page {i}")) for i in range(4)]
+    rows += [(i, f"http://large/{i}", page.format(menu if i < 16 else "", f"page {i}")) for i in range(10, 50)]
+    # Cells that recur in some tables are text.
+    table = "<table><tr><td>Yes</td><td>{}</td></tr></table>"
+    rows += [(i, f"http://tables/{i}", page.format(table.format(i) if i < 54 else "", f"page {i}")) for i in range(50, 60)]
+    # One article under many addresses is no template.
+    rows += [(i, f"http://copies/{i}", page.format("", "one page")) for i in range(60, 80)]
+    got = {r.page_id: r.text for r in site_templates.main_texts(
+        spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Text of page {i}" for i in got if i < 50 or 54 <= i < 60)
+    assert all(got[i] == f"Yes\n{i}\nText of page {i}" for i in range(50, 54))
+    assert all("Text of one page" in got[i] for i in range(60, 80))
