@@ -146,6 +146,21 @@ def test_personal_data(spark, empty):
     assert personal_data.personal_spans(spark, empty).count() == 0
 
 
+def test_loose_personal_data_is_added(spark):
+    """Made-up numbers and addresses; loose forms are as common as strict ones."""
+    rng, texts = random.Random(3), []
+    for i in range(80):
+        number = f"30 {rng.randrange(10**6, 10**7)}"
+        texts += [f"ring +49 {number} now", f"ring 49 {number} now", f"ask u{i}.x@site{i}.org or", f"ask u{i}.x(at)site{i}.org or"]
+        texts += ["paid by 4111 1111 1111 1111 today", f"seen on 2021-03-{10 + i % 20} there"]
+    texts.append("both 4111 1111 1111 1111 5500 0000 0000 0004 are")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    added = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.added] for r in personal_data.personal_spans(spark, docs).collect()}
+    assert all(added[i] for i in range(480) if i % 6 in (1, 3))
+    assert not any(added[i] for i in range(480) if i % 6 == 5)
+    assert {"4111 1111 1111 1111", "5500 0000 0000 0004"} <= set(added[480])
+
+
 def test_mix_uses_every_document_and_bounds_repeats(spark, docs, empty):
     mix = mixing.mix(spark, docs)
     assert mix.select("doc_id").distinct().count() == docs.count()
