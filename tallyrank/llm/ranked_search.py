@@ -33,9 +33,11 @@ from tallyrank.sources.tables import read_table
 #: Documents returned for each item, and items searched together.
 TOP = 20
 ITEMS = 256
-#: Rows of bits per term of a document, and how many of them a term sets.
-BITS = 8
-HASHES = 5
+#: Rows of bits per term and level of a document, and how many of them it sets.
+BITS = 12
+HASHES = 6
+#: Least number of rows, as a false match counts most in a short document.
+LEAST_ROWS = 512
 #: Most bits in a block's signature, and most documents.
 BLOCK_BITS = 32_000_000
 BLOCK_DOCUMENTS = 4_096
@@ -59,14 +61,18 @@ def rows_of(hashes: np.ndarray, level: int | np.ndarray, n_rows: int) -> np.ndar
     return (mix64(keys[:, None] + steps) % np.uint64(n_rows)).astype(np.int64)
 
 
+def _levels(counts: np.ndarray) -> np.ndarray:
+    return np.minimum(np.ceil(np.log2(counts)), LEVELS - 1).astype(np.int64)
+
+
 def _block(ids: list, found: list[tuple[np.ndarray, np.ndarray]], n_rows: int) -> dict:
     """One block from its documents' distinct terms and their counts."""
     doc = np.repeat(np.arange(len(found)), [len(terms) for terms, _ in found])
     terms = np.concatenate([terms for terms, _ in found])
     counts = np.concatenate([counts for _, counts in found])
     bits = np.zeros((n_rows, len(found)), bool)
-    levels = np.minimum(np.ceil(np.log2(np.maximum(counts, 1))), LEVELS - 1)
-    for level in range(int(levels.max(initial=-1)) + 1):
+    levels = _levels(counts)
+    for level in range(levels.max() + 1):
         reach = levels >= level
         bits[rows_of(terms[reach], level, n_rows), doc[reach, None]] = True
     distinct, n_docs = np.unique(terms, return_counts=True)
@@ -83,10 +89,11 @@ def _index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             hashes, _ = word_hashes(text.translate(_TERM_BYTES))
             found = np.unique(hashes, return_counts=True)
             if len(hashes):
-                classes.setdefault(len(found[0]).bit_length(), []).append((doc_id, found))
+                entries = len(found[0]) + int(_levels(found[1]).sum())
+                classes.setdefault(entries.bit_length(), []).append((doc_id, found))
         for size, members in classes.items():
-            # Room for the largest documents of the class.
-            n_rows = BITS << size
+            # Room for the documents with the most entries.
+            n_rows = max(BITS << size, LEAST_ROWS)
             for part in batched(members, min(BLOCK_DOCUMENTS, max(BLOCK_BITS // n_rows, 1))):
                 ids, found = zip(*part)
                 yield pd.DataFrame([_block(list(ids), list(found), n_rows)])
