@@ -9,10 +9,8 @@ task counts the n-grams of its own, and Spark adds the counts up.
 
 from __future__ import annotations
 
-import re
-from array import array
-from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -22,95 +20,62 @@ from pyspark.sql import functions as F
 from tallyrank.llm.common import whole_text
 from tallyrank.sources.tables import read_table
 
-#: Most letters in an n-gram, blanks before and after a word included.
-LONGEST = 3
 #: N-grams in a profile, and of a document that are compared with it.
 PROFILE = 400
 #: Language of a text without letters.
 UNKNOWN = "und"
 #: One document in so many is held out from learning.
 FOLDS = 5
-#: Words and n-grams that a task remembers, and letters of a word worth remembering.
-REMEMBERED = 200_000
-REMEMBERED_LETTERS = 40
-
-_LETTERS = re.compile(r"[^\W\d_]+")
-
-
-class NgramCounter:
-    """Counts the n-grams of texts.  N-grams are numbered as they appear;
-    ``codes`` holds for each number the n-gram's letters as one integer."""
-
-    def __init__(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.codes = array("q")
-        self.words: dict[str, np.ndarray] = {}
-
-    def is_full(self) -> bool:
-        return len(self.numbers) > REMEMBERED or len(self.words) > REMEMBERED
-
-    def _number(self, ngram: str) -> int:
-        number = self.numbers.get(ngram)
-        if number is None:
-            number = self.numbers[ngram] = len(self.codes)
-            code = 0
-            for letter in ngram:
-                code = code << 21 | ord(letter)
-            self.codes.append(code)
-        return number
-
-    def _of_word(self, word: str) -> np.ndarray:
-        numbers = self.words.get(word)
-        if numbers is None:
-            padded = f" {word} "
-            ngrams = [padded[i : i + n] for n in range(2, LONGEST + 1) for i in range(len(padded) - n + 1)]
-            numbers = np.array([self._number(g) for g in (*word, *ngrams)], np.int64)
-            if len(word) <= REMEMBERED_LETTERS:
-                self.words[word] = numbers
-        return numbers
-
-    def counts(self, text: str) -> np.ndarray:
-        """Occurrences of each n-gram, by number."""
-        words = Counter(_LETTERS.findall(text.lower()))
-        if not words:
-            return np.zeros(0, np.int64)
-        parts = [self._of_word(w) for w in words]
-        times = np.repeat(np.fromiter(words.values(), np.int64), [len(p) for p in parts])
-        return np.bincount(np.concatenate(parts), weights=times).astype(np.int64)
+#: Letters whose n-grams are counted at once.
+PIECE = 1_000_000
+
+BLANK = ord(" ")
+
+
+@cache
+def _is_letter() -> np.ndarray:
+    """For every code point, whether it is a letter."""
+    return np.fromiter(map(str.isalpha, map(chr, range(0x110000))), bool, 0x110000)
+
+
+def _added_up(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    if len(counts) == 1:
+        return counts[0]
+    codes, where = np.unique(np.concatenate([c for c, _ in counts]), return_inverse=True)
+    return codes, np.bincount(where, np.concatenate([n for _, n in counts])).astype(np.int64)
+
+
+def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of one to three letters in a text, and how often each
+    occurs.  An n-gram may begin with the blank before a word or end with the one
+    after it.  It is written as one number, 21 bits a letter."""
+    letters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
+    letters[~_is_letter()[letters]] = BLANK
+    found = []
+    for start in range(0, len(letters), PIECE):
+        a, b, c = (letters[start + k : start + k + PIECE] for k in range(3))
+        pairs, triples = (a[: len(b)] << 21) + b, (a[: len(c)] << 42) + (b[: len(c)] << 21) + c
+        # Neither a blank alone, nor one inside.
+        kept = a[a != BLANK], pairs[pairs != (BLANK << 21) + BLANK], triples[b[: len(c)] != BLANK]
+        found.append(np.unique(np.concatenate(kept), return_counts=True))
+    return _added_up(found)
 
 
 def most_frequent(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The codes of the PROFILE most frequent n-grams, in order; among equals
     the smaller code comes first."""
-    seen = np.flatnonzero(counts)
-    if len(seen) > PROFILE:
-        least = np.partition(counts[seen], -PROFILE)[-PROFILE]
-        seen = seen[counts[seen] >= least]
-    return codes[seen][np.lexsort((codes[seen], -counts[seen]))][:PROFILE]
+    if len(codes) > PROFILE:
+        frequent = counts >= np.partition(counts, -PROFILE)[-PROFILE]
+        codes, counts = codes[frequent], counts[frequent]
+    return codes[np.lexsort((codes, -counts))][:PROFILE]
 
 
 def _count_by_language(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counter, totals = NgramCounter(), {}
-
-    def counted() -> Iterator[pd.DataFrame]:
-        codes = np.array(counter.codes, np.int64)
-        for lang, total in totals.items():
-            seen = np.flatnonzero(total)
-            yield pd.DataFrame({"lang": lang, "ngram": codes[seen], "n": total[seen]})
-
     for frame in frames:
-        for lang, text in zip(frame["lang"], frame["text"]):
-            counts = counter.counts(text)
-            total = totals.get(lang, counts[:0])
-            if len(total) < len(counts):
-                # Twice the room, so that it seldom has to grow.
-                total = np.pad(total, (0, 2 * len(counts) - len(total)))
-            total[: len(counts)] += counts
-            totals[lang] = total
-            if counter.is_full():
-                yield from counted()
-                counter, totals = NgramCounter(), {}
-    yield from counted()
+        for lang, texts in frame.groupby("lang")["text"]:
+            piece = texts.map(len).cumsum() // PIECE
+            codes, counts = _added_up([ngram_counts(" ".join(part)) for _, part in texts.groupby(piece)])
+            yield pd.DataFrame({"lang": lang, "ngram": codes, "n": counts})
 
 
 def language_profiles(labelled: DataFrame) -> DataFrame:
@@ -132,16 +97,11 @@ def predictor(profiles: pd.DataFrame):
     places = np.full((len(langs), len(known) + 1), -1)
     rows = np.searchsorted(langs, profiles["lang"].tolist()) if langs else []
     places[rows, np.searchsorted(known, profiles["ngram"])] = profiles["place"]
-    counter = NgramCounter()
 
     def predict(text: str) -> tuple[str, float]:
-        nonlocal counter
-        if not langs or not any(map(str.isalpha, text)):
+        top = most_frequent(*ngram_counts(text))
+        if not langs or not len(top):
             return UNKNOWN, 0.0
-        if counter.is_full():
-            counter = NgramCounter()
-        counts = counter.counts(text)
-        top = most_frequent(np.array(counter.codes, np.int64), counts)
         at = np.searchsorted(known, top)
         at[known[np.minimum(at, len(known) - 1)] != top] = len(known)
         place = places[:, at]

@@ -7,9 +7,10 @@ import random
 import zlib
 from collections import Counter
 
-import numpy as np
+import pytest
 
-from tallyrank.llm.language_profiles import NgramCounter, document_languages, most_frequent
+from tallyrank.llm import language_profiles
+from tallyrank.llm.language_profiles import document_languages
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 
@@ -25,18 +26,18 @@ def test_held_out_accuracy(spark):
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in rows)
 
 
-def test_ngrams_of_a_text():
-    counter = NgramCounter()
-    counter.counts("another text")
-    text = "Été, 42 été! a"
+@pytest.mark.parametrize("piece", [1, 3, 1_000])
+def test_ngrams_of_a_text(monkeypatch, piece):
+    monkeypatch.setattr(language_profiles, "PIECE", piece)
     want = Counter()
-    for word in ("été", "été", "a"):
+    for word in ("été", "été", "a", "x", "y"):
         padded = f" {word} "
         want.update([*word, *(padded[i : i + n] for n in (2, 3) for i in range(len(padded) - n + 1))])
-    counts = counter.counts(text)
-    assert {g: counts[k] for g, k in counter.numbers.items() if k < len(counts) and counts[k]} == want
-    top = most_frequent(np.array(counter.codes), counts)
-    assert set(top[:3]) <= {ord("é"), ord("t"), ord(" ") << 21 | ord("é"), ord("é") << 21 | ord("t"), ord("é") << 21 | ord(" ")}
+    codes, counts = language_profiles.ngram_counts("Été, 42 été! a\n x_y")
+    written = ["".join(chr(code >> k & 0x1FFFFF) for k in (42, 21, 0) if code >> k) for code in codes.tolist()]
+    assert dict(zip(written, counts.tolist())) == want
+    top = language_profiles.most_frequent(codes, counts)
+    assert top[0] == ord("é") and len(top) == len(codes)
 
 
 def test_labels_of_held_out_documents_are_not_read(spark):
