@@ -30,8 +30,11 @@ BACKOFF = 0.4
 #: Count of a word that no other document has.
 UNSEEN = 0.5
 #: Bytes of text in a block, and words per partition of the count table.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 8_000_000
 PARTITION_WORDS = 4_000_000
+#: Bits by which the hashes of n-grams exceed the number of words: a count is
+#: wrong once in some 300,000 n-grams, however large the corpus.
+SPARE_BITS = 20
 
 _PLACE = np.random.default_rng(5).integers(1, 2**63, 8, dtype=np.uint64) | np.uint64(1)
 
@@ -68,22 +71,22 @@ def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             )
 
 
-def _ngrams(row) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the hash of the n-gram that starts at each word, and
-    which words start one within their document."""
+def _ngrams(row, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order, the hash of the n-gram that starts at each word, in so
+    many bits, and which words start one within their document."""
     words = np.frombuffer(row.known, np.uint64)[restored(row.codes, np.uint32)]
     n_words = np.asarray(row.n_words, np.int64)
     left = np.repeat(np.cumsum(n_words), n_words) - np.arange(len(words))
     sums = np.zeros(len(words), np.uint64)
     for order in range(1, ORDER + 1):
         sums[: len(words) - order + 1] += words[order - 1 :] * _PLACE[order - 1]
-        yield mix64(sums + np.uint64(order)), left >= order
+        yield mix64(sums + np.uint64(order)) >> np.uint64(64 - bits), left >= order
 
 
-def _asked(row, n_parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _asked(row, bits: int, n_parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct n-grams of a block in order of their partition, ascending
     within it, their counts and where each partition ends."""
-    keys = np.concatenate([h[ok] for h, ok in _ngrams(row)])
+    keys = np.concatenate([h[ok] for h, ok in _ngrams(row, bits)])
     distinct, counts = np.unique(keys, return_counts=True)
     part = (distinct % np.uint64(n_parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
@@ -102,7 +105,7 @@ def _add_up(group: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def score_block(row, keys: np.ndarray, totals: np.ndarray, n_corpus: int) -> np.ndarray:
+def score_block(row, keys: np.ndarray, totals: np.ndarray, n_corpus: int, bits: int) -> np.ndarray:
     """The log score of each document of a block."""
     n_words = np.asarray(row.n_words, np.int64)
     doc = np.repeat(np.arange(len(n_words)), n_words)
@@ -110,7 +113,7 @@ def score_block(row, keys: np.ndarray, totals: np.ndarray, n_corpus: int) -> np.
     keys, totals = keys[order], totals[order]
     score = np.zeros(0)
     context = np.zeros(0)
-    for n, (hashes, ok) in enumerate(_ngrams(row), 1):
+    for n, (hashes, ok) in enumerate(_ngrams(row, bits), 1):
         at = np.searchsorted(keys, hashes[ok])
         _, where, own = np.unique(doc[ok] * len(keys) + at, return_inverse=True, return_counts=True)
         count = np.zeros(len(doc))
@@ -141,27 +144,33 @@ def ngram_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
     n_corpus = blocks.select(F.sum(F.aggregate("n_words", F.lit(0).cast("long"), lambda s, n: s + n))).first()[0] or 0
     n_parts = max(n_corpus // PARTITION_WORDS + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
+    bits = min(n_corpus.bit_length() + SPARE_BITS, 63)
+
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples(index=False):
-                keys, counts, ends = _asked(row, n_parts)
+                keys, counts, ends = _asked(row, bits, n_parts)
                 parts = np.flatnonzero(np.diff(ends, prepend=0))
                 cuts = ends[parts][:-1]
                 if len(parts):
                     yield pd.DataFrame(
                         {
-                            # Keys ascend, so the gaps between them are the smaller numbers.
+                            # Keys of a part ascend and have the same remainder, so what is
+                            # sent is the gaps between their quotients: small numbers.
                             "block": row.block, "part": parts,
-                            "keys": [squeezed(np.diff(k, prepend=np.uint64(0))) for k in np.split(keys, cuts)],
+                            "keys": [
+                                squeezed(np.diff(k // np.uint64(n_parts), prepend=np.uint64(0)))
+                                for k in np.split(keys, cuts)
+                            ],
                             "counts": [squeezed(c.astype(np.uint32)) for c in np.split(counts, cuts)],
                         }
                     )
 
     def score(asked: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = next(asked.itertuples(index=False))
-        keys, _, _ = _asked(row, n_parts)
+        keys, _, _ = _asked(row, bits, n_parts)
         totals = [restored(t, np.int64) for t in answers.sort_values("part")["totals"]]
-        scores = score_block(row, keys, np.concatenate([np.zeros(0, np.int64), *totals]), n_corpus)
+        scores = score_block(row, keys, np.concatenate([np.zeros(0, np.int64), *totals]), n_corpus, bits)
         return pd.DataFrame({"doc_id": row.ids, "n_words": row.n_words, "log_score": scores})
 
     counts = blocks.mapInPandas(ask, "block long, part int, keys binary, counts binary")
