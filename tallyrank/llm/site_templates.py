@@ -1,10 +1,10 @@
 """Main text of web pages, with site templates removed.
 
-Every page is parsed into blocks of text, each with a hash of every element
-subtree around it.  Spark counts, per host, on how many distinct articles a
-subtree occurs; subtrees that recur on several of them are template, however
-large the host is, and their blocks are deleted.  What is a menu, advert, form or
-reader comment by its element, role or class goes already while parsing.
+Every page is parsed into blocks of text and the elements around them, each with
+a hash of its subtree.  Spark counts, per host, on how many distinct articles a
+subtree occurs; subtrees that recur are template, and their blocks are deleted.
+What is a menu, advert, form or reader comment by its element, role or class goes
+already while parsing.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,20 +24,24 @@ from tallyrank.operators.joins import broadcast_if_small
 from tallyrank.sources.tables import read_table
 
 #: A subtree is template when at least this many distinct articles of a host
-#: have it.  No share of the host is asked for: a section's menu is on few of
-#: its pages.
+#: have it in the same place.  No share of the host is asked for: a section's menu
+#: is on few of its pages.
 LEAST_ARTICLES = 3
-#: Single items and cells, and single paragraphs of a marked article, recur in
-#: ordinary text too.  They are template only on this many articles and this
-#: share of the host's.
+#: Items, cells, and all that is inside a marked article recur in ordinary text
+#: too, as do subtrees in changing places.  They are template only on this many
+#: articles and this share of the host's.
 LEAST_FOR_TEXT = 10
 LEAST_SHARE_FOR_TEXT = 0.5
+#: Pages that share their longest block are versions of one article.  So many of
+#: the longest are kept, as the first may itself be on most of the host's pages.
+LONGEST = 3
 
+#: A name with or without a value; only a quote that begins the value quotes it.
+_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _TAG = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>|(/?)([A-Za-z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^>"'])*+)>)""", re.S
+    rf"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>|(/?)([A-Za-z][^\s/>]*+)((?:[\s/]*+{_ATTRIBUTE})*+)[\s/]*+>)""", re.S
 )
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_VALUES = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+""")
 #: Elements whose content is no markup.
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "xmp"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -45,23 +50,32 @@ DROPPED = {
     "head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "object", "canvas",
     "audio", "video", "label", "fieldset",
 }
-#: Words in a class, id or role that mark the same.
+#: Words in a class, id or role that mark the same, if the rest of the name only
+#: says where it is: a "site-menu" is marked, a "share-price" is not.
 MARKED = {
     "ad", "ads", "adv", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disclaimer", "footer", "form",
     "masthead", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo",
-    "promotion", "related", "replies", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsor",
-    "sponsored", "subscribe", "toolbar", "widget",
+    "promotion", "related", "replies", "reply", "respond", "share", "sharing", "sidebar", "signup", "social",
+    "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+PLACES = {
+    "area", "bar", "block", "body", "bottom", "box", "buttons", "container", "content", "global", "group", "header",
+    "inner", "item", "left", "links", "list", "main", "outer", "page", "panel", "primary", "reader", "right",
+    "secondary", "section", "site", "thread", "top", "user", "wrap", "wrapper",
+}
+#: Marks of an article element that is a reader's comment.
+COMMENTS = {"comment", "comments", "replies", "reply", "respond"}
 #: Elements inside a line of text; all others begin and end a block.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
     "img", "ins", "kbd", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub",
     "sup", "time", "tt", "u", "var", "wbr",
 }
-#: Elements that hold one item or cell, and one paragraph.
+#: Elements that hold one item or cell.
 ITEMS = {"li", "dt", "dd", "tr", "td", "th", "option"}
-PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figcaption"} | INLINE
+#: Elements that hold the main text.
+ROOTS = {"article", "main"}
 #: An element that ends an open one of the given names.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -69,9 +83,17 @@ CLOSES = {
 }
 
 
-def _hash(markup: str) -> int:
-    digest = hashlib.blake2b(" ".join(markup.split()).encode("utf-8", "replace"), digest_size=8).digest()
-    return int.from_bytes(digest, "little", signed=True)
+def _hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little")
+
+
+def _joined(*hashes: int) -> int:
+    """One hash of several in order."""
+    total = 0x9E3779B97F4A7C15
+    for value in hashes:
+        total = (total ^ value) * 0xBF58476D1CE4E5B9 % 2**64
+        total ^= total >> 31
+    return total
 
 
 def _is_dropped(name: str, attributes: str, in_article: bool) -> bool:
@@ -79,39 +101,69 @@ def _is_dropped(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes:
         return False
-    if _HIDDEN.search(attributes):
+    values = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _VALUES.finditer(attributes)}
+    if "hidden" in values or values.get("aria-hidden") == "true":
+        return True
+    if re.search(r"display\s*:\s*none", values.get("style", "")):
         return True
-    if name in ("article", "main", "body", "html"):
+    if name in ("main", "body", "html"):
         return False
-    words = {w for m in _NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
-    return not words.isdisjoint(MARKED)
+    marks = COMMENTS if name == "article" else MARKED
+    for given in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
+        words = set(re.findall("[^\\W\\d_]+", given))
+        if words & marks and words <= marks | PLACES:
+            return True
+    return False
+
+
+class _Element:
+    """An open element that begins a block: where its text starts, its subtree
+    so far, and its place among its siblings."""
+
+    def __init__(self, name: str, first: int, parent: _Element | None) -> None:
+        self.name, self.first, self.end, self.parent = name, first, first, parent
+        self.subtree, self.children, self.holds_root = _joined(*name.encode()), 0, name in ROOTS
+        self.number = 0
+        if parent:
+            self.number, parent.children = parent.children, parent.children + 1
 
 
-def parse_blocks(page: str) -> list[tuple[str, list[int]]]:
-    """The blocks of text in page order, each with the hashes of the element
-    subtrees around it, odd for single pieces of text.  If the page has an article
-    (or else a main element), only what is inside counts."""
-    stack: list[list] = []  # name, start, dropped, root, number
-    blocks: list[tuple[str, list[int], int]] = []
-    spans: list[list] = []  # start, end, name
+def parse_blocks(page: str) -> tuple[list[str], list[dict]]:
+    """The blocks of text in page order, and the elements around them: the
+    range of their blocks and the keys by which they may recur, odd for those of
+    text.  If at least half of the text is in articles (or else in a main
+    element), only what is inside counts."""
+    stack: list[tuple[str, int, _Element | None]] = []  # name, dropped, element
+    opened: Counter[str] = Counter()
+    roots: Counter[str] = Counter()
+    blocks: list[tuple[str, int]] = []
+    elements: list[_Element] = []
+    inner: _Element | None = None
     text: list[str] = []
-    dropped = root = at = 0
+    dropped = at = 0
 
     def end_block() -> None:
         if text:
             words = " ".join(html.unescape("".join(text)).split())
             if words:
-                blocks.append((words, [s[4] for s in stack if s[3] == 0], root))
+                blocks.append((words, 2 if roots["article"] else 1 if roots["main"] else 0))
+                if inner:
+                    inner.subtree = _joined(inner.subtree, _hash(words))
             text.clear()
 
-    def close(depth: int, end: int) -> None:
-        nonlocal dropped, root
+    def close(depth: int) -> None:
+        nonlocal dropped, inner
         while len(stack) > depth:
-            _, _, was_dropped, was_root, number = stack.pop()
-            spans[number][1] = end
+            name, was_dropped, element = stack.pop()
             dropped -= was_dropped
-            if was_root:
-                root = max((s[3] for s in stack), default=0)
+            opened[name] -= 1
+            if element:
+                roots[name] -= name in ROOTS
+                element.end = len(blocks)
+                inner = element.parent
+                if inner:
+                    inner.subtree = _joined(inner.subtree, element.subtree)
+                    inner.holds_root |= element.holds_root
 
     while at < len(page):
         tag = _TAG.search(page, at)
@@ -127,11 +179,9 @@ def parse_blocks(page: str) -> list[tuple[str, list[int]]]:
         if name not in INLINE and not dropped:
             end_block()
         if tag[1]:
-            for depth in range(len(stack) - 1, -1, -1):
+            for depth in range(len(stack) - 1, -1, -1) if opened[name] else ():
                 if stack[depth][0] == name:
-                    if name not in INLINE and not dropped:
-                        end_block()
-                    close(depth, at)
+                    close(depth)
                     break
                 if stack[depth][0] in ("article", "main", "body") and name in INLINE | {"p"}:
                     break
@@ -145,27 +195,44 @@ def parse_blocks(page: str) -> list[tuple[str, list[int]]]:
         if name not in INLINE:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == "p" or stack[depth][0] in CLOSES.get(name, ()):
-                    close(depth, tag.start())
+                    close(depth)
                     break
                 if stack[depth][0] not in INLINE:
                     break
-        is_dropped = int(_is_dropped(name, tag[3], root > 0))
-        is_root = 0 if is_dropped or dropped else {"article": 2, "main": 1}.get(name, 0)
-        stack.append([name, tag.start(), is_dropped, is_root, len(spans)])
-        spans.append([tag.start(), len(page), name])
+        is_dropped = int(_is_dropped(name, tag[3], roots.total() > 0))
         dropped += is_dropped
-        root = max(root, is_root)
+        element = None
+        opened[name] += 1
+        if not dropped and name not in INLINE:
+            element = inner = _Element(name, len(blocks), inner)
+            elements.append(element)
+            roots[name] += name in ROOTS
+        stack.append((name, is_dropped, element))
     end_block()
-    best = max((b[2] for b in blocks), default=0)
-    wanted = [b for b in blocks if b[2] == best]
-    pieces = ITEMS | PARAGRAPHS if best else ITEMS
-    known: dict[int, int] = {}
-    for _, around, _ in wanted:
-        for number in around:
-            if number not in known:
-                start, end, name = spans[number]
-                known[number] = _hash(page[start:end]) & ~1 | (name in pieces)
-    return [(words, [known[n] for n in around]) for words, around, _ in wanted]
+    close(0)
+
+    sizes = Counter()
+    for words, root in blocks:
+        sizes[root] += len(words)
+    best = 2 if 2 * sizes[2] >= sizes.total() else 1 if 2 * (sizes[2] + sizes[1]) >= sizes.total() else 0
+    kept = [root >= best for _, root in blocks]
+    before = [0]
+    for is_kept in kept:
+        before.append(before[-1] + is_kept)
+    places: dict[_Element | None, tuple[int, int]] = {None: (0, 0)}
+    around = []
+    for element in elements:
+        # Its way from the top, counted from the first and from the last sibling.
+        start, end = places[element.parent]
+        last = element.parent.children - element.number if element.parent else 0
+        places[element] = (_joined(start, element.number), _joined(end, last))
+        first, after = before[element.first], before[element.end]
+        if first < after and not element.holds_root:
+            keys = [element.subtree | 1]
+            if not best and element.name not in ITEMS:
+                keys += [_joined(element.subtree, place) & ~1 for place in places[element]]
+            around.append({"first": first, "after": after, "keys": [k - 2**63 for k in keys]})
+    return [words for (words, _), is_kept in zip(blocks, kept) if is_kept], around
 
 
 def _parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,28 +241,40 @@ def _parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(
             {
                 "page_id": frame["page_id"], "url": frame["url"], "host": frame["host"],
-                "blocks": [[{"text": t, "subtrees": s} for t, s in blocks] for blocks in parsed],
-                "article": [_hash("\n".join(t for t, _ in blocks)) for blocks in parsed],
+                "blocks": [blocks for blocks, _ in parsed], "elements": [elements for _, elements in parsed],
+                "longest": [
+                    [_hash(b) - 2**63 for b in sorted(blocks, key=len, reverse=True)[:LONGEST]] for blocks, _ in parsed
+                ],
             }
         )
 
 
-def _subtrees(parsed: DataFrame, *kept: str) -> DataFrame:
-    """One row per distinct subtree of each page, with the columns ``kept``."""
-    around = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["subtrees"])))
-    return parsed.select(*kept, F.explode(around).alias("subtree"))
+def _is_common(seen: str, n: str) -> F.Column:
+    return (F.col(seen) >= LEAST_FOR_TEXT) & (F.col(seen) >= LEAST_SHARE_FOR_TEXT * F.col(n))
+
+
+def _articles(parsed: DataFrame) -> DataFrame:
+    """``row, host, article``: pages with the same article are versions of it.
+    An article is named by its longest block that most of the host lacks."""
+    longest = parsed.select("row", "host", F.posexplode("longest").alias("place", "article"))
+    n = longest.filter("place = 0").groupBy("host").agg(F.count("*").alias("n"))
+    seen = longest.groupBy("host", "article").agg(F.count("*").alias("seen")).filter(F.col("seen") >= LEAST_FOR_TEXT)
+    common = seen.join(n, "host").filter(_is_common("seen", "n")).select("host", "article", F.lit(1).alias("common"))
+    rated = longest.join(broadcast_if_small(common), ["host", "article"], "left")
+    first = F.min(F.struct(F.coalesce("common", F.lit(0)).alias("common"), "place", "article"))
+    return rated.groupBy("row", "host").agg(first.alias("first")).select("row", "host", F.col("first.article"))
 
 
-def template_subtrees(parsed: DataFrame) -> DataFrame:
-    """``host, subtree`` of the subtrees that recur across distinct articles of
-    a host.  Copies of one article count once, so they never make it a
-    template."""
-    seen = _subtrees(parsed, "host", "article").distinct().groupBy("host", "subtree").agg(F.count("*").alias("seen"))
-    n = parsed.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("n"))
-    is_text = F.col("subtree").bitwiseAND(F.lit(1)) == 1
-    common = (F.col("seen") >= LEAST_FOR_TEXT) & (F.col("seen") >= LEAST_SHARE_FOR_TEXT * F.col("n"))
+def template_subtrees(parsed: DataFrame, articles: DataFrame) -> DataFrame:
+    """``host, key`` of the subtrees that recur across distinct articles of a
+    host.  Versions of one article count once, so they never make it a template."""
+    keys = F.array_distinct(F.flatten("elements.keys"))
+    found = parsed.select("row", F.explode(keys).alias("key")).join(articles, "row")
+    seen = found.select("host", "article", "key").distinct().groupBy("host", "key").agg(F.count("*").alias("seen"))
+    n = articles.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("n"))
+    is_text = F.col("key").bitwiseAND(F.lit(1)) == 1
     several = seen.filter(F.col("seen") >= LEAST_ARTICLES).join(n, "host")
-    return several.filter(~is_text | common).select("host", "subtree")
+    return several.filter(~is_text | _is_common("seen", "n")).select("host", "key")
 
 
 def main_texts(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -209,19 +288,26 @@ def main_texts(spark: SparkSession, pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", "^[^/]*//([^/?#]+)", 1)), F.lit(""))
     raw = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     schema = (
-        "page_id long, url string, host string, "
-        "blocks array<struct<text: string, subtrees: array<long>>>, article long"
+        "page_id long, url string, host string, blocks array<string>, "
+        "elements array<struct<first: int, after: int, keys: array<long>>>, longest array<long>"
     )
     blocks = raw.mapInPandas(_parse, schema).withColumn("row", F.monotonically_increasing_id())
     parsed = stored(spark, blocks, "page-blocks")
-    templates = broadcast_if_small(template_subtrees(parsed))
-    on_page = _subtrees(parsed, "row", "host").join(templates, ["host", "subtree"])
-    on_page = broadcast_if_small(on_page.groupBy("row").agg(F.collect_list("subtree").alias("template")))
-    kept = F.filter(
-        "blocks", lambda b: F.col("template").isNull() | ~F.arrays_overlap(b["subtrees"], F.col("template"))
+    templates = broadcast_if_small(template_subtrees(parsed, stored(spark, _articles(parsed), "articles")))
+    element = F.explode("elements").alias("element")
+    found = parsed.select("row", "host", element).select("row", "host", "element", F.explode("element.keys").alias("key"))
+    ranges = found.join(templates, ["host", "key"]).groupBy("row").agg(
+        F.collect_set(F.struct("element.first", "element.after")).alias("template")
+    )
+
+    def is_template(number: F.Column) -> F.Column:
+        return F.exists("template", lambda r: (r["first"] <= number) & (number < r["after"]))
+
+    kept = F.when(F.col("template").isNull(), F.col("blocks")).otherwise(
+        F.filter("blocks", lambda b, number: ~is_template(number))
     )
-    text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
-    return parsed.join(on_page, "row", "left").select(
+    text = F.array_join(kept, "\n")
+    return parsed.join(ranges, "row", "left").select(
         "page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars")
     )
 
