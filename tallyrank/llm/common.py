@@ -1,14 +1,12 @@
-"""Column helpers and row selection shared by the corpus operators."""
+"""Column helpers shared by the corpus operators."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyrank.operators.joins import broadcast_if_small
-
 #: The white space between words: space, tab, line feed, vertical tab, form
 #: feed and carriage return.
 SPACES = " \t\n\x0b\x0c\r"
@@ -30,13 +28,3 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     reads it (also inside lambdas, where Spark would otherwise evaluate it
     again for every element)."""
     return F.element_at(F.transform(F.array(value), body), 1)
-
-
-def keep_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is not in ``dropped``.
-
-    Texts stay where they are when the dropped ids are few enough to
-    broadcast; otherwise the join shuffles.  Rows with a null doc_id stay.
-    """
-    gone = broadcast_if_small(dropped.select(F.col("doc_id").alias("gone_id")).distinct())
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")

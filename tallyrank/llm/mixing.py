@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tallyrank.llm.common import whole_text, words
+from tallyrank.llm.components import stored
 from tallyrank.operators.joins import broadcast_if_small
 from tallyrank.session import work_dir
 from tallyrank.sources.tables import read_table
@@ -112,12 +113,22 @@ def mix(
     so that nothing is lost.  Repeated rows count each for themselves.  An
     empty table gives an empty mix.  The same seed gives the same mix.
     """
-    path = work_dir(spark, "mix-sizes")
-    docs.select(
-        "doc_id", "source", F.size(words(whole_text())).cast("long").alias("n_tokens"),
-        F.monotonically_increasing_id().alias("row"),
-    ).write.parquet(path)
-    sized = spark.read.parquet(path)
+    numbered = docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row"))
+    return _mix(spark, numbered, max_repeats, target_entropy, budget_tokens, block_tokens, seed).drop("row")
+
+
+def _mix(
+    spark: SparkSession,
+    numbered: DataFrame,
+    max_repeats: float | None = MAX_REPEATS,
+    target_entropy: float | None = None,
+    budget_tokens: float | None = None,
+    block_tokens: int = BLOCK_TOKENS,
+    seed: int = 0,
+) -> DataFrame:
+    """``mix`` of rows (doc_id, source, text, row), with their ``row``."""
+    n_tokens = F.size(words(whole_text())).cast("long").alias("n_tokens")
+    sized = stored(spark, numbered.select("doc_id", "source", n_tokens, "row"), "mix-sizes")
     totals_path = work_dir(spark, "mix-sources")
     source_tokens(sized).write.parquet(totals_path)
     sources = spark.read.parquet(totals_path)
@@ -164,7 +175,7 @@ def mix(
     )
     order = Window.partitionBy("block").orderBy(_unit(F.lit(seed), F.lit(-2), F.col("pass"), F.col("row")), "row", "pass")
     return taken.unionByName(wordless).select(
-        "doc_id", "source", "n_tokens", "pass", "block", F.row_number().over(order).alias("position")
+        "doc_id", "source", "n_tokens", "pass", "block", F.row_number().over(order).alias("position"), "row"
     )
 
 
@@ -175,10 +186,17 @@ def mixed_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents of the mix with their own columns, each as often as the
-    mix uses it."""
-    uses = mix(spark, docs).groupBy(F.col("doc_id").alias("used_id")).agg((F.max("pass") + 1).alias("uses"))
-    often = broadcast_if_small(uses.filter("uses > 1"))
-    again = docs.join(often, docs["doc_id"] == often["used_id"]).withColumn(
-        "used_id", F.explode(F.sequence(F.lit(2), F.col("uses").cast("int")))
+    mix uses it, in the order of its blocks.
+
+    Rows are told apart by number, so documents may share a doc_id; the
+    numbered rows are stored, so that a second read of ``docs`` cannot number
+    them differently.  Texts may be null or empty; an empty table stays empty.
+    """
+    numbered = stored(
+        spark, docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents"
+    )
+    places = _mix(spark, numbered.select("doc.doc_id", "doc.source", "doc.text", "row")).groupBy("row").agg(
+        F.collect_list(F.struct("block", "position")).alias("uses")
     )
-    return docs.unionByName(again.select(*(docs[c] for c in docs.columns)))
+    used = numbered.join(broadcast_if_small(places), "row").select("doc", F.inline("uses"))
+    return used.repartitionByRange("block", "position").sortWithinPartitions("block", "position").select("doc.*")

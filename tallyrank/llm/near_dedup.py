@@ -22,18 +22,22 @@ and no link that could join two components is left out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.llm.common import keep_documents, whole_text
+from tallyrank.llm.common import whole_text
 from tallyrank.llm.components import component_roots, stored
 from tallyrank.llm.shingles import mix64, shingle_sets
 from tallyrank.operators.joins import broadcast_if_small
 from tallyrank.sources.tables import read_table
 
+#: Words in a shingle: in a report of all documents, and where copies are dropped.
+REPORTED_WIDTH = 4
+DROPPING_WIDTH = 5
 #: Least similarity of linked documents, in hundredths.
 THRESHOLD = 80
 #: Minima per document, and how many form a band.  Two documents at the
@@ -91,10 +95,10 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (matches / F.lit(float(MINIMA)) - F.lit(chance)) / F.lit(1 - chance)
 
 
-def _sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sign(frames: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = []
-        for shingles in shingle_sets(frame["text"].tolist()):
+        for shingles in shingle_sets(frame["text"].tolist(), width):
             if len(shingles):
                 least = minima(shingles)
                 total = mix64(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)
@@ -107,9 +111,9 @@ def _sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out
 
 
-def _sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sets(frames: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        sets = [s.view(np.int64) for s in shingle_sets(frame["text"].tolist())]
+        sets = [s.view(np.int64) for s in shingle_sets(frame["text"].tolist(), width)]
         yield pd.DataFrame({"id": frame["doc_id"], "shingles": sets})
 
 
@@ -140,13 +144,14 @@ def _confirmed(spark: SparkSession, pairs: DataFrame, nodes: DataFrame, sets: Da
 def _divided(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """The rows (bucket, id, label) of buckets with several labels."""
     buckets = rows.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi"))
-    return stored(spark, rows.join(buckets.filter("lo < hi").select("bucket"), "bucket"), "divided")
+    return stored(spark, rows.join(broadcast_if_small(buckets.filter("lo < hi").select("bucket")), "bucket"), "divided")
 
 
 def _centre_pairs(rows: DataFrame, order: Column) -> DataFrame:
     """Every member of a bucket with the bucket's first member by ``order``."""
     centres = rows.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "id", "label")).alias("centre"))
-    pairs = rows.join(centres, "bucket").select(
+    # Rows stay where they are, however many a bucket has.
+    pairs = rows.join(broadcast_if_small(centres), "bucket").select(
         F.col("id").alias("a"), F.col("centre.id").alias("b"), F.col("label").alias("la"), F.col("centre.label").alias("lb")
     )
     return pairs.filter("la != lb")
@@ -216,12 +221,12 @@ def _link_buckets(spark: SparkSession, members: DataFrame, nodes: DataFrame, set
     return labels
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = REPORTED_WIDTH) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id, kept.
 
-    Documents are linked when their sets of 4-word shingles (A-Z as a-z) have
-    a Jaccard similarity of at least 0.8; component_id is the least doc_id
-    that links reach, and that document is kept.  A text with fewer than four
+    Documents are linked when their sets of shingles of ``width`` words (A-Z as
+    a-z) have a Jaccard similarity of at least 0.8; component_id is the least
+    doc_id that links reach, and that document is kept.  A text with fewer
     words is one shingle; a null, empty or blank text has none, is linked with
     nothing and kept.  Rows that share a doc_id are one document, and a null
     doc_id is linked with nothing.  An empty table gives an empty result.
@@ -230,7 +235,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     signed = stored(
         spark,
         texts.mapInPandas(
-            _sign, "doc_id long, n_shingles long, same binary, bands array<long>, bits array<long>"
+            partial(_sign, width=width), "doc_id long, n_shingles long, same binary, bands array<long>, bits array<long>"
         ),
         "signatures",
     )
@@ -244,7 +249,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     candidates = broadcast_if_small(members.select(F.col("id").alias("candidate")).distinct())
     wanted = texts.join(candidates, texts["doc_id"] == candidates["candidate"], "left_semi")
-    sets = stored(spark, wanted.mapInPandas(_sets, "id long, shingles array<long>").dropDuplicates(["id"]), "sets")
+    sets = stored(spark, wanted.mapInPandas(partial(_sets, width=width), "id long, shingles array<long>").dropDuplicates(["id"]), "sets")
     labels = _link_buckets(spark, members, nodes.select("id", "bits"), sets)
 
     component = nodes.join(labels, "id", "left").select("same", F.coalesce("label", "id").alias("component_id"))
@@ -265,5 +270,16 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, with its own columns."""
-    return keep_documents(docs, near_duplicates(spark, docs).filter("NOT kept"))
+    """One row of each near-duplicate group, with its own columns.
+
+    Rows are told apart by number, not by doc_id, so a document with several
+    texts loses only those that are copies; the numbered rows are stored, so
+    that a second read of ``docs`` cannot number them differently.  Texts
+    without words all stay; an empty table stays empty.
+    """
+    numbered = stored(
+        spark, docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents"
+    )
+    groups = near_duplicates(spark, numbered.select(F.col("row").alias("doc_id"), "doc.text"), DROPPING_WIDTH)
+    copies = broadcast_if_small(groups.filter("NOT kept").select(F.col("doc_id").alias("row")))
+    return numbered.join(copies, "row", "left_anti").select("doc.*")
