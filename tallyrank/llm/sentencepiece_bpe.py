@@ -30,9 +30,9 @@ from tallyrank.sources.tables import read_table
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
-#: Documents encoded together, and segments whose results are kept.
+#: Documents encoded together, and letters in segments whose results are kept.
 BATCH_DOCUMENTS = 512
-KEPT_SEGMENTS = 500_000
+KEPT_LETTERS = 5_000_000
 #: Segments above this many symbols are merged with a heap: rounds over one
 #: long segment would take time in the square of its length.
 LONG_SEGMENT = 2_000
@@ -78,6 +78,7 @@ class Encoder:
         self.symbols, self.n_pieces = symbols, n
         self.characters = {i: c for c, i in symbols.items() if i >= n}
         self.spelt = _Table(self._spell)
+        self.kept = 0
         # Ranks by falling score; equal scores share a rank.
         scores = sorted({model.get_score(i) for i in own.values()}, reverse=True)
         rank = {s: k for k, s in enumerate(scores)}
@@ -184,8 +185,6 @@ class Encoder:
         return ",".join(str(self.byte_ids[b]) for b in data), len(data), data
 
     def _learn(self, segments: set[str]) -> None:
-        if len(self.known) + len(segments) > KEPT_SEGMENTS:
-            self.known.clear()
         short = [s for s in segments if len(s) <= LONG_SEGMENT]
         long = [s for s in segments if len(s) > LONG_SEGMENT]
         spelt, known = self.spelt, self.known
@@ -204,8 +203,10 @@ class Encoder:
         used = set().union(*cut) if cut else set()
         new = used.difference(self.known)
         if new:
-            if len(self.known) + len(new) > KEPT_SEGMENTS:
-                new = used
+            self.kept += sum(map(len, new))
+            if self.kept > KEPT_LETTERS:
+                self.known.clear()
+                self.kept, new = sum(map(len, used)), used
             self._learn(new)
         known = self.known
         return [[known[s] for s in c] for c in cut]
