@@ -5,6 +5,8 @@
     python -m tallyrank suffix-max --input LISTS --output OUT --quarantine BAD
     python -m tallyrank count-stream --watch DIR --snapshot SNAP --checkpoint CKPT \\
         [--trigger-seconds 10] [--timeout-seconds 1000] [--available-now]
+    python -m tallyrank archive --watch DIR --archive DIR
+    python -m tallyrank export-provinces --docs DOCS --date 2026-03-01 --target DIR [--format json]
 
 The session comes from the environment (``spark-submit`` settings or a local
 default); ``spark.checkpoint.dir`` should name a shared folder on a cluster.
@@ -13,6 +15,7 @@ default); ``spark.checkpoint.dir`` should name a shared folder on a cluster.
 from __future__ import annotations
 
 import argparse
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +48,17 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     stream.add_argument("--files-per-trigger", type=int, default=None)
     stream.add_argument("--max-file-age", default=None, help="skip files this much older than the newest, e.g. 7d")
     stream.add_argument("--state-partitions", type=int, default=None)
+
+    archive = sub.add_parser("archive", help="add new files of a watched folder to an archive by arrival day")
+    archive.add_argument("--watch", required=True)
+    archive.add_argument("--archive", required=True)
+    archive.add_argument("--files-per-trigger", type=int, default=None)
+
+    export = sub.add_parser("export-provinces", help="provinces of one crawl day as 50-line files")
+    export.add_argument("--docs", required=True, help="document collection: path of a folder or file")
+    export.add_argument("--format", default="parquet", help="its format, for example parquet or json")
+    export.add_argument("--date", type=date.fromisoformat, required=True, help="UTC crawl day, as 2026-03-01")
+    export.add_argument("--target", required=True, help="watched folder that gets the files")
     return parser.parse_args(argv)
 
 
@@ -66,6 +80,19 @@ def main(argv: list[str] | None = None) -> None:
 
         job = top_values_job if args.job == "top-values" else suffix_max_job
         job(spark, args.input, args.output, args.quarantine).show(truncate=False)
+    elif args.job == "archive":
+        from tallyrank.streaming.archive import archive_job
+
+        archive_job(spark, args.watch, args.archive, args.files_per_trigger)
+    elif args.job == "export-provinces":
+        from tallyrank.plans.daily_export import export_day_job
+
+        reader = spark.read.format(args.format)
+        if args.format == "json":
+            # JSON holds no type for the time that the export filters by.
+            reader = reader.schema("_id string, head struct<text: string>, crawled_at timestamp")
+        done = export_day_job(reader.load(args.docs), args.date, args.target)
+        print(f"exported {args.date}" if done else f"{args.date} was exported before")
     else:
         from tallyrank.streaming.files import line_stream
         from tallyrank.streaming.jobs import province_stream_count_job

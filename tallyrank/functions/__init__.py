@@ -4,6 +4,7 @@ from tallyrank.functions.text import (
     DECIMAL_PATTERN,
     WHITESPACE,
     epoch_label,
+    escape_breaks,
     first_field,
     is_ascii_decimal,
     key_count_line,
@@ -12,12 +13,15 @@ from tallyrank.functions.text import (
     path_segment,
     second_field,
     strip_ws,
+    unescape_breaks,
+    utc_day,
 )
 
 __all__ = [
     "DECIMAL_PATTERN",
     "WHITESPACE",
     "epoch_label",
+    "escape_breaks",
     "first_field",
     "is_ascii_decimal",
     "key_count_line",
@@ -26,4 +30,6 @@ __all__ = [
     "path_segment",
     "second_field",
     "strip_ws",
+    "unescape_breaks",
+    "utc_day",
 ]

@@ -104,3 +104,25 @@ def path_segment(path: Column | str, index: int, sep: str = "/") -> Column:
     """Zero-based ``index``-th segment of a ``sep``-separated path; null when
     the path has fewer segments."""
     return F.try_element_at(F.split(_col(path), F.lit(sep), -1), F.lit(index + 1))
+
+
+def utc_day(ts: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def escape_breaks(text: Column | str) -> Column:
+    r"""``text`` on one line: line feeds and carriage returns become ``\n`` and
+    ``\r``, and a backslash becomes two."""
+    doubled = F.replace(_col(text), F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(doubled, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def unescape_breaks(line: Column | str) -> Column:
+    """The text that ``escape_breaks`` put on a line."""
+
+    def breaks(part: Column) -> Column:
+        return F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+
+    # Between doubled backslashes, a single one can only mark a break.
+    return F.array_join(F.transform(F.split(_col(line), r"\\\\"), breaks), "\\")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyrank.functions.text import epoch_label, key_count_line
+from tallyrank.functions.text import epoch_label, escape_breaks, key_count_line, utc_day
 from tallyrank.operators import extraction as X
 from tallyrank.operators.ranking import rank_rows, top_k
 from tallyrank.plans.sqlparts import HEADLINES, WS
@@ -29,13 +29,6 @@ def news_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "news_docs")
 
 
-def utc_day(ts: str) -> F.Column:
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(
-        F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int")
-    )
-
-
 # ------------------------------------------------------------ projection
 
 def headline_texts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -292,9 +285,10 @@ def ordered_provinces(docs: DataFrame) -> DataFrame:
 
 def export_provinces_job(docs: DataFrame, out_dir: str) -> DataFrame:
     """Write accepted provinces in document order as 50-line text files,
-    one file per ``chunk=<n>`` folder; returns the written rows."""
+    one file per ``chunk=<n>`` folder; returns the written rows.  A line break
+    inside a name is written as ``escape_breaks`` does."""
     rows = ordered_provinces(docs)
-    write_chunks(rows, out_dir, "province")
+    write_chunks(rows.withColumn("name", escape_breaks("province")), out_dir, "name")
     return rows.select("chunk", "line_no", "province")
 
 

@@ -9,10 +9,10 @@ independently; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyrank.functions.text import strip_ws
+from tallyrank.functions.text import strip_ws, utc_day
 from tallyrank.operators.aggregates import (
     exact_subtotal,
     exact_total,
@@ -22,8 +22,8 @@ from tallyrank.operators.aggregates import (
 from tallyrank.operators.joins import broadcast_if_small
 from tallyrank.operators.parse import parse_key_value, valid_key_values
 from tallyrank.operators.ranking import rank_rows, top_k, top_k_per_group
-from tallyrank.plans.news import utc_day
 from tallyrank.plans.sqlparts import PARSED_SCORES, WS
+from tallyrank.session import work_dir
 from tallyrank.sources.tables import read_table
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -206,9 +206,10 @@ def duplicate_score_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Each file gets a fingerprint: its line count and two order-sensitive
     64-bit hash folds of (line_no, line).  Files sharing a fingerprint are
-    candidates; each candidate is then checked line by line against the
-    smallest-named file of its group (one join on (file, line_no), never all
-    pairs), and only confirmed copies are reported.
+    candidates; their lines are then compared, place by place, with those of
+    the smallest-named file of the group, and only confirmed copies are
+    reported.  The lines are read twice: for the fingerprints, which are stored,
+    and for the candidates.
     """
     lines = score_lines(spark, base_dir).select("file_name", "line_no", "line")
     prints = lines.groupBy("file_name").agg(
@@ -216,30 +217,20 @@ def duplicate_score_files(spark: SparkSession, base_dir: str) -> DataFrame:
         F.bit_xor(F.xxhash64("line_no", "line")).alias("_h1"),
         F.bit_xor(F.xxhash64(F.lit("content"), "line", "line_no")).alias("_h2"),
     )
+    path = work_dir(spark, "file-prints")
+    prints.write.parquet(path)
+    prints = spark.read.parquet(path)
     groups = prints.groupBy("n_lines", "_h1", "_h2").agg(
         F.min("file_name").alias("original"), F.count(F.lit(1)).alias("_files")
     ).where(F.col("_files") >= 2)
-    candidates = prints.join(groups, on=["n_lines", "_h1", "_h2"]).select(
-        "file_name", "original", "n_lines"
+    candidates = prints.join(groups, on=["n_lines", "_h1", "_h2"]).select("file_name", "original", "n_lines")
+    own = F.when(F.col("file_name") == F.col("original"), F.col("line"))
+    compared = lines.join(broadcast_if_small(candidates), on="file_name").withColumn(
+        "_same", F.col("line").eqNullSafe(F.max(own).over(Window.partitionBy("original", "line_no")))
     )
-    copies = candidates.where(F.col("file_name") != F.col("original"))
-    mine = lines.join(copies.select("file_name", "original"), on="file_name")
-    originals = copies.select(F.col("original").alias("file_name")).distinct()
-    theirs = lines.join(originals, on="file_name", how="left_semi").select(
-        F.col("file_name").alias("original"), "line_no", F.col("line").alias("_other")
-    )
-    diffs = (
-        mine.join(theirs, on=["original", "line_no"], how="left")
-        .groupBy("file_name")
-        .agg(F.count(F.when(~F.col("line").eqNullSafe(F.col("_other")), 1)).alias("_bad"))
-    )
-    confirmed = copies.join(diffs.where(F.col("_bad") == 0), on="file_name").select(
-        "file_name", "original", "n_lines"
-    )
-    originals = confirmed.select(
-        F.col("original").alias("file_name"), "original", "n_lines"
-    ).distinct()
-    return confirmed.unionByName(originals)
+    files = compared.groupBy("file_name", "original", "n_lines").agg(F.bool_and("_same").alias("_same"))
+    confirmed = files.where("_same").withColumn("_files", F.count(F.lit(1)).over(Window.partitionBy("original")))
+    return confirmed.where(F.col("_files") >= 2).select("file_name", "original", "n_lines")
 
 
 DUPLICATE_SCORE_FILES_SQL = """

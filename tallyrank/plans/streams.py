@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrank.functions.text import unescape_breaks
 from tallyrank.plans.news import export_provinces_job, news_docs
 from tallyrank.plans.spool import spool_files, spool_lines
 from tallyrank.session import work_dir
@@ -34,6 +35,7 @@ def province_count_end_to_end_job(
     snapshot as ``province``, ``count``, ``line``."""
     export_provinces_job(docs, watch_dir)
     lines = line_stream(spark, watch_dir, ["chunk"], max_files_per_trigger=max_files_per_trigger)
+    lines = lines.withColumn("value", unescape_breaks("value"))
     jobs.province_stream_count_job(lines, snapshot_dir, checkpoint_dir, preview_rows=0)
     return read_snapshot(spark, snapshot_dir, key="province")
 

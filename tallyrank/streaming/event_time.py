@@ -12,8 +12,8 @@ file, inside and across micro-batches:
   the batch's files when they are few, a distributed prefix maximum when a
   batch holds many) combined with the greatest write time of earlier
   batches;
-* counts of windows still open are kept as state in ``state_dir`` (one
-  folder per batch id, so a replayed batch recomputes the same state);
+* counts of windows still open are kept as state in ``state_dir``, versioned
+  by batch, so a replayed batch starts from the same state;
 * a window is emitted to ``out_dir/batch_id=<n>`` in the batch that closes
   it, and dropped from the state.
 
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrank.streaming.derived import running_max_before
-from tallyrank.sources.tables import read_parquet_or_none
+from tallyrank.sources.versions import VersionedTable, read_version
 
 HOUR_MICROS = 3_600_000_000
 
@@ -39,6 +39,16 @@ HOUR_MICROS = 3_600_000_000
 WINDOW_FILES_MAX = 100_000
 
 
+def saved_state(spark: SparkSession, state_dir: str, before: int | None = None):
+    """(greatest write time, last arrival, counts of open windows) after the
+    newest batch, or after the newest one with a number under ``before``."""
+    meta = read_version(spark, f"{state_dir}/meta", before)
+    if meta is None:
+        return None, None, None
+    last = meta.first()
+    return last["seen"], last["arrived"], read_version(spark, f"{state_dir}/open", last["batch_id"] + 1)
+
+
 class PerFileWatermarkSink:
     """``foreachBatch`` operator for the per-file watermark (see module)."""
 
@@ -52,20 +62,12 @@ class PerFileWatermarkSink:
     ):
         self.out_dir = out_dir
         self.state_dir = state_dir
+        self.open = VersionedTable(f"{state_dir}/open")
+        self.meta = VersionedTable(f"{state_dir}/meta")
         self.lateness = int(lateness_micros)
         self.window = int(window_micros)
         self.arrivals = arrivals
 
-    def _state(self, spark: SparkSession, batch_id: int):
-        if batch_id < 0:
-            return None, None, None
-        meta = read_parquet_or_none(spark, f"{self.state_dir}/meta/batch_id={batch_id}")
-        if meta is None:
-            return self._state(spark, batch_id - 1)
-        last = meta.first()
-        open_ = read_parquet_or_none(spark, f"{self.state_dir}/open/batch_id={batch_id}")
-        return last["seen"], last["arrived"], open_
-
     def _with_empty_files(self, files: DataFrame, since: int | None) -> DataFrame:
         """``files`` and the listed ones without lines that arrived between the
         last file of the batch before (``since``) and the last of this one."""
@@ -79,7 +81,7 @@ class PerFileWatermarkSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen, arrived, open_prev = self._state(spark, batch_id - 1)
+        seen, arrived, open_prev = saved_state(spark, self.state_dir, batch_id)
         batch = batch.select(
             "file_name", "value",
             F.unix_micros("written_at").alias("_w"),
@@ -138,10 +140,9 @@ class PerFileWatermarkSink:
                 .write.mode("overwrite")
                 .parquet(f"{self.out_dir}/batch_id={batch_id}")
             )
-            still_open.write.mode("overwrite").parquet(f"{self.state_dir}/open/batch_id={batch_id}")
-            spark.createDataFrame([(new_seen, arrived)], "seen bigint, arrived bigint").write.mode("overwrite").parquet(
-                f"{self.state_dir}/meta/batch_id={batch_id}"
-            )
+            self.open.write(still_open, batch_id)
+            meta = spark.createDataFrame([(batch_id, new_seen, arrived)], "batch_id bigint, seen bigint, arrived bigint")
+            self.meta.write(meta, batch_id)
             counts.unpersist()
             files.unpersist()
             file_rows.unpersist()
@@ -173,12 +174,7 @@ def event_time_count_job(
 def read_window_counts(spark: SparkSession, out_dir: str, state_dir: str) -> DataFrame:
     """Emitted windows plus the windows still open in the latest state."""
     emitted = spark.read.parquet(out_dir).select("window_start", "key", "count")
-    opened = read_parquet_or_none(spark, f"{state_dir}/open")
+    _, _, opened = saved_state(spark, state_dir)
     if opened is None:
         return emitted
-    # The latest state may hold no open window, so its number is in the metadata.
-    last = spark.read.parquet(f"{state_dir}/meta").agg(F.max("batch_id")).first()[0]
-    current = opened.where(F.col("batch_id") == last).select(
-        F.timestamp_micros("_start").alias("window_start"), "key", "count"
-    )
-    return emitted.unionByName(current)
+    return emitted.unionByName(opened.select(F.timestamp_micros("_start").alias("window_start"), "key", "count"))

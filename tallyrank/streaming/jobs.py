@@ -134,11 +134,10 @@ def count_snapshot_writer(
     snapshot_dir: str,
     checkpoint_dir: str,
     preview_rows: int = 5,
-    table_dir: str | None = None,
 ) -> DataStreamWriter:
     """Running line counts that rewrite a sorted ``key:count`` snapshot
     after every batch that adds lines."""
-    sink = SnapshotSink(snapshot_dir, preview_rows=preview_rows, table_dir=table_dir)
+    sink = SnapshotSink(snapshot_dir, preview_rows=preview_rows)
     return (
         running_counts(lines)
         .writeStream.outputMode("complete")
@@ -357,8 +356,8 @@ def totals_table_job(
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Running counts of every key kept as a Parquet table, rewritten after
-    every batch."""
+    """Running counts of every key kept as a table, replaced after every
+    batch."""
     sink = TableSink(out_dir, lambda b: b.withColumnRenamed("count", count_col))
     writer = (
         running_counts(lines).writeStream.outputMode("complete")

@@ -13,10 +13,11 @@ stream has reached is logged.
 Intervals are in arrival order, but one may continue in the next micro-batch,
 so the newest interval of a batch stays pending (with its counts) until a
 later interval shows it complete; every other interval of the batch is
-appended to ``out_dir/batch_id=<n>``.  Running totals and the pending
-interval are state written per batch id under ``state_dir``, so a replayed
-batch rewrites the same rows.  ``read_totals_log`` adds the pending interval
-to what was appended.
+appended to ``out_dir/batch_id=<n>``.  State is kept under ``state_dir`` by
+batch number, so a replayed batch rewrites the same rows: the counts that each
+batch adds to the running totals, merged as they add up, and the pending
+interval, of which older versions are removed.  ``read_totals_log`` adds the
+pending interval to what was appended.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrank.functions.text import key_count_line
-from tallyrank.sources.tables import read_parquet_or_none
+from tallyrank.sources.versions import MergedTable, VersionedTable, read_batches, read_version
 
 TOTALS = "totals"
 PENDING = "pending"
@@ -40,6 +41,22 @@ def interval_starts(arrivals: DataFrame, step: int) -> DataFrame:
     ).distinct()
 
 
+def summed_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("key").agg(F.sum("total").cast("bigint").alias("total"))
+
+
+def saved_state(spark: SparkSession, state_dir: str, before: int | None = None):
+    """(totals, pending counts, pending interval) after the newest batch, or
+    after the newest one with a number under ``before``."""
+    meta = read_version(spark, f"{state_dir}/{META}", before)
+    if meta is None:
+        return None, None, None
+    last = meta.first()
+    totals = read_batches(spark, f"{state_dir}/{TOTALS}", last["batch_id"] + 1)
+    pending = read_version(spark, f"{state_dir}/{PENDING}", last["batch_id"] + 1)
+    return summed_totals(totals), pending, last["pending"]
+
+
 class TotalsLogSink:
     def __init__(
         self,
@@ -50,27 +67,15 @@ class TotalsLogSink:
     ):
         self.out_dir = out_dir
         self.state_dir = state_dir
+        self.totals = MergedTable(f"{state_dir}/{TOTALS}", summed_totals)
+        self.pending = VersionedTable(f"{state_dir}/{PENDING}")
+        self.meta = VersionedTable(f"{state_dir}/{META}")
         self.step = int(interval_micros)
         self.listed = interval_starts(arrivals, self.step) if arrivals is not None else None
 
-    def _path(self, part: str, batch_id: int) -> str:
-        return f"{self.state_dir}/{part}/batch_id={batch_id}"
-
-    def _state(self, spark: SparkSession, batch_id: int):
-        """(totals, pending counts, pending interval) after ``batch_id``."""
-        while batch_id >= 0:
-            meta = read_parquet_or_none(spark, self._path(META, batch_id))
-            if meta is not None:
-                pending_iv = meta.first()["pending"]
-                totals = spark.read.parquet(self._path(TOTALS, batch_id))
-                pending = spark.read.parquet(self._path(PENDING, batch_id))
-                return totals, pending, pending_iv
-            batch_id -= 1
-        return None, None, None
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        totals, pending, pending_iv = self._state(spark, batch_id - 1)
+        totals, pending, pending_iv = saved_state(spark, self.state_dir, batch_id)
         iv = (F.floor(F.unix_micros("arrived_at") / self.step) * self.step).alias("iv")
         rows = batch.select(iv, F.col("value").alias("key")).persist()
         try:
@@ -99,17 +104,9 @@ class TotalsLogSink:
             counts = counts.persist()
             emitted_counts = counts.where(F.col("iv") < F.lit(newest))
             self._emit(totals, emitted_counts, done, batch_id)
-            new_totals = emitted_counts.select("key", F.col("count").alias("total"))
-            if totals is not None:
-                new_totals = new_totals.unionByName(totals)
-            new_totals = new_totals.groupBy("key").agg(F.sum("total").cast("bigint").alias("total"))
-            new_totals.write.mode("overwrite").parquet(self._path(TOTALS, batch_id))
-            counts.where(F.col("iv") == F.lit(newest)).write.mode("overwrite").parquet(
-                self._path(PENDING, batch_id)
-            )
-            spark.createDataFrame([(newest,)], "pending bigint").write.mode("overwrite").parquet(
-                self._path(META, batch_id)
-            )
+            self.totals.add(emitted_counts.select("key", F.col("count").alias("total")), batch_id)
+            self.pending.write(counts.where(F.col("iv") == F.lit(newest)), batch_id)
+            self.meta.write(spark.createDataFrame([(batch_id, newest)], "batch_id bigint, pending bigint"), batch_id)
             counts.unpersist()
             seen.unpersist()
         finally:
@@ -192,13 +189,9 @@ def read_totals_log(
     intervals after it (empty files only), rendered with the latest totals:
     the full log once the input is drained."""
     appended = spark.read.parquet(out_dir).select("batch_start", "key", "total", "line")
-    meta = read_parquet_or_none(spark, f"{state_dir}/{META}")
-    if meta is None:
+    totals, pending, pending_iv = saved_state(spark, state_dir)
+    if totals is None:
         return appended
-    last = meta.agg(F.max("batch_id")).first()[0]
-    pending_iv = meta.where(F.col("batch_id") == last).first()["pending"]
-    totals = spark.read.parquet(f"{state_dir}/{TOTALS}/batch_id={last}")
-    pending = spark.read.parquet(f"{state_dir}/{PENDING}/batch_id={last}")
     merged = (
         totals.select("key", "total")
         .unionByName(pending.select("key", F.col("count").alias("total")))

@@ -13,6 +13,7 @@ from tallyrank.plans import jobs
 from tallyrank.plans.news import export_provinces_job
 from tallyrank.sources.documents import append_documents, read_documents
 from tallyrank.sources.text import read_numbered_lines
+from tallyrank.sources.versions import newest_version, read_version
 from tallyrank.streaming import jobs as stream_jobs
 from tallyrank.streaming.files import line_stream
 from tallyrank.streaming.sinks import read_snapshot
@@ -142,7 +143,7 @@ def test_stream_snapshot_batches_empty_file_and_restart(spark, scratch_dir):
     touch("f1.log", [], 1_001)
     touch("f2.log", ["江苏省", "广东省"], 1_002)
     assert run_once() == {"湖北省": 2, "江苏省": 2, "广东省": 1}
-    parts = spark.read.text(snap).select("_metadata.file_name", "value").collect()
+    parts = spark.read.text(newest_version(spark, f"{snap}/text")).select("_metadata.file_name", "value").collect()
     snapshot_lines = [r.value for r in sorted(parts, key=lambda r: r.file_name)]
     assert len(snapshot_lines) == 3
     assert snapshot_lines == sorted(snapshot_lines)
@@ -159,13 +160,13 @@ def test_stream_keeps_lines_exactly(spark, scratch_dir):
     stream_jobs.totals_table_job(
         line_stream(spark, watch, name_col="file_name"), out, os.path.join(scratch_dir, "ck")
     )
-    got = {r.key: r["count"] for r in spark.read.parquet(out).collect()}
+    got = {r.key: r["count"] for r in read_version(spark, out).collect()}
     assert got == {"\ufeff广东省": 1, " 广东省": 1, "广东省\u3000": 1, "": 1, "广东省": 1}
     norm = os.path.join(scratch_dir, "norm")
     stream_jobs.normalized_count_job(
         line_stream(spark, watch, name_col="file_name"), norm, os.path.join(scratch_dir, "ck2")
     )
-    assert [(r.key, r["count"], r.variants) for r in spark.read.parquet(norm).collect()] == [
+    assert [(r.key, r["count"], r.variants) for r in read_version(spark, norm).collect()] == [
         ("广东省", 4, 4)
     ]
 
