@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.llm.components import stored
-from tallyrank.operators.joins import broadcast_if_small
+from tallyrank.operators.joins import BROADCAST_MAX_BYTES, broadcast_if_small
 from tallyrank.sources.tables import read_table
 
 #: A subtree is template when at least this many distinct articles of a host
@@ -253,28 +253,29 @@ def _is_common(seen: str, n: str) -> F.Column:
     return (F.col(seen) >= LEAST_FOR_TEXT) & (F.col(seen) >= LEAST_SHARE_FOR_TEXT * F.col(n))
 
 
-def _articles(parsed: DataFrame) -> DataFrame:
-    """``row, host, article``: pages with the same article are versions of it.
-    An article is named by its longest block that most of the host lacks."""
-    longest = parsed.select("row", "host", F.posexplode("longest").alias("place", "article"))
+def with_articles(parsed: DataFrame) -> DataFrame:
+    """``parsed`` with an ``article``: pages with the same one are versions of
+    it.  An article is named by its longest block that most of the host lacks."""
+    longest = parsed.select("host", F.posexplode("longest").alias("place", "block"))
     n = longest.filter("place = 0").groupBy("host").agg(F.count("*").alias("n"))
-    seen = longest.groupBy("host", "article").agg(F.count("*").alias("seen")).filter(F.col("seen") >= LEAST_FOR_TEXT)
-    common = seen.join(n, "host").filter(_is_common("seen", "n")).select("host", "article", F.lit(1).alias("common"))
-    rated = longest.join(broadcast_if_small(common), ["host", "article"], "left")
-    first = F.min(F.struct(F.coalesce("common", F.lit(0)).alias("common"), "place", "article"))
-    return rated.groupBy("row", "host").agg(first.alias("first")).select("row", "host", F.col("first.article"))
+    seen = longest.groupBy("host", "block").agg(F.count("*").alias("seen")).filter(F.col("seen") >= LEAST_FOR_TEXT)
+    # Six blocks of a host at most, as each is among LONGEST blocks on half of its pages.
+    common = seen.join(n, "host").filter(_is_common("seen", "n")).groupBy("host").agg(F.collect_list("block").alias("common"))
+    own = F.array_except("longest", F.coalesce("common", F.array().cast("array<long>")))
+    article = F.coalesce(F.get(own, F.lit(0)), F.get("longest", F.lit(0)))
+    return parsed.join(broadcast_if_small(common), "host", "left").withColumn("article", article).drop("common")
 
 
-def template_subtrees(parsed: DataFrame, articles: DataFrame) -> DataFrame:
+def template_subtrees(parsed: DataFrame) -> DataFrame:
     """``host, key`` of the subtrees that recur across distinct articles of a
     host.  Versions of one article count once, so they never make it a template."""
     keys = F.array_distinct(F.flatten("elements.keys"))
-    found = parsed.select("row", F.explode(keys).alias("key")).join(articles, "row")
-    seen = found.select("host", "article", "key").distinct().groupBy("host", "key").agg(F.count("*").alias("seen"))
-    n = articles.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("n"))
+    pages = with_articles(parsed)
+    found = pages.select("host", "article", F.explode(keys).alias("key")).distinct()
+    seen = found.groupBy("host", "key").agg(F.count("*").alias("seen")).filter(F.col("seen") >= LEAST_ARTICLES)
+    n = pages.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("n"))
     is_text = F.col("key").bitwiseAND(F.lit(1)) == 1
-    several = seen.filter(F.col("seen") >= LEAST_ARTICLES).join(n, "host")
-    return several.filter(~is_text | _is_common("seen", "n")).select("host", "key")
+    return seen.join(broadcast_if_small(n), "host").filter(~is_text | _is_common("seen", "n")).select("host", "key")
 
 
 def main_texts(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -286,19 +287,22 @@ def main_texts(spark: SparkSession, pages: DataFrame) -> DataFrame:
     are each returned; other columns are ignored.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", "^[^/]*//([^/?#]+)", 1)), F.lit(""))
-    raw = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
+    raw = pages.select("page_id", "url", F.xxhash64(host).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     schema = (
-        "page_id long, url string, host string, blocks array<string>, "
+        "page_id long, url string, host long, blocks array<string>, "
         "elements array<struct<first: int, after: int, keys: array<long>>>, longest array<long>"
     )
     blocks = raw.mapInPandas(_parse, schema).withColumn("row", F.monotonically_increasing_id())
     parsed = stored(spark, blocks, "page-blocks")
-    templates = broadcast_if_small(template_subtrees(parsed, stored(spark, _articles(parsed), "articles")))
+    templates = broadcast_if_small(template_subtrees(parsed))
     element = F.explode("elements").alias("element")
     found = parsed.select("row", "host", element).select("row", "host", "element", F.explode("element.keys").alias("key"))
-    ranges = found.join(templates, ["host", "key"]).groupBy("row").agg(
-        F.collect_set(F.struct("element.first", "element.after")).alias("template")
-    )
+    hits = found.join(templates, ["host", "key"]).select("row", "element.first", "element.after").distinct()
+    hits = stored(spark, hits, "page-templates")
+    ranges = hits.groupBy("row").agg(F.collect_list(F.struct("first", "after")).alias("template"))
+    # A range takes under 64 bytes, its share of the row and the hash table included.
+    if hits.count() * 64 <= BROADCAST_MAX_BYTES:
+        ranges = F.broadcast(ranges)
 
     def is_template(number: F.Column) -> F.Column:
         return F.exists("template", lambda r: (r["first"] <= number) & (number < r["after"]))
