@@ -30,11 +30,11 @@ BACKOFF = 0.4
 #: Count of a word that no other document has.
 UNSEEN = 0.5
 #: Bytes of text in a block, and words per partition of the count table.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 6_000_000
 PARTITION_WORDS = 4_000_000
 #: Bits by which the hashes of n-grams exceed the number of words: a count is
-#: wrong once in some 300,000 n-grams, however large the corpus.
-SPARE_BITS = 20
+#: wrong once in some 100,000 n-grams, however large the corpus.
+SPARE_BITS = 18
 
 _PLACE = np.random.default_rng(5).integers(1, 2**63, 8, dtype=np.uint64) | np.uint64(1)
 
