@@ -30,10 +30,9 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFr
     )
 
 
-def read_numbered_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """Every line under ``path`` with ``file_path``, zero-based ``line_no``
-    within its file, and ``value``.  The text is read once, when this is
-    called."""
+def stored_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+    """Every line under ``path``, read once and kept as a table: ``file_path``,
+    ``value`` and where the line was found, for ``with_line_numbers``."""
     reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
@@ -45,8 +44,13 @@ def read_numbered_lines(spark: SparkSession, path: str, recursive: bool = True)
     )
     copy = work_dir(spark, "numbered-lines")
     raw.write.parquet(copy)
-    raw = spark.read.parquet(copy)
-    stats = raw.groupBy("file_path", "_block").agg(
+    return spark.read.parquet(copy)
+
+
+def with_line_numbers(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """``rows`` taken from ``lines`` (``stored_lines``), with the zero-based
+    ``line_no`` of each within its file."""
+    stats = lines.groupBy("file_path", "_block").agg(
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     before = Window.partitionBy("file_path").orderBy("_block").rowsBetween(
@@ -56,12 +60,17 @@ def read_numbered_lines(spark: SparkSession, path: str, recursive: bool = True)
         "file_path", "_block", "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
     )
-    numbered = raw.join(broadcast_if_small(offsets), on=["file_path", "_block"])
-    return numbered.select(
-        "file_path",
-        (F.col("_mid") - F.col("_first") + F.col("_before")).cast("bigint").alias("line_no"),
-        "value",
-    )
+    numbered = rows.join(broadcast_if_small(offsets), on=["file_path", "_block"])
+    line_no = (F.col("_mid") - F.col("_first") + F.col("_before")).cast("bigint")
+    return numbered.withColumn("line_no", line_no).drop("_block", "_mid", "_first", "_before")
+
+
+def read_numbered_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+    """Every line under ``path`` with ``file_path``, zero-based ``line_no``
+    within its file, and ``value``.  The text is read once, when this is
+    called."""
+    lines = stored_lines(spark, path, recursive)
+    return with_line_numbers(lines, lines).select("file_path", "line_no", "value")
 
 
 def write_chunks(
