@@ -1,4 +1,5 @@
-"""Connected components of a graph held in DataFrames."""
+"""Stored tables, rows told apart, and connected components of a graph held in
+DataFrames."""
 
 from __future__ import annotations
 
@@ -16,6 +17,19 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def told_apart(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``doc, row``: every row of ``docs`` with a number of its own.
+
+    That is the doc_id where no two rows share one and none is null.  Otherwise
+    the rows are numbered and stored, so that a second read of ``docs`` cannot
+    number them differently.
+    """
+    doc = F.struct("*").alias("doc")
+    if docs.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.select(doc, F.col("doc_id").cast("long").alias("row"))
+    return stored(spark, docs.select(doc, F.monotonically_increasing_id().alias("row")), "numbered-documents")
+
+
 def component_roots(spark: SparkSession, links: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``links`` (a, b), root being the least
     node of its component.

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.llm.common import whole_text
-from tallyrank.llm.components import stored
+from tallyrank.llm.components import told_apart
 from tallyrank.operators.joins import broadcast_if_small
 from tallyrank.session import work_dir
 from tallyrank.sources.tables import read_table
@@ -195,14 +195,10 @@ def duplicate_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def without_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One row of each text, with its own columns.
 
-    Rows are told apart by number, not by doc_id: a document delivered twice
-    stays once, and one that has several texts loses only those that are
-    copies.  The numbered rows are stored, so that a second read of ``docs``
-    cannot number them differently.
+    Rows are dropped, not doc_ids: a document delivered twice stays once, and
+    one that has several texts loses only those that are copies.
     """
-    numbered = stored(
-        spark, docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents"
-    )
+    numbered = told_apart(spark, docs)
     groups = _numbered_groups(spark, numbered.select("doc.doc_id", "doc.text", "row"))
     copies = broadcast_if_small(groups.filter("NOT kept").select("row"))
     return numbered.join(copies, "row", "left_anti").select("doc.*")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tallyrank.llm.common import whole_text, words
-from tallyrank.llm.components import stored
+from tallyrank.llm.components import stored, told_apart
 from tallyrank.operators.joins import broadcast_if_small
 from tallyrank.session import work_dir
 from tallyrank.sources.tables import read_table
@@ -188,13 +188,10 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
     """The documents of the mix with their own columns, each as often as the
     mix uses it, in the order of its blocks.
 
-    Rows are told apart by number, so documents may share a doc_id; the
-    numbered rows are stored, so that a second read of ``docs`` cannot number
-    them differently.  Texts may be null or empty; an empty table stays empty.
+    Rows that share a doc_id are used each for itself.  Texts may be null or
+    empty; an empty table stays empty.
     """
-    numbered = stored(
-        spark, docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents"
-    )
+    numbered = told_apart(spark, docs)
     places = _mix(spark, numbered.select("doc.doc_id", "doc.source", "doc.text", "row")).groupBy("row").agg(
         F.collect_list(F.struct("block", "position")).alias("uses")
     )

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.llm.common import whole_text
-from tallyrank.llm.components import component_roots, stored
+from tallyrank.llm.components import component_roots, stored, told_apart
 from tallyrank.llm.shingles import mix64, shingle_sets
 from tallyrank.operators.joins import broadcast_if_small
 from tallyrank.sources.tables import read_table
@@ -272,14 +272,11 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One row of each near-duplicate group, with its own columns.
 
-    Rows are told apart by number, not by doc_id, so a document with several
-    texts loses only those that are copies; the numbered rows are stored, so
-    that a second read of ``docs`` cannot number them differently.  Texts
-    without words all stay; an empty table stays empty.
+    Rows are dropped, not doc_ids: a document with several texts loses only
+    those that are copies.  Texts without words all stay; an empty table stays
+    empty.
     """
-    numbered = stored(
-        spark, docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents"
-    )
+    numbered = told_apart(spark, docs)
     groups = near_duplicates(spark, numbered.select(F.col("row").alias("doc_id"), "doc.text"), DROPPING_WIDTH)
     copies = broadcast_if_small(groups.filter("NOT kept").select(F.col("doc_id").alias("row")))
     return numbered.join(copies, "row", "left_anti").select("doc.*")

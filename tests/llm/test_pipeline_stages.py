@@ -41,3 +41,13 @@ def test_mix_returns_whole_documents(spark):
     uses = Counter(tuple(r) for r in mixed.collect())
     assert uses.keys() == set(rows) and set(uses.values()) <= {1, 2}
     assert mixed_documents(spark, docs.limit(0), "").count() == 0
+
+
+def test_unique_ids_tell_rows_apart(spark):
+    """Without repeated or null ids the rows are not numbered; the result is the same."""
+    rows = [r for r in made_rows()[:40]]
+    near = (60, rows[1][1] + " more", *rows[1][2:])
+    docs = spark.createDataFrame([*rows, near], DOCS)
+    kept = {r.doc_id for r in without_near_duplicates(spark, docs, "").collect()}
+    assert kept == set(range(40))
+    assert {r.doc_id for r in mixed_documents(spark, docs, "").collect()} == {*range(40), 60}
