@@ -67,7 +67,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
     a = signed.select("signature", F.col("word").alias("a"), F.col("n").alias("na"))
     b = signed.select("signature", F.col("word").alias("b"), F.col("n").alias("nb"))
     alike = (F.col("a") < F.col("b")) & (F.abs(F.length("a") - F.length("b")) <= 1)
-    near = a.join(b, "signature").filter(alike & (F.levenshtein("a", "b", 1) == 1))
+    near = a.join(b.hint("merge"), "signature").filter(alike & (F.levenshtein("a", "b", 1) == 1))
     return near.select("a", "na", "b", "nb").distinct()
 
 
@@ -78,7 +78,8 @@ def last_forms(spark: SparkSession, forms: DataFrame) -> DataFrame:
     roots = stored(spark, forms.select("word", F.col("form").alias("root")), "forms")
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = roots.join(further, "root", "left").select(
+        # Neither side is small: a broadcast would pass the words through one machine.
+        moved = roots.join(further.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")
         )
         moved = stored(spark, moved, "forms")
@@ -108,7 +109,8 @@ def spelling_variants(spark: SparkSession, docs: DataFrame) -> DataFrame:
         pairs.select("b", "a", "na")
     )
     best = F.min(F.struct((-F.col("n")).alias("minus"), "near")).alias("best")
-    known = words.join(both.groupBy("word").agg(F.count("*").alias("n_near"), best), "word", "left")
+    nearest = both.groupBy("word").agg(F.count("*").alias("n_near"), best)
+    known = words.join(nearest.hint("merge"), "word", "left")
     usual = -F.col("best.minus") >= DOMINANCE * F.col("n")
     known = stored(
         spark,
@@ -119,7 +121,7 @@ def spelling_variants(spark: SparkSession, docs: DataFrame) -> DataFrame:
         "usual-forms",
     )
     roots = last_forms(spark, known.filter("form IS NOT NULL"))
-    return known.join(roots, "word", "left").select(
+    return known.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
 

@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from tallyrank.llm.spelling_variants import spelling_variants
+from tallyrank.llm.spelling_variants import near_pairs, spelling_variants
 
 SCHEMA = "doc_id long, text string, word string, n long"
 
@@ -77,3 +77,9 @@ def test_chains_of_forms(spark):
 
 def test_empty_table(spark):
     assert spelling_variants(spark, spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_words_are_not_broadcast(spark):
+    words = spark.createDataFrame([("house", 9), ("houses", 4)], "word string, n long")
+    plan = near_pairs(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
