@@ -16,7 +16,7 @@ from tallyrank.sources.text import read_numbered_lines
 from tallyrank.sources.versions import newest_version, read_version
 from tallyrank.streaming import jobs as stream_jobs
 from tallyrank.streaming.files import line_stream
-from tallyrank.streaming.sinks import read_snapshot
+from tallyrank.streaming.sinks import PartitionedBatchSink, read_snapshot
 
 
 def write_file(folder, name, lines, newline_at_end=True):
@@ -432,3 +432,12 @@ def test_replaying_an_older_delivery_changes_nothing(spark, scratch_dir):
     for delivery, rows in (("d1", old), ("d2", new), ("d1", old)):
         merge_delivery(rows, table, "id", delivery)
     assert [tuple(r) for r in read_keyed_table(spark, table, "id").collect()] == [("k", "new")]
+
+
+def test_small_folders_are_written_by_many_tasks(spark, scratch_dir):
+    batch = spark.range(400).selectExpr("id AS part", "id AS n")
+    sink = PartitionedBatchSink(scratch_dir + "/out", "part", lambda b: b)
+    sink(batch, 0)
+    written = spark.read.parquet(scratch_dir + "/out").select(F.col("_metadata.file_name").alias("f"))
+    tasks = written.select(F.regexp_extract("f", "part-([0-9]+)", 1)).distinct().count()
+    assert written.count() == 400 and tasks > 1
