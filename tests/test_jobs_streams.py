@@ -434,6 +434,22 @@ def test_replaying_an_older_delivery_changes_nothing(spark, scratch_dir):
     assert [tuple(r) for r in read_keyed_table(spark, table, "id").collect()] == [("k", "new")]
 
 
+def test_packed_files_read_like_single_ones(spark, scratch_dir):
+    single, packed = os.path.join(scratch_dir, "single"), os.path.join(scratch_dir, "packed")
+    for name, lines in {"a/x.log": ["\ufeffp", "", " q "], "b.log": ["p", "p"], "c.log": []}.items():
+        write_file(single, name, lines)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(single)
+    files.withColumn("path", F.replace("path", F.lit(single), F.lit(packed))).write.parquet(packed)
+    rows = {}
+    for folder in (single, packed):
+        lines = line_stream(spark, folder, name_col="file_name", time_col="at", packed=folder == packed).drop("file_path")
+        out = os.path.join(scratch_dir, f"out-{folder == packed}")
+        writer = lines.writeStream.option("checkpointLocation", f"{out}-ck").option("path", out).format("parquet")
+        stream_jobs.run(writer)
+        rows[folder] = sorted(map(tuple, spark.read.parquet(out).collect()))
+    assert len(rows[single]) == 5 and rows[packed] == rows[single]
+
+
 def test_small_folders_are_written_by_many_tasks(spark, scratch_dir):
     batch = spark.range(400).selectExpr("id AS part", "id AS n")
     sink = PartitionedBatchSink(scratch_dir + "/out", "part", lambda b: b)
