@@ -44,9 +44,8 @@ LOOSE = {
 }
 #: Characters on either side of a candidate that the classifier sees.
 CONTEXT = 30
-#: Most base spans that labelled findings are made from, and the share of them
-#: that calibrates the threshold.
-TRAINING_SPANS = 3_000
+#: Share of the labelled findings that calibrates the threshold; the trees learn
+#: from the others.
 HELD_OUT = 0.3
 #: Least precision on the held-out candidates at the chosen threshold.
 PRECISION = 0.99
@@ -168,7 +167,7 @@ def labelled_findings(found: DataFrame) -> DataFrame:
     rows = found.select("row", "base", F.explode("loose").alias("c"))
     same = F.filter("base", lambda b: (b["start"] == F.col("c.start")) & (b["end"] == F.col("c.end")))
     spans = rows.select("row", "c.start", "c.end", "c.value", "c.before", "c.after", F.get(same, F.lit(0))["kind"].alias("of"))
-    spans = spans.filter("of IN ('email', 'phone', 'card')").orderBy(F.xxhash64("row", "start", "end")).limit(TRAINING_SPANS)
+    spans = spans.filter("of IN ('email', 'phone', 'card')")
     made = spans.select("row", "end", "before", "after", F.explode(_made_findings(F.col("of"), F.col("value"))).alias("m"))
     placed = made.withColumn("alone", F.explode(F.array(F.lit(False), F.lit(True))))
     before, after = (F.when(F.col("alone"), " ").otherwise(F.col(side)).alias(side) for side in ("before", "after"))
@@ -182,20 +181,24 @@ def added_spans(spark: SparkSession, found: DataFrame) -> DataFrame:
     and nothing is added."""
     candidates = stored(spark, _candidates(found), "pii-candidates")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    sample = stored(spark, labelled_findings(found), "pii-sample")
     held = F.pmod(F.xxhash64("end", "row"), F.lit(100)) < int(100 * HELD_OUT)
-    fitted_on = sample.filter(~held)
+    # Every base span counts; findings with equal features are one row with their number.
+    findings = labelled_findings(found).groupBy(held.alias("held"), "label", *FEATURES)
+    findings = stored(spark, findings.agg(F.count("*").cast("double").alias("n")), "pii-findings")
+    fitted_on = findings.filter("NOT held")
     nothing = candidates.filter(F.lit(False)).select("row", "start", "end", "kind")
     if fitted_on.select("label").distinct().count() < 2:
         return nothing
-    trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=8, maxDepth=4, seed=1)
+    trees = GBTClassifier(featuresCol="features", labelCol="label", weightCol="n", maxIter=8, maxDepth=4, seed=1)
     model = trees.fit(assembler.transform(fitted_on))
 
     def scored(rows: DataFrame) -> DataFrame:
         judged = model.transform(assembler.transform(rows))
         return judged.withColumn("score", F.round(vector_to_array("probability")[1], 2))
 
-    by_score = scored(sample.filter(held)).groupBy("score").agg(F.sum("label").alias("hits"), F.count("*").alias("n"))
+    by_score = scored(findings.filter("held")).groupBy("score").agg(
+        F.sum(F.col("label") * F.col("n")).alias("hits"), F.sum("n").alias("n")
+    )
     threshold, hits, n = None, 0.0, 0
     for r in by_score.orderBy(F.desc("score")).collect():  # at most 101 scores
         hits, n = hits + r["hits"], n + r["n"]

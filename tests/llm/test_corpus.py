@@ -146,6 +146,16 @@ def test_personal_data(spark, empty):
     assert personal_data.personal_spans(spark, empty).count() == 0
 
 
+def test_classifier_learns_from_every_base_span(spark):
+    # Addresses made up for the test.
+    texts = spark.range(4_000).select(F.concat(F.lit("mail to user"), "id", F.lit("@example.org now")).alias("text"))
+    found = texts.select(
+        F.monotonically_increasing_id().alias("row"),
+        personal_data.base_spans(F.col("text")).alias("base"), personal_data.loose_spans(F.col("text")).alias("loose"),
+    )
+    assert personal_data.labelled_findings(found).select("row").distinct().count() == 4_000
+
+
 def test_loose_personal_data_is_added(spark):
     """Made-up numbers and addresses; loose forms are as common as strict ones."""
     rng, texts = random.Random(3), []
