@@ -36,7 +36,10 @@ def province_count_end_to_end_job(
     export_provinces_job(docs, watch_dir)
     lines = line_stream(spark, watch_dir, ["chunk"], max_files_per_trigger=max_files_per_trigger)
     lines = lines.withColumn("value", unescape_breaks("value"))
-    jobs.province_stream_count_job(lines, snapshot_dir, checkpoint_dir, preview_rows=0)
+    jobs.province_stream_count_job(
+        lines, snapshot_dir, checkpoint_dir, preview_rows=0,
+        state_partitions=max(spark.sparkContext.defaultParallelism, 1),
+    )
     return read_snapshot(spark, snapshot_dir, key="province")
 
 
@@ -45,7 +48,7 @@ def province_count_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_dir(spark, "province-e2e")
     return province_count_end_to_end_job(
         spark, news_docs(spark, base_dir), f"{out}/watch", f"{out}/snapshot", f"{out}/checkpoint",
-        max_files_per_trigger=200,
+        max_files_per_trigger=20_000,
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyrank.plans import jobs
 from tallyrank.plans.news import export_provinces_job
 from tallyrank.sources.documents import append_documents, read_documents
-from tallyrank.sources.text import read_numbered_lines
+from tallyrank.sources.text import read_numbered_lines, write_chunks
 from tallyrank.sources.versions import newest_version, read_version
 from tallyrank.streaming import jobs as stream_jobs
 from tallyrank.streaming.files import line_stream
@@ -457,3 +457,11 @@ def test_small_folders_are_written_by_many_tasks(spark, scratch_dir):
     written = spark.read.parquet(scratch_dir + "/out").select(F.col("_metadata.file_name").alias("f"))
     tasks = written.select(F.regexp_extract("f", "part-([0-9]+)", 1)).distinct().count()
     assert written.count() == 400 and tasks > 1
+
+
+def test_small_text_files_are_written_by_many_tasks(spark, scratch_dir):
+    rows = spark.range(400).selectExpr("id AS chunk", "0 AS line_no", "'x' AS value")
+    write_chunks(rows, scratch_dir + "/out", "value")
+    written = spark.read.text(scratch_dir + "/out").select(F.col("_metadata.file_name").alias("f"))
+    tasks = written.select(F.regexp_extract("f", "part-([0-9]+)", 1)).distinct().count()
+    assert written.count() == 400 and tasks > 1
