@@ -9,9 +9,7 @@ and the rest is worked out from the counts.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyrank.plans.news import distinct_documents_df, news_docs
@@ -19,23 +17,34 @@ from tallyrank.session import work_dir
 
 #: Most characters in a phrase.
 LONGEST = 4
+CHARACTER = "[一-鿿]"
 #: Unbroken stretches of Chinese characters.
-RUN = "[一-鿿]+"
+RUN = f"{CHARACTER}+"
 
 
 def string_counts(texts: DataFrame, longest: int) -> DataFrame:
     """``string, n``: how often each string of up to ``longest`` characters
-    occurs in the runs of ``texts`` (text), overlaps included."""
-    runs = F.regexp_extract_all("text", F.lit(RUN), F.lit(0))
-    characters = texts.select(F.explode(F.transform(runs, lambda run: F.array_remove(F.split(run, ""), ""))).alias("run"))
-
-    def starting_at(first, place):
-        following = [first, *(F.get("run", place + k) for k in range(1, longest))]
-        # Null where the run ends before.
-        return F.array(*(reduce(F.concat, following[:size]) for size in range(1, longest + 1)))
-
-    strings = characters.select(F.explode(F.flatten(F.transform("run", starting_at))).alias("string"))
-    return strings.filter("string IS NOT NULL").groupBy("string").agg(F.count(F.lit(1)).alias("n"))
+    occurs in the runs of ``texts`` (text), overlaps included.  Longer strings
+    than one character that occur once are left out.
+
+    A string occurs where the longest one that starts there begins with it.  In
+    the order of these, those that begin alike are neighbours, so a place gives
+    no more strings than it shares with the place before or after it."""
+    longest_here = F.regexp_extract_all("text", F.lit(f"(?=({CHARACTER}{{1,{longest}}}))"), F.lit(1))
+    near = Window.partitionBy(F.substring("start", 1, 2)).orderBy("start")
+    places = texts.select(F.explode(longest_here).alias("start")).select(
+        "start", F.lag("start").over(near).alias("before"), F.lead("start").over(near).alias("after")
+    )
+    shared = F.lit(longest)
+    for size in range(longest, 1, -1):
+        beginning = F.substring("start", 1, size)
+        alike = F.coalesce(F.startswith("before", beginning), F.lit(False)) | F.coalesce(
+            F.startswith("after", beginning), F.lit(False)
+        )
+        shared = F.when((F.length("start") < size) | ~alike, size - 1).otherwise(shared)
+    strings = F.array(*(F.when(F.col("shared") >= size, F.substring("start", 1, size)) for size in range(1, longest + 1)))
+    found = places.select("start", shared.alias("shared")).select(F.explode(strings).alias("string"))
+    return found.filter("string IS NOT NULL").groupBy("string").agg(F.count(F.lit(1)).alias("n"))
 
 
 def phrases(
@@ -49,8 +58,8 @@ def phrases(
     the end of a run counts as a character that occurs nowhere else.
     """
     path = work_dir(spark, "string-counts")
-    # A string that occurs once adds nothing to any sum below.
-    string_counts(texts, LONGEST + 1).filter("n > 1 OR length(string) = 1").write.parquet(path)
+    # A longer string that occurs once adds nothing to any sum below.
+    string_counts(texts, LONGEST + 1).write.parquet(path)
     counts = spark.read.parquet(path)
     size = F.length("string")
     total = counts.filter(size == 1).select(F.sum("n")).scalar()

@@ -4,6 +4,8 @@ small made-up rows."""
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections import Counter
 
 import pytest
 
@@ -56,3 +58,14 @@ def test_phrase_needs_varied_neighbours(spark):
     found = {r.phrase for r in phrases.phrases(spark, spark.createDataFrame([(text,), (None,), ("",)], "text string"), 20, 1.0, 1.0).collect()}
     assert "甲乙" in found and "戊丙丁己" in found
     assert not found & {"丙丁", "戊丙", "丙丁己"}
+
+
+def test_strings_are_counted_where_they_repeat(spark):
+    """Made-up runs, some ending early, against counting every string; longer
+    strings that occur once make no rows."""
+    texts = ["甲乙甲乙丙", "乙丙，甲", None, "", "x丙丙丙丙y甲乙甲"]
+    runs = [run for text in texts if text for run in re.findall(phrases.RUN, text)]
+    every = Counter(run[i : i + k] for run in runs for k in range(1, 4) for i in range(len(run) - k + 1))
+    counts = phrases.string_counts(spark.createDataFrame([(t,) for t in texts], "text string"), 3)
+    want = {s: n for s, n in every.items() if n > 1 or len(s) == 1}
+    assert len(want) < len(every) and {r.string: r.n for r in counts.collect()} == want
