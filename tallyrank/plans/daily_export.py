@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from tallyrank.sources.versions import move_folder, path_exists
 from tallyrank.streaming.files import split_lines
 
 DAY_MICROS = 86_400_000_000
+#: Exports that run side by side where many days are due.
+DAYS_AT_ONCE = 8
 
 
 def export_day_job(docs: DataFrame, day: dt.date, target_dir: str) -> bool:
@@ -59,8 +63,10 @@ def scheduled_province_export(spark: SparkSession, base_dir: str) -> DataFrame:
     and return the names in the files."""
     docs, target = news_docs(spark, base_dir), work_dir(spark, "daily-export")
     # One row per calendar day.
-    for row in docs.select(utc_day("crawled_at").alias("day")).distinct().orderBy("day").collect():
-        export_day_job(docs, row["day"], target)
+    days = [row["day"] for row in docs.select(utc_day("crawled_at").alias("day")).distinct().orderBy("day").collect()]
+    # The days do not depend on each other, and one alone keeps few cores busy.
+    with ThreadPoolExecutor(DAYS_AT_ONCE) as runs:
+        list(runs.map(inheritable_thread_target(spark)(lambda day: export_day_job(docs, day, target)), days))
     return exported_names(spark, target)
 
 

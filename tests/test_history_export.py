@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import threading
 
 import pytest
 
@@ -81,3 +82,18 @@ def test_a_day_is_exported_once(spark, scratch_dir):
     assert files() == before
     got = daily_export.exported_names(spark, target).groupBy("crawl_day", "file_no").count().collect()
     assert sorted(map(tuple, got)) == [(dt.date(2026, 3, 1), 0, 50), (dt.date(2026, 3, 1), 1, 10), (dt.date(2026, 3, 2), 0, 10)]
+
+
+def test_days_are_exported_side_by_side(spark, scratch_dir, monkeypatch):
+    """Each of two days waits for the other before it is exported."""
+    rows = [(f"{i}", ("湖北省",), dt.datetime(2026, 3, 1 + i % 2)) for i in range(6)]
+    spark.createDataFrame(rows, DOCS).write.parquet(os.path.join(scratch_dir, "news_docs.parquet"))
+    both, export = threading.Barrier(2, timeout=60), daily_export.export_day_job
+
+    def when_both_run(*args):
+        both.wait()
+        return export(*args)
+
+    monkeypatch.setattr(daily_export, "export_day_job", when_both_run)
+    got = daily_export.scheduled_province_export(spark, scratch_dir).groupBy("crawl_day").count().collect()
+    assert sorted(map(tuple, got)) == [(dt.date(2026, 3, 1), 3), (dt.date(2026, 3, 2), 3)]
