@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrank.functions.text import key_count_line
+from tallyrank.operators.joins import broadcast_if_small
 from tallyrank.sources.versions import MergedTable, VersionedTable, read_batches, read_version
 
 TOTALS = "totals"
@@ -45,6 +46,10 @@ def summed_totals(totals: DataFrame) -> DataFrame:
     return totals.groupBy("key").agg(F.sum("total").cast("bigint").alias("total"))
 
 
+def _one_row(spark: SparkSession, **values: int) -> DataFrame:
+    return spark.range(1).select(*(F.lit(value).cast("bigint").alias(name) for name, value in values.items()))
+
+
 def saved_state(spark: SparkSession, state_dir: str, before: int | None = None):
     """(totals, pending counts, pending interval) after the newest batch, or
     after the newest one with a number under ``before``."""
@@ -77,86 +82,66 @@ class TotalsLogSink:
         spark = batch.sparkSession
         totals, pending, pending_iv = saved_state(spark, self.state_dir, batch_id)
         iv = (F.floor(F.unix_micros("arrived_at") / self.step) * self.step).alias("iv")
-        rows = batch.select(iv, F.col("value").alias("key")).persist()
-        try:
-            counts = rows.where(F.col("key").isNotNull()).groupBy("iv", "key").agg(
-                F.count(F.lit(1)).alias("count")
+        counts = batch.groupBy(iv, F.col("value").alias("key")).agg(F.count(F.lit(1)).alias("count"))
+        if pending is not None:
+            counts = counts.unionByName(pending).groupBy("iv", "key").agg(
+                F.sum("count").cast("bigint").alias("count")
             )
-            if pending is not None:
-                counts = counts.unionByName(pending).groupBy("iv", "key").agg(
-                    F.sum("count").cast("bigint").alias("count")
-                )
-            seen = rows.select("iv")
-            if pending_iv is not None:
-                seen = seen.unionByName(spark.createDataFrame([(pending_iv,)], "iv bigint"))
-            seen = seen.distinct().persist()
-            newest = seen.agg(F.max("iv")).first()[0]
+        # The lines are read once; all that follows works on their counts.
+        counts = counts.persist()
+        try:
+            newest = max((v for v in (counts.agg(F.max("iv")).first()[0], pending_iv) if v is not None), default=None)
             if newest is None:
-                seen.unpersist()
                 return
-            ivs = seen
+            ivs = counts.select("iv")
+            if pending_iv is not None:
+                ivs = ivs.unionByName(_one_row(spark, iv=pending_iv))
             if self.listed is not None:
-                between = F.col("iv") < F.lit(newest)
+                listed = self.listed
                 if pending_iv is not None:
-                    between = between & (F.col("iv") > F.lit(pending_iv))
-                ivs = ivs.unionByName(self.listed.where(between)).distinct()
-            done = ivs.where(F.col("iv") < F.lit(newest))
-            counts = counts.persist()
-            emitted_counts = counts.where(F.col("iv") < F.lit(newest))
+                    listed = listed.where(F.col("iv") > F.lit(pending_iv))
+                ivs = ivs.unionByName(listed)
+            done = ivs.where(F.col("iv") < F.lit(newest)).distinct()
+            known = counts.where(F.col("key").isNotNull())
+            emitted_counts = known.where(F.col("iv") < F.lit(newest))
             self._emit(totals, emitted_counts, done, batch_id)
             self.totals.add(emitted_counts.select("key", F.col("count").alias("total")), batch_id)
-            self.pending.write(counts.where(F.col("iv") == F.lit(newest)), batch_id)
-            self.meta.write(spark.createDataFrame([(batch_id, newest)], "batch_id bigint, pending bigint"), batch_id)
-            counts.unpersist()
-            seen.unpersist()
+            self.pending.write(known.where(F.col("iv") == F.lit(newest)), batch_id)
+            self.meta.write(_one_row(spark, batch_id=batch_id, pending=newest), batch_id)
         finally:
-            rows.unpersist()
+            counts.unpersist()
 
     def _emit(self, totals, counts, done, batch_id):
         """Rows for every completed interval of this batch and every key.
 
-        Completed intervals are numbered in time order; each key is expanded
-        over the intervals from its first one (or all of them, for keys
-        already in the totals) and summed up by a window over its own rows,
-        at most the number of intervals in the batch."""
+        Completed intervals are numbered in time order.  A key's total changes
+        only in intervals that have lines of it (keys already in the totals
+        start with these in the first one) and is repeated up to the next such
+        interval."""
         index = done.select(
             "iv", (F.row_number().over(Window.orderBy("iv")) - 1).cast("int").alias("idx")
         ).persist()
-        last = index.agg(F.max("idx")).first()[0]
-        out_path = f"{self.out_dir}/batch_id={batch_id}"
-        schema = "batch_start timestamp, key string, total bigint, line string"
-        if last is None:
-            empty = counts.sparkSession.createDataFrame([], schema)
-            empty.write.mode("overwrite").parquet(out_path)
-            index.unpersist()
-            return
-        counts = counts.join(index, on="iv")
-        first = counts.groupBy("key").agg(F.min("idx").alias("_first"))
-        if totals is not None:
-            first = (
-                totals.select("key", F.lit(0).alias("_first"))
-                .unionByName(first)
-                .groupBy("key").agg(F.min("_first").alias("_first"))
+        try:
+            n_done = index.count()
+            numbered = broadcast_if_small(index)
+            changes = counts.join(numbered, on="iv").select("key", "idx", "count")
+            if totals is not None and n_done:
+                start = totals.select("key", F.lit(0).alias("idx"), F.col("total").alias("count"))
+                changes = changes.unionByName(start).groupBy("key", "idx").agg(F.sum("count").alias("count"))
+            in_order = Window.partitionBy("key").orderBy("idx")
+            until = F.lead("idx", 1, n_done).over(in_order) - 1
+            running = changes.select(
+                "key", F.sum("count").over(in_order).cast("bigint").alias("total"), F.sequence("idx", until).alias("idx")
             )
-        grid = first.select("key", F.explode(F.sequence("_first", F.lit(last))).alias("idx"))
-        filled = grid.join(counts.select("key", "idx", "count"), on=["key", "idx"], how="left")
-        if totals is not None:
-            filled = filled.join(totals, on="key", how="left")
-        else:
-            filled = filled.withColumn("total", F.lit(None).cast("bigint"))
-        running = Window.partitionBy("key").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
-        total = (
-            F.coalesce(F.col("total"), F.lit(0))
-            + F.sum(F.coalesce(F.col("count"), F.lit(0))).over(running)
-        ).cast("bigint")
-        out = filled.select("key", "idx", total.alias("total")).join(index, on="idx")
-        out.select(
-            F.timestamp_micros("iv").alias("batch_start"),
-            "key",
-            "total",
-            key_count_line("key", "total").alias("line"),
-        ).write.mode("overwrite").parquet(out_path)
-        index.unpersist()
+            out = running.select("key", "total", F.explode("idx").alias("idx")).join(numbered, on="idx")
+            out.select(
+                F.timestamp_micros("iv").alias("batch_start"),
+                "key",
+                "total",
+                key_count_line("key", "total").alias("line"),
+            ).write.mode("overwrite").parquet(f"{self.out_dir}/batch_id={batch_id}")
+        finally:
+            index.unpersist()
 
 
 def totals_log_job(
@@ -169,13 +154,14 @@ def totals_log_job(
     trigger_seconds: float | None = None,
     timeout_seconds: float | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append the running ``key:total`` list after every arrival interval."""
     from tallyrank.streaming.jobs import run
 
     sink = TotalsLogSink(out_dir, state_dir, interval_micros, arrivals)
     writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
-    return run(writer, trigger_seconds, timeout_seconds, available_now)
+    return run(writer, trigger_seconds, timeout_seconds, available_now, state_partitions)
 
 
 def read_totals_log(

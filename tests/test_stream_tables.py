@@ -18,7 +18,7 @@ from tallyrank.streaming.archive import archive_job, read_archive
 from tallyrank.streaming.files import line_stream
 from tallyrank.streaming.sketch import estimated_counts, sketch_counts_job
 from tallyrank.streaming.sinks import SnapshotSink, read_snapshot
-from tallyrank.streaming.totals_log import totals_log_job
+from tallyrank.streaming.totals_log import read_totals_log, totals_log_job
 from tallyrank.streaming.trends import daily_changes_job, trending_keys
 
 
@@ -178,3 +178,16 @@ def test_state_of_the_totals_log_stops_growing(spark, scratch_dir):
         totals_log_job(stream, out, state, ck)
         sizes.append(len(data_files(state)))
     assert sizes[1] < 2 * sizes[0]
+
+
+def test_totals_log_shuffles_into_the_given_partitions(spark, scratch_dir):
+    watch, out = os.path.join(scratch_dir, "watch"), os.path.join(scratch_dir, "log")
+    for i in range(12):
+        write_file(watch, f"f{i}.log", [f"k{i % 5}", "x"], 1_000 + 100 * i)
+    stream = line_stream(spark, watch, name_col="file_name", time_col="arrived_at")
+    state, ck = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "ck")
+    totals_log_job(stream, out, state, ck, state_partitions=2)
+    assert len(data_files(out)) <= 2
+    rows = read_totals_log(spark, out, state).where("key in ('x', 'k0')").orderBy("batch_start").collect()
+    assert [r.total for r in rows if r.key == "x"] == list(range(1, 13))
+    assert [r.total for r in rows if r.key == "k0"] == [1] * 5 + [2] * 5 + [3] * 2
