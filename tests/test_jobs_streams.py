@@ -339,6 +339,39 @@ def test_state_partitions_apply_to_the_query_only(spark, scratch_dir):
     assert got == {"x": 2, "y": 1}
 
 
+def test_small_and_large_files_give_the_same_numbered_lines(spark, scratch_dir, monkeypatch):
+    import gzip
+
+    from tallyrank.sources import text
+
+    src = os.path.join(scratch_dir, "src")
+    os.makedirs(src)
+    contents = {
+        "a b.txt": "\ufeff10\r\nx\ry\n\nz", "empty.txt": "", "blank.txt": "\n", "mixed.txt": "q\n\r",
+        "mark.txt": "\ufeff", "marks.txt": "\ufeff\ufeffk\n\n", "long.txt": "".join(f"line {i}\n" for i in range(500)),
+    }
+    for name, content in contents.items():
+        with open(os.path.join(src, name), "w", encoding="utf-8", newline="") as f:
+            f.write(content)
+    with gzip.open(os.path.join(src, "packed.txt.gz"), "wt") as f:
+        f.write("un\npacked\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    found = []
+    try:
+        spark.conf.set(key, "1000")
+        for limit in (text.WHOLE_FILE_BYTES, -1):
+            monkeypatch.setattr(text, "WHOLE_FILE_BYTES", limit)
+            lines = text.stored_lines(spark, src)
+            found.append(sorted(map(tuple, text.with_line_numbers(lines, lines).collect())))
+            blocks = lines.where("file_path like '%long.txt'").select("_block").distinct().count()
+            # Only the line reader takes a file in parts.
+            assert (blocks == 1) == (limit > 0)
+    finally:
+        spark.conf.set(key, before)
+    assert found[0] == found[1]
+
+
 def test_numbered_lines_do_not_depend_on_later_split_sizes(spark, scratch_dir):
     from tallyrank.sources.text import read_numbered_lines
 
