@@ -191,3 +191,21 @@ def test_totals_log_shuffles_into_the_given_partitions(spark, scratch_dir):
     rows = read_totals_log(spark, out, state).where("key in ('x', 'k0')").orderBy("batch_start").collect()
     assert [r.total for r in rows if r.key == "x"] == list(range(1, 13))
     assert [r.total for r in rows if r.key == "k0"] == [1] * 5 + [2] * 5 + [3] * 2
+
+
+def test_archive_keeps_the_lines_it_deals_out(spark, scratch_dir, monkeypatch):
+    from tallyrank.streaming import archive
+
+    kept, add = [], archive.MergedTable.add
+
+    def watched(table, rows, number):
+        kept.append(rows.is_cached)
+        add(table, rows, number)
+
+    monkeypatch.setattr(archive.MergedTable, "add", watched)
+    watch = os.path.join(scratch_dir, "watch")
+    write_file(watch, "a.log", ["x", "", "x"], 1_000)
+    archive.archive_job(spark, watch, os.path.join(scratch_dir, "archive"))
+    assert kept == [True]
+    rows = archive.read_archive(spark, os.path.join(scratch_dir, "archive")).orderBy("line_no").collect()
+    assert [r.value for r in rows] == ["x", "", "x"]
