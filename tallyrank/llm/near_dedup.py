@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.llm.common import whole_text
+from tallyrank.llm.common import batches, whole_text
 from tallyrank.llm.components import component_roots, stored, told_apart
 from tallyrank.llm.shingles import mix64, shingle_sets
 from tallyrank.operators.joins import broadcast_if_small
@@ -57,6 +57,8 @@ _BAND_FACTORS = np.random.default_rng(12).integers(1, 2**63, BAND, dtype=np.uint
 _BANDS = np.arange(MINIMA // BAND, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 #: Shingles multiplied at once.
 _CHUNK = 2_048
+#: Documents whose sets are in memory together.
+BATCH_DOCUMENTS = 256
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
@@ -96,7 +98,7 @@ def estimated_similarity(a: Column, b: Column) -> Column:
 
 
 def _sign(frames: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
-    for frame in frames:
+    for frame in batches(frames, BATCH_DOCUMENTS):
         rows = []
         for shingles in shingle_sets(frame["text"].tolist(), width):
             if len(shingles):
@@ -112,7 +114,7 @@ def _sign(frames: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
 
 
 def _sets(frames: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
-    for frame in frames:
+    for frame in batches(frames, BATCH_DOCUMENTS):
         sets = [s.view(np.int64) for s in shingle_sets(frame["text"].tolist(), width)]
         yield pd.DataFrame({"id": frame["doc_id"], "shingles": sets})
 

@@ -4,7 +4,8 @@ Texts are cut where no piece of the vocabulary can span, mostly between words.
 All new segments of a batch are encoded together: their symbols lie in one
 flat array, and each round finds the best-ranked pair of every segment, merges
 the leftmost one in all segments at once, and closes the gaps, until no pair
-remains.  Results are kept per segment, so a frequent word is encoded once.
+remains.  Results are kept per segment, so a frequent word is encoded once in
+a task.
 
 The ids are those of the sentencepiece library for BPE models with the
 identity normaliser, a dummy prefix and byte fallback.
@@ -25,13 +26,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.llm.common import whole_text
+from tallyrank.llm.common import batches, whole_text
 from tallyrank.sources.tables import read_table
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 #: Documents encoded together, and letters in segments whose results are kept.
-BATCH_DOCUMENTS = 512
+BATCH_DOCUMENTS = 128
 KEPT_LETTERS = 5_000_000
 #: Segments above this many symbols are merged with a heap: rounds over one
 #: long segment would take time in the square of its length.
@@ -211,8 +212,13 @@ class Encoder:
         known = self.known
         return [[known[s] for s in c] for c in cut]
 
+    def forget(self) -> None:
+        """Drop the kept results."""
+        self.known.clear()
+        self.kept = 0
+
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [[int(i) for ids, _, _ in parts for i in ids.split(",")] for parts in self.segments(texts)]
+        return [_numbers(parts) for parts in self.segments(texts)]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space that encoding puts first.
@@ -233,10 +239,24 @@ def model_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 
 
-def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for start in range(0, len(frame), BATCH_DOCUMENTS):
-            yield frame.iloc[start : start + BATCH_DOCUMENTS]
+def _numbers(parts: list[tuple[str, int, bytes]]) -> list[int]:
+    return [int(i) for ids, _, _ in parts for i in ids.split(",")]
+
+
+def _in_segments(
+    frames: Iterator[pd.DataFrame], model_file: str | None
+) -> Iterator[tuple[pd.DataFrame, list[list[tuple[str, int, bytes]]]]]:
+    """The documents in batches, each with the segments of its texts.
+
+    The Python process goes on to tasks of other steps, so the results kept
+    for this one are dropped at its end.
+    """
+    model = encoder(model_file or model_path())
+    try:
+        for part in batches(frames, BATCH_DOCUMENTS):
+            yield part, model.segments(part["text"].tolist())
+    finally:
+        model.forget()
 
 
 def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame:
@@ -249,9 +269,9 @@ def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFram
     """
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = encoder(model_file or model_path())
-        for part in _batches(frames):
-            yield pd.DataFrame({"doc_id": part["doc_id"], "ids": model.encode(part["text"].tolist())})
+        for part, texts in _in_segments(frames, model_file):
+            ids = [np.array(_numbers(parts), np.int32) for parts in texts]
+            yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids})
 
     return docs.select("doc_id", whole_text().alias("text")).mapInPandas(encode, "doc_id long, ids array<int>")
 
@@ -262,10 +282,9 @@ def token_digests(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     tokenisations without storing them."""
 
     def digest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = encoder(model_file or model_path())
-        for part in _batches(frames):
+        for part, texts in _in_segments(frames, model_file):
             rows = []
-            for parts in model.segments(part["text"].tolist()):
+            for parts in texts:
                 ids = ",".join([p[0] for p in parts])
                 decoded = b"".join([p[2] for p in parts])[1:]
                 rows.append((sum([p[1] for p in parts]), _sha256(ids.encode()), _sha256(decoded)))

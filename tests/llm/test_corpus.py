@@ -135,6 +135,20 @@ def test_encoding_matches_the_library_and_round_trips(spark, docs):
     assert sentencepiece_bpe.encode_documents(docs).count() == docs.count()
 
 
+def test_encoder_keeps_no_results_after_a_task(spark, docs):
+    path = sentencepiece_bpe.model_path()
+
+    def kept(frames):
+        for frame in frames:
+            yield frame.assign(id=len(sentencepiece_bpe.encoder(path).known))
+
+    for encoded in (sentencepiece_bpe.encode_documents, sentencepiece_bpe.token_digests):
+        encoded(docs).write.format("noop").mode("overwrite").save()
+        # The same Python processes run these tasks.
+        left = spark.range(0, 64, 1, 16).mapInPandas(kept, "id long").agg(F.max("id")).first()[0]
+        assert left == 0
+
+
 def test_personal_data(spark, empty):
     # Made-up addresses and numbers.
     texts = ["a.b@c.d_e@f.g 300.1.1.1 010.0.0.1", "4111 1111-1111 1111 +49 (30) 1234-567", None, "1" * 4000]
